@@ -1,24 +1,27 @@
 """Read the filter's input tables from a folder of Parquet tables.
 
 Each table is one Parquet dataset named ``<table>.parquet`` inside the
-folder. Nothing is selected here: callers project the columns they need and
-Catalyst prunes the scan to them and pushes filters into it.
+folder, read with its declared schema. Nothing is selected here: callers
+project the columns they need and Catalyst prunes the scan to them and
+pushes filters into it.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-TABLES = (
-    "mutation_calls", "vcf_records", "allele_fillouts", "read_observations",
-    "sample_pairs", "purity_reports", "cn_segments", "gene_cna",
-    "cn_call_lookup", "gene_annotation", "gene_targets",
-)
+from oncosieve.sources.schemas import SCHEMAS
+
+TABLES = tuple(SCHEMAS)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One input table of ``folder``."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
+
+
+def table_path(folder: str, name: str) -> str:
+    return f"{folder.rstrip('/')}/{name}.parquet"
 
 
 class TableSet:
