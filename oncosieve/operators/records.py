@@ -61,7 +61,7 @@ def _call_sites(current: DataFrame, where=None, shift: int = 0) -> DataFrame:
     )
 
 
-def record_subsets(current: DataFrame, vcf: DataFrame) -> DataFrame:
+def record_subsets(current: DataFrame, vcf: DataFrame, sample_as: str = "sample") -> DataFrame:
     """Caller records at the tumor's own call positions, labelled by kind.
 
     * ``site``: first-caller records at a call's (sample, chrom, start);
@@ -83,7 +83,7 @@ def record_subsets(current: DataFrame, vcf: DataFrame) -> DataFrame:
     cols = ["batch_id", "sample_id", "kind", "source_file", "line_no", "CHROM", "POS",
             "REF", "ALT", "FILTER", "INFO", "FORMAT", "SAMPLE"]
     stacked = site.select(cols).unionByName(deletion.select(cols)).unionByName(snv.select(cols))
-    return stacked.select("batch_id", F.col("sample_id").alias("sample"), *cols[2:])
+    return stacked.select("batch_id", F.col("sample_id").alias(sample_as), *cols[2:])
 
 
 def rescue_sites(vcf: DataFrame) -> DataFrame:

@@ -22,7 +22,9 @@ from oncosieve.operators import records as rec_ops
 from oncosieve.operators import verdicts as verdict_ops
 from oncosieve.session import scratch_path
 from oncosieve.settings import DEFAULTS, Thresholds
-from oncosieve.sources.sinks import finished_batches, path_exists, pending_only, write_partitioned
+from oncosieve.sources.sinks import (
+    finished_batches, path_exists, pending_only, read_written, write_partitioned,
+)
 from oncosieve.sources.tables import TableSet
 
 TAGGED = "tagged_calls"
@@ -53,8 +55,8 @@ def run_mutation_filter(spark: SparkSession, folder: str, out: str, t: Threshold
     write_partitioned(first, f"{out}/{FIRST_VERDICTS}", "batch_id")
     write_partitioned(second, f"{out}/{SECOND_VERDICTS}", "batch_id")
 
-    first_w = spark.read.parquet(f"{out}/{FIRST_VERDICTS}").where(F.col("batch_id").isin(pending))
-    second_w = spark.read.parquet(f"{out}/{SECOND_VERDICTS}").where(F.col("batch_id").isin(pending))
+    first_w = read_written(spark, f"{out}/{FIRST_VERDICTS}", first).where(F.col("batch_id").isin(pending))
+    second_w = read_written(spark, f"{out}/{SECOND_VERDICTS}", second).where(F.col("batch_id").isin(pending))
     tagged = verdict_ops.tag_calls(current, first_w, second_w, t)
     write_partitioned(tagged, f"{out}/{TAGGED}", "batch_id")
     return sorted(pending)
@@ -100,11 +102,15 @@ def write_allele_counts(spark: SparkSession, folder: str, out: str, t: Threshold
 
 
 def write_record_subsets(spark: SparkSession, folder: str, out: str) -> list[str]:
-    """Caller-record subsets per batch and kind, skipping batches already written."""
+    """Caller-record subsets per batch and kind, skipping batches already written.
+
+    Parquet column names are case-insensitive, so the record's sample is
+    written as ``tumor`` next to the ``SAMPLE`` field.
+    """
     tables = TableSet(spark, folder)
     finished = finished_batches(spark, out)
     current = calls_ops.current_calls(pending_only(tables.mutation_calls, finished))
-    subsets = rec_ops.record_subsets(current, pending_only(tables.vcf_records, finished))
+    subsets = rec_ops.record_subsets(current, pending_only(tables.vcf_records, finished), sample_as="tumor")
     written = [r.batch_id for r in current.select("batch_id").distinct().collect()]
     if written:
         write_partitioned(subsets, out, "batch_id", "kind")

@@ -19,6 +19,12 @@ def write_partitioned(df: DataFrame, path: str, *partition_cols: str) -> None:
        .partitionBy(*partition_cols).parquet(path))
 
 
+def read_written(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
+    """Read back a table written by ``write_partitioned`` with the schema of ``like``
+    (an empty write leaves no data file to infer a schema from)."""
+    return spark.read.schema(like.schema).parquet(path)
+
+
 def write_tsv(df: DataFrame, path: str) -> None:
     """Tab-separated text export with a header and no quoting, one folder per call."""
     (df.write.mode("overwrite").option("sep", "\t").option("header", True)

@@ -17,7 +17,7 @@ from oncosieve.operators import verdicts as verdict_ops
 from oncosieve.plans.jobs import FIRST_VERDICTS, SECOND_VERDICTS, TAGGED, read_tagged
 from oncosieve.session import scratch_path
 from oncosieve.settings import DEFAULTS, Thresholds
-from oncosieve.sources.sinks import write_partitioned
+from oncosieve.sources.sinks import read_written, write_partitioned
 from oncosieve.sources.tables import TableSet
 from oncosieve.streaming.common import epoch_path, run_available, table_stream
 
@@ -29,12 +29,12 @@ def retag_batches(spark: SparkSession, folder: str, landed: DataFrame, batches:
     current = calls_ops.current_calls(landed.where(F.col("batch_id").isin(batches)))
     vcf = tables.vcf_records.where(F.col("batch_id").isin(batches))
     fillouts = tables.allele_fillouts.where(F.col("batch_id").isin(batches))
-    write_partitioned(verdict_ops.first_caller_verdict(current, vcf, fillouts, t), f"{out}/{FIRST_VERDICTS}",
-                      "batch_id")
-    write_partitioned(verdict_ops.second_caller_only_verdicts(current, fillouts, t), f"{out}/{SECOND_VERDICTS}",
-                      "batch_id")
-    first = spark.read.parquet(f"{out}/{FIRST_VERDICTS}").where(F.col("batch_id").isin(batches))
-    second = spark.read.parquet(f"{out}/{SECOND_VERDICTS}").where(F.col("batch_id").isin(batches))
+    first = verdict_ops.first_caller_verdict(current, vcf, fillouts, t)
+    second = verdict_ops.second_caller_only_verdicts(current, fillouts, t)
+    write_partitioned(first, f"{out}/{FIRST_VERDICTS}", "batch_id")
+    write_partitioned(second, f"{out}/{SECOND_VERDICTS}", "batch_id")
+    first = read_written(spark, f"{out}/{FIRST_VERDICTS}", first).where(F.col("batch_id").isin(batches))
+    second = read_written(spark, f"{out}/{SECOND_VERDICTS}", second).where(F.col("batch_id").isin(batches))
     write_partitioned(verdict_ops.tag_calls(current, first, second, t), f"{out}/{TAGGED}", "batch_id")
 
 
