@@ -12,17 +12,25 @@ SITE = ("Chromosome", "Start_Position")
 ALLELE = ("Chromosome", "Start_Position", "Reference_Allele", "Tumor_Seq_Allele2")
 
 
+SALT_BUCKETS = 16
+
+
 def newest_delivery(df: DataFrame, file_col: str = "source_file",
-                    time_col: str = "file_time") -> DataFrame:
+                    time_col: str = "file_time", salt_buckets: int = SALT_BUCKETS) -> DataFrame:
     """Rows of the newest delivery (largest ``time_col``) of each file.
 
     A file may be delivered again with revised lines; only its newest
     delivery is current. The newest time per file is a small aggregate
     (map-side partial max), and rows are kept by a semi-join on
-    (file, time), so no file's rows are ever gathered into one task.
+    (file, time). One file can hold a large share of all rows, so the join
+    is salted: rows are spread over ``salt_buckets`` by a hash of the whole
+    row and the one-row-per-file side is replicated to every bucket. When
+    the file list is small, adaptive execution broadcasts it instead.
     """
-    newest = df.groupBy(file_col).agg(F.max(time_col).alias(time_col))
-    return df.join(newest, [file_col, time_col], "left_semi")
+    newest = (df.groupBy(file_col).agg(F.max(time_col).alias(time_col))
+              .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1)))))
+    salted = df.withColumn("_salt", F.pmod(F.xxhash64(*df.columns), F.lit(salt_buckets)))
+    return salted.join(newest, [file_col, time_col, "_salt"], "left_semi").drop("_salt")
 
 
 def missing_text_to_null(col: Column) -> Column:

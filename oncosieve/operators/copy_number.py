@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from oncosieve.functions import is_member, r_ifelse, safe_ratio, str_c_key, null_text
-from oncosieve.session import sized_broadcast
 from oncosieve.settings import DEFAULTS, Thresholds
 
 AMP_CALLS = ("AMP", "AMP (LOH)", "AMP (BALANCED)")
@@ -84,7 +83,18 @@ def call_numbers(lookup: DataFrame) -> DataFrame:
             .agg(F.min_by("FACETS_CNA", "row_no").alias("FACETS_CNA")))
 
 
-def recall(genes: DataFrame, lookup: DataFrame, t: Thresholds = DEFAULTS) -> DataFrame:
+def small_reference(df: DataFrame):
+    """A function marking tables derived from ``df`` for broadcast, when ``df`` itself
+    is proven to hold at most ``LOOKUP_ROWS_BOUND`` rows (one bounded count).
+
+    Grouped or filtered tables of a reference table are never larger than it,
+    so one count proves the bound for all of them.
+    """
+    small = df.limit(LOOKUP_ROWS_BOUND + 1).count() <= LOOKUP_ROWS_BOUND
+    return F.broadcast if small else (lambda derived: derived)
+
+
+def recall(genes: DataFrame, lookup: DataFrame, t: Thresholds = DEFAULTS, mark=None) -> DataFrame:
     """Add WGD_em, frac, mcn_em, seg_len, emtag and the re-call ``FACETS_CALL_em``.
 
     The state key (WGD_em, mcn_em, lcn_em) is looked up (first listed row
@@ -92,17 +102,18 @@ def recall(genes: DataFrame, lookup: DataFrame, t: Thresholds = DEFAULTS) -> Dat
     ``amp_total_cn`` is 'AMP'; a call with both copy numbers known that is
     not one of the lookup's calls is 'ILLOGICAL'.
     """
+    mark = mark or small_reference(lookup)
     wgd = genome_doubling(genes, t).select(*TUMOR, "WGD_em", "frac")
     out = with_segment_fields(genes).join(wgd, list(TUMOR), "left")
     out = out.withColumn("emtag", str_c_key(F.col("WGD_em"), F.col("mcn_em"), F.col("lcn_em"), sep=";"))
-    first = sized_broadcast(lookup_first_match(lookup).select(
+    first = mark(lookup_first_match(lookup).select(
         F.col("WGD").alias("WGD_em"), F.col("mcn").alias("mcn_em"), F.col("lcn").alias("lcn_em"),
-        F.col("FACETS_CALL").alias("_call_lu")), LOOKUP_ROWS_BOUND)
+        F.col("FACETS_CALL").alias("_call_lu")))
     out = out.join(first, ["WGD_em", "mcn_em", "lcn_em"], "left")
     out = out.withColumn("_call0", F.when(F.col("emtag").isNull(), null_text())
                          .otherwise(F.coalesce(F.col("_call_lu"), F.col("emtag"))))
-    known = sized_broadcast(lookup.select(F.col("FACETS_CALL").alias("_call0")).distinct()
-                            .withColumn("_known", F.lit(True)), LOOKUP_ROWS_BOUND)
+    known = mark(lookup.select(F.col("FACETS_CALL").alias("_call0")).distinct()
+                 .withColumn("_known", F.lit(True)))
     out = out.join(known, ["_call0"], "left")
     both = F.col("tcn_em").isNotNull() & F.col("lcn_em").isNotNull()
     call = (F.when(F.col("tcn_em").isNull(), null_text())
@@ -144,19 +155,19 @@ def tumor_suppressors(annotation: DataFrame) -> DataFrame:
 
 def tsg_review(filtered: DataFrame, annotation: DataFrame, t: Thresholds = DEFAULTS) -> DataFrame:
     """Filtered deep deletions of tumor-suppressor genes on segments shorter than ``review_length``."""
-    tsg = sized_broadcast(tumor_suppressors(annotation).withColumnRenamed("hugoSymbol", "Hugo_Symbol"),
-                          LOOKUP_ROWS_BOUND)
+    tsg = small_reference(annotation)(
+        tumor_suppressors(annotation).withColumnRenamed("hugoSymbol", "Hugo_Symbol"))
     return (filtered.where((F.col("FACETS_CALL_em") == t.filter_tag) & (F.col("FACETS_CALL_ori") == HOMDEL)
                            & (F.col("seg_len") < t.review_length))
             .join(tsg, ["Hugo_Symbol"], "left_semi"))
 
 
-def numeric_call(filtered: DataFrame, lookup: DataFrame, t: Thresholds = DEFAULTS) -> DataFrame:
+def numeric_call(filtered: DataFrame, lookup: DataFrame, t: Thresholds = DEFAULTS, mark=None) -> DataFrame:
     """Add ``FACETS_CNA_em``: the call's first listed number, 0 for filtered calls,
     NULL for illogical ones (and for text the lookup does not know)."""
-    numbers = sized_broadcast(call_numbers(lookup).select(
-        F.col("FACETS_CALL").alias("FACETS_CALL_em"), F.col("FACETS_CNA").alias("_cna_lu")),
-        LOOKUP_ROWS_BOUND)
+    mark = mark or small_reference(lookup)
+    numbers = mark(call_numbers(lookup).select(
+        F.col("FACETS_CALL").alias("FACETS_CALL_em"), F.col("FACETS_CNA").alias("_cna_lu")))
     out = filtered.join(numbers, ["FACETS_CALL_em"], "left")
     cna = (F.when(F.col("FACETS_CALL_em") == t.filter_tag, F.lit(0))
            .when(F.col("FACETS_CALL_em") == ILLOGICAL, F.lit(None).cast("int"))
@@ -175,9 +186,10 @@ def final_gene_table(numbered: DataFrame, original_columns: list[str]) -> DataFr
 def filter_gene_calls(genes: DataFrame, lookup: DataFrame, cuts: DataFrame,
                       t: Thresholds = DEFAULTS) -> DataFrame:
     """Whole re-call and filter chain with every working column kept."""
-    out = recall(segment_gene_count(genes), lookup, t)
+    mark = small_reference(lookup)
+    out = recall(segment_gene_count(genes), lookup, t, mark)
     out = with_cf_cut(out, cuts, t)
-    return numeric_call(focal_filter(out, t), lookup, t)
+    return numeric_call(focal_filter(out, t), lookup, t, mark)
 
 
 def call_changes(numbered: DataFrame) -> DataFrame:
