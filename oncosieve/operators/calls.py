@@ -16,20 +16,24 @@ SALT_BUCKETS = 16
 
 
 def newest_delivery(df: DataFrame, file_col: str = "source_file",
-                    time_col: str = "file_time", salt_buckets: int = SALT_BUCKETS) -> DataFrame:
+                    time_col: str = "file_time", salt_buckets: int = SALT_BUCKETS,
+                    spread_by: tuple[str, ...] | None = None) -> DataFrame:
     """Rows of the newest delivery (largest ``time_col``) of each file.
 
     A file may be delivered again with revised lines; only its newest
     delivery is current. The newest time per file is a small aggregate
     (map-side partial max), and rows are kept by a semi-join on
     (file, time). One file can hold a large share of all rows, so the join
-    is salted: rows are spread over ``salt_buckets`` by a hash of the whole
-    row and the one-row-per-file side is replicated to every bucket. When
-    the file list is small, adaptive execution broadcasts it instead.
+    is salted: rows are spread over ``salt_buckets`` by a hash of
+    ``spread_by`` (columns that differ between the rows of one delivery,
+    such as the line number; the whole row when not given) and the
+    one-row-per-file side is replicated to every bucket. When the file list
+    is small, adaptive execution broadcasts it instead.
     """
     newest = (df.groupBy(file_col).agg(F.max(time_col).alias(time_col))
               .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1)))))
-    salted = df.withColumn("_salt", F.pmod(F.xxhash64(*df.columns), F.lit(salt_buckets)))
+    spread = list(spread_by) if spread_by else df.columns
+    salted = df.withColumn("_salt", F.pmod(F.xxhash64(*spread), F.lit(salt_buckets)))
     return salted.join(newest, [file_col, time_col, "_salt"], "left_semi").drop("_salt")
 
 
@@ -45,7 +49,7 @@ def current_calls(calls: DataFrame) -> DataFrame:
     missing-value text normalised; ``t_var_freq`` = alt / depth, NULL for a
     missing or zero depth. Repeated calls on different lines stay.
     """
-    return (newest_delivery(calls)
+    return (newest_delivery(calls, spread_by=("line_no",))
             .withColumns({
                 "TYPE": missing_text_to_null(F.col("TYPE")),
                 "set": missing_text_to_null(F.col("set")),

@@ -23,7 +23,7 @@ from oncosieve.operators import verdicts as verdict_ops
 from oncosieve.session import scratch_path
 from oncosieve.settings import DEFAULTS, Thresholds
 from oncosieve.sources.sinks import (
-    finished_batches, path_exists, pending_only, read_written, write_partitioned,
+    batch_ids, finished_batches, path_exists, pending_only, read_written, write_partitioned,
 )
 from oncosieve.sources.tables import TableSet
 
@@ -42,11 +42,11 @@ def run_mutation_filter(spark: SparkSession, folder: str, out: str, t: Threshold
     """
     tables = TableSet(spark, folder)
     finished = finished_batches(spark, f"{out}/{TAGGED}")
-    raw = tables.mutation_calls if calls is None else calls
-    current = calls_ops.current_calls(pending_only(raw, finished))
-    pending = [r.batch_id for r in current.select("batch_id").distinct().collect()]
+    raw = pending_only(tables.mutation_calls if calls is None else calls, finished)
+    pending = batch_ids(raw)
     if not pending:
         return []
+    current = calls_ops.current_calls(raw)
     vcf = tables.vcf_records.where(F.col("batch_id").isin(pending))
     fillouts = tables.allele_fillouts.where(F.col("batch_id").isin(pending))
 
@@ -109,9 +109,10 @@ def write_record_subsets(spark: SparkSession, folder: str, out: str) -> list[str
     """
     tables = TableSet(spark, folder)
     finished = finished_batches(spark, out)
-    current = calls_ops.current_calls(pending_only(tables.mutation_calls, finished))
+    raw = pending_only(tables.mutation_calls, finished)
+    current = calls_ops.current_calls(raw)
     subsets = rec_ops.record_subsets(current, pending_only(tables.vcf_records, finished), sample_as="tumor")
-    written = [r.batch_id for r in current.select("batch_id").distinct().collect()]
+    written = batch_ids(raw)
     if written:
         write_partitioned(subsets, out, "batch_id", "kind")
     return sorted(written)

@@ -34,14 +34,14 @@ def _current(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _current_raw(spark: SparkSession, folder: str) -> DataFrame:
-    return calls_ops.newest_delivery(TableSet(spark, folder).mutation_calls)
+    return calls_ops.newest_delivery(TableSet(spark, folder).mutation_calls, spread_by=("line_no",))
 
 
 def batch_qc_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per batch: call rows, distinct calls, tumors, normals, caller records, fillout rows."""
     tables = TableSet(spark, folder)
-    return qc.batch_qc_counts(calls_ops.newest_delivery(tables.mutation_calls), tables.vcf_records,
-                              tables.allele_fillouts)
+    current = calls_ops.newest_delivery(tables.mutation_calls, spread_by=("line_no",))
+    return qc.batch_qc_counts(current, tables.vcf_records, tables.allele_fillouts)
 
 
 BATCH_QC_COUNTS_SQL = "WITH" + CURRENT_RAW_CTE + "," + RECORDS_CTE + """,

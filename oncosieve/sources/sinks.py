@@ -53,6 +53,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def batch_ids(df: DataFrame, column: str = "batch_id") -> list[str]:
+    """Distinct batch ids of ``df``: one aggregate over a single pruned column.
+
+    The result has one entry per batch (a project), never per row, so it
+    is small enough to hold on the driver and to use as a scan filter.
+    """
+    return sorted(r[0] for r in df.select(column).distinct().collect() if r[0] is not None)
+
+
 def pending_only(df: DataFrame, finished: list[str], column: str = "batch_id") -> DataFrame:
     """Rows of batches not yet finished.
 

@@ -17,7 +17,7 @@ from oncosieve.operators import verdicts as verdict_ops
 from oncosieve.plans.jobs import FIRST_VERDICTS, SECOND_VERDICTS, TAGGED, read_tagged
 from oncosieve.session import scratch_path
 from oncosieve.settings import DEFAULTS, Thresholds
-from oncosieve.sources.sinks import read_written, write_partitioned
+from oncosieve.sources.sinks import batch_ids, read_written, write_partitioned
 from oncosieve.sources.tables import TableSet
 from oncosieve.streaming.common import epoch_path, run_available, table_stream
 
@@ -50,7 +50,7 @@ def update_mutation_filter(spark: SparkSession, folder: str, stream: DataFrame,
     def handle(batch: DataFrame, epoch_id: int) -> None:
         batch.write.mode("overwrite").parquet(epoch_path(landing, epoch_id))
         landed = spark.read.parquet(epoch_path(landing, epoch_id))
-        touched = [r.batch_id for r in landed.select("batch_id").distinct().collect()]
+        touched = batch_ids(landed)
         if touched:
             all_landed = spark.read.schema(landed.schema).parquet(landing).drop("epoch")
             retag_batches(spark, folder, all_landed, touched, out, t)
