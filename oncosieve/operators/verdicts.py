@@ -81,27 +81,55 @@ def with_diagnostics(matched: DataFrame, t: Thresholds = DEFAULTS) -> DataFrame:
     })
 
 
-def first_caller_removefinal(t: Thresholds = DEFAULTS):
-    """The seventeen ordered tests of the first-caller verdict (NULL-aware)."""
+PASSED = "passed"
+
+
+def first_caller_tests(t: Thresholds = DEFAULTS) -> list[tuple[str, object, object]]:
+    """The ordered tests of the first-caller verdict as (name, test, outcome).
+
+    The first test that holds decides; a NULL outcome means the deciding
+    input is missing. Every test is reached only when the earlier ones are
+    false (never NULL), so no test is skipped by a missing value. When none
+    holds the call passes (``PASSED``, 'ok').
+    """
     c = F.col
     not_snv = c("TYPE") != "SNV"
-    return (F.when(c("set").isNull(), null_text())
-            .when(c("set") != "VarDict", "ok")
-            .when(c("hotspot_whitelist").isNull(), null_text())
-            .when(c("hotspot_whitelist"), "ok")
-            .when(c("Nfill_altcount").isNull(), null_text())
-            .when(c("Nfill_altcount") > t.normal_alt_reads, "remove")
-            .when(c("TYPE").isNull(), null_text())
-            .when(not_snv & c("LMQ").isNull(), null_text())
-            .when(not_snv & (c("LMQ") == "remove"), "remove")
-            .when(c("strandfilt2").isNull(), null_text())
-            .when(c("strandfilt2") == "ok", "ok")
-            .when(c("refbiasfix").isNull(), null_text())
-            .when(c("refbiasfix") == "keep", "ok")
-            .when(c("mutres") == "rescue", "ok")
-            .when(c("Tfill_forMAF").isNull(), "remove")
-            .when(c("Tfill_forMAF") == 0, "remove")
-            .otherwise("ok"))
+    ok, remove, missing = F.lit("ok"), F.lit("remove"), null_text()
+    return [
+        ("set_missing", c("set").isNull(), missing),
+        ("not_first_caller", c("set") != "VarDict", ok),
+        ("hotspot_missing", c("hotspot_whitelist").isNull(), missing),
+        ("hotspot", c("hotspot_whitelist"), ok),
+        ("normal_missing", c("Nfill_altcount").isNull(), missing),
+        ("normal_reads", c("Nfill_altcount") > t.normal_alt_reads, remove),
+        ("type_missing", c("TYPE").isNull(), missing),
+        ("indel_quality_missing", not_snv & c("LMQ").isNull(), missing),
+        ("indel_quality", not_snv & (c("LMQ") == "remove"), remove),
+        ("strand_missing", c("strandfilt2").isNull(), missing),
+        ("strand_ok", c("strandfilt2") == "ok", ok),
+        ("refbias_missing", c("refbiasfix").isNull(), missing),
+        ("refbias_keep", c("refbiasfix") == "keep", ok),
+        ("rescued", c("mutres") == "rescue", ok),
+        ("fillout_missing", c("Tfill_forMAF").isNull(), remove),
+        ("fillout_one_strand", c("Tfill_forMAF") == 0, remove),
+    ]
+
+
+def _first_holding(tests, pick: int, otherwise):
+    chain = None
+    for test in tests:
+        chain = F.when(test[1], test[pick]) if chain is None else chain.when(test[1], test[pick])
+    return chain.otherwise(otherwise)
+
+
+def first_caller_removefinal(t: Thresholds = DEFAULTS):
+    """The seventeen ordered tests of the first-caller verdict (NULL-aware)."""
+    return _first_holding(first_caller_tests(t), 2, F.lit("ok"))
+
+
+def first_caller_decided_by(t: Thresholds = DEFAULTS):
+    """Name of the test that decided the first-caller verdict (``PASSED`` when none held)."""
+    return _first_holding(first_caller_tests(t), 0, F.lit(PASSED))
 
 
 def first_caller_verdict(current: DataFrame, vcf: DataFrame, fillouts: DataFrame,
@@ -110,6 +138,7 @@ def first_caller_verdict(current: DataFrame, vcf: DataFrame, fillouts: DataFrame
     out = with_diagnostics(matched_evidence(current, vcf, fillouts, t), t)
     return out.withColumns({
         "removefinal": first_caller_removefinal(t),
+        "decided_by": first_caller_decided_by(t),
         "var_tag": var_tag(),
         "var_alli": var_alli(),
     })

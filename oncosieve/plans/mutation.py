@@ -11,7 +11,8 @@ from oncosieve.operators import records as rec_ops
 from oncosieve.operators import verdicts as verdict_ops
 from oncosieve.operators.flags import with_record_flags
 from oncosieve.plans.sql_parts import (
-    CURRENT_CALLS_CTE, FIRST_FILLOUTS_CTE, FLAGS_CTE, RECORDS_CTE,
+    CURRENT_CALLS_CTE, FIRST_FILLOUTS_CTE, FIRST_VERDICT_CTE, FLAGS_CTE, RECORDS_CTE, SECOND_ONLY_CTE,
+    TAGGED_CTE,
 )
 from oncosieve.settings import DEFAULTS, Thresholds
 from oncosieve.sources.tables import TableSet
@@ -301,7 +302,29 @@ def first_caller_verdict(spark: SparkSession, folder: str, t: Thresholds = DEFAU
     current, vcf, fill = _verdict_inputs(spark, folder)
     out = _with_match_ids(verdict_ops.first_caller_verdict(current, vcf, fill, t))
     return out.select(*MATCH_COLUMNS, "set", "hotspot_whitelist", "Nfill_altcount", "TYPE", "LMQ",
-                      "strandfilt2", "refbiasfix", "mutres", "Tfill_forMAF", "removefinal")
+                      "strandfilt2", "refbiasfix", "mutres", "Tfill_forMAF", "removefinal", "decided_by")
+
+
+def verdict_branch_counts(spark: SparkSession, folder: str, t: Thresholds = DEFAULTS) -> DataFrame:
+    """Per batch and variant type: matched (call, record) rows by the test that
+    decided their first-caller verdict, and the verdict itself.
+
+    The review table for a run: it shows which evidence removes calls
+    (matched-normal reads, indel quality, one-strand fillouts) and how many
+    verdicts stay undecided because an input is missing.
+    """
+    current, vcf, fill = _verdict_inputs(spark, folder)
+    verdicts = verdict_ops.first_caller_verdict(current, vcf, fill, t)
+    return (verdicts.groupBy("batch_id", "Variant_Type", "decided_by", "removefinal")
+            .agg(F.count(F.lit(1)).alias("rows")))
+
+
+_VERDICT_WITH = ("WITH" + CURRENT_CALLS_CTE + "," + FLAGS_CTE + "," + FIRST_FILLOUTS_CTE + ","
+                 + FIRST_VERDICT_CTE)
+
+VERDICT_BRANCH_COUNTS_SQL = _VERDICT_WITH + """
+SELECT batch_id, Variant_Type, decided_by, removefinal, count(*)::BIGINT AS "rows"
+FROM first_verdict GROUP BY ALL"""
 
 
 def second_caller_only_verdicts(spark: SparkSession, folder: str, t: Thresholds = DEFAULTS) -> DataFrame:
@@ -342,3 +365,8 @@ def tagged_filter_summary(spark: SparkSession, folder: str, t: Thresholds = DEFA
     tagged = tag_calls(spark, folder, t)
     return (tagged.groupBy("batch_id", "Variant_Type", "FILTER", "removefinal")
             .agg(F.count(F.lit(1)).alias("calls")))
+
+
+TAGGED_FILTER_SUMMARY_SQL = _VERDICT_WITH + "," + SECOND_ONLY_CTE + "," + TAGGED_CTE + """
+SELECT batch_id, Variant_Type, "FILTER", removefinal, count(*)::BIGINT AS calls
+FROM tagged GROUP BY ALL"""

@@ -86,3 +86,117 @@ ff AS (
     FROM allele_fillouts f)
   WHERE rn = 1
 )"""
+
+
+def _var_tag(alias: str) -> str:
+    parts = ("Tumor_Sample_Barcode", "Chromosome", "Start_Position::VARCHAR", "End_Position::VARCHAR",
+             "Reference_Allele", "Tumor_Seq_Allele2")
+    return " || ':' || ".join(f"{alias}.{p}" for p in parts)
+
+
+# First-caller verdict of every (current call, first-caller record) match.
+# Needs CURRENT_CALLS_CTE, FLAGS_CTE and FIRST_FILLOUTS_CTE before it.
+FIRST_VERDICT_CTE = """
+keyed AS (
+  SELECT batch_id, sample_id, CHROM, POS AS site_pos, lmq, strandfilt2, refbias, mq FROM flags
+  UNION ALL
+  SELECT f.batch_id, f.sample_id, f.CHROM, f.POS + 1, f.lmq, f.strandfilt2, f.refbias, f.mq
+  FROM flags f WHERE EXISTS (
+    SELECT 1 FROM cur d WHERE d.Variant_Type = 'DEL' AND d.batch_id = f.batch_id
+      AND d.Tumor_Sample_Barcode = f.sample_id AND d.Chromosome = f.CHROM AND d.Start_Position = f.POS + 1)
+),
+evidence AS (
+  SELECT c.batch_id, c.Variant_Type, c."set", c.hotspot_whitelist, c."TYPE",
+         """ + _var_tag("c") + """ AS var_tag,
+         k.lmq, k.strandfilt2,
+         CASE WHEN k.refbias IS NULL THEN NULL
+              WHEN k.refbias = 'keep' THEN (CASE WHEN k.mq IS NULL THEN NULL WHEN k.mq > 40 THEN 'keep' ELSE 'not' END)
+              ELSE 'not' END AS refbiasfix,
+         CASE WHEN EXISTS (SELECT 1 FROM rec r WHERE r.caller = 'second' AND r."FILTER" = 'PASS'
+                             AND r.batch_id = c.batch_id AND r.sample_id = c.Tumor_Sample_Barcode
+                             AND r.CHROM = c.Chromosome AND r.POS = c.Start_Position)
+              THEN 'rescue' ELSE 'not' END AS mutres,
+         nf.altcount AS nfill_altcount,
+         tf.altcountFor::DOUBLE / nullif(tf.altcount, 0) AS tfill_fv
+  FROM cur c
+  JOIN keyed k ON c.batch_id = k.batch_id AND c.Tumor_Sample_Barcode = k.sample_id
+   AND c.Chromosome = k.CHROM AND c.Start_Position = k.site_pos
+  LEFT JOIN ff tf ON tf.sample_role = 'tumor' AND tf.batch_id = c.batch_id AND tf.barcode = c.Tumor_Sample_Barcode
+   AND tf.Chromosome = c.Chromosome AND tf.Start_Position = c.Start_Position
+   AND tf.Reference_Allele = c.Reference_Allele AND tf.Tumor_Seq_Allele1 = c.Tumor_Seq_Allele2
+  LEFT JOIN ff nf ON nf.sample_role = 'normal' AND nf.batch_id = c.batch_id
+   AND nf.barcode = c.Matched_Norm_Sample_Barcode
+   AND nf.Chromosome = c.Chromosome AND nf.Start_Position = c.Start_Position
+   AND nf.Reference_Allele = c.Reference_Allele AND nf.Tumor_Seq_Allele1 = c.Tumor_Seq_Allele2
+),
+tested AS (
+  SELECT *,
+         CASE WHEN tfill_fv <= 0.5 THEN tfill_fv ELSE 1 - tfill_fv END AS tfill_formaf
+  FROM evidence
+),
+verdict AS (
+  SELECT *,
+    CASE WHEN "set" IS NULL THEN 'set_missing'
+         WHEN "set" <> 'VarDict' THEN 'not_first_caller'
+         WHEN hotspot_whitelist IS NULL THEN 'hotspot_missing'
+         WHEN hotspot_whitelist THEN 'hotspot'
+         WHEN nfill_altcount IS NULL THEN 'normal_missing'
+         WHEN nfill_altcount > 3 THEN 'normal_reads'
+         WHEN "TYPE" IS NULL THEN 'type_missing'
+         WHEN "TYPE" <> 'SNV' AND lmq IS NULL THEN 'indel_quality_missing'
+         WHEN "TYPE" <> 'SNV' AND lmq = 'remove' THEN 'indel_quality'
+         WHEN strandfilt2 IS NULL THEN 'strand_missing'
+         WHEN strandfilt2 = 'ok' THEN 'strand_ok'
+         WHEN refbiasfix IS NULL THEN 'refbias_missing'
+         WHEN refbiasfix = 'keep' THEN 'refbias_keep'
+         WHEN mutres = 'rescue' THEN 'rescued'
+         WHEN tfill_formaf IS NULL THEN 'fillout_missing'
+         WHEN tfill_formaf = 0 THEN 'fillout_one_strand'
+         ELSE 'passed' END AS decided_by
+  FROM tested
+),
+first_verdict AS (
+  SELECT *,
+    CASE WHEN decided_by IN ('set_missing', 'hotspot_missing', 'normal_missing', 'type_missing',
+                             'indel_quality_missing', 'strand_missing', 'refbias_missing') THEN NULL
+         WHEN decided_by IN ('normal_reads', 'indel_quality', 'fillout_missing', 'fillout_one_strand')
+         THEN 'remove' ELSE 'ok' END AS removefinal
+  FROM verdict
+)"""
+
+# Verdict of calls made by the second caller alone. Needs CURRENT_CALLS_CTE and
+# FIRST_FILLOUTS_CTE before it.
+SECOND_ONLY_CTE = """
+second_calls AS (
+  SELECT DISTINCT batch_id, Tumor_Sample_Barcode, Matched_Norm_Sample_Barcode, Chromosome, Start_Position,
+         End_Position, Reference_Allele, Tumor_Seq_Allele2, hotspot_whitelist
+  FROM cur WHERE "set" = 'MuTect'
+),
+second_only AS (
+  SELECT m.batch_id, """ + _var_tag("m") + """ AS var_tag,
+         m.Matched_Norm_Sample_Barcode, m.hotspot_whitelist, f.altcount AS Nfill_altcount,
+         CASE WHEN m.hotspot_whitelist IS NULL THEN NULL WHEN m.hotspot_whitelist THEN 'ok'
+              WHEN f.altcount IS NULL THEN NULL WHEN f.altcount > 3 THEN 'remove' ELSE 'ok' END AS removefinal
+  FROM second_calls m LEFT JOIN ff f
+    ON f.sample_role = 'normal' AND f.batch_id = m.batch_id AND f.barcode = m.Matched_Norm_Sample_Barcode
+   AND f.Chromosome = m.Chromosome AND f.Start_Position = m.Start_Position
+   AND f.Reference_Allele = m.Reference_Allele AND f.Tumor_Seq_Allele1 = m.Tumor_Seq_Allele2
+)"""
+
+# Distinct original calls tagged from both verdicts. Needs the two CTEs above.
+TAGGED_CTE = """
+removed AS (
+  SELECT batch_id, var_tag FROM first_verdict WHERE removefinal = 'remove' AND var_tag IS NOT NULL
+  UNION
+  SELECT batch_id, var_tag FROM second_only WHERE removefinal = 'remove' AND var_tag IS NOT NULL
+),
+base AS (SELECT DISTINCT * EXCLUDE (source_file, line_no, file_time) FROM cur),
+tagged AS (
+  SELECT b.* REPLACE (
+           CASE WHEN r.var_tag IS NOT NULL AND b."FILTER" = 'PASS' THEN 'ccs_filter'
+                WHEN r.var_tag IS NOT NULL THEN b."FILTER" || ',ccs_filter'
+                ELSE b."FILTER" END AS "FILTER"),
+         CASE WHEN r.var_tag IS NOT NULL THEN 'remove' ELSE 'ok' END AS removefinal
+  FROM base b
+  LEFT JOIN removed r ON r.batch_id = b.batch_id AND r.var_tag = """ + _var_tag("b") + """
+)"""

@@ -7,7 +7,7 @@ from builders import record, table
 from oncosieve.operators import copy_number as cn
 from oncosieve.operators.flags import with_record_flags
 from oncosieve.operators.records import caller_records
-from oncosieve.operators.verdicts import first_caller_removefinal
+from oncosieve.operators.verdicts import first_caller_decided_by, first_caller_removefinal
 
 
 def flags_of(spark, rows):
@@ -91,6 +91,20 @@ def test_first_caller_verdict_lines(spark):
     assert [r["got"] for r in rows] == [r["want"] for r in rows]
 
 
+# The test that decides each line of VERDICT_LINES, in the same order.
+DECIDED_BY = [
+    "set_missing", "not_first_caller", "hotspot_missing", "hotspot", "normal_missing", "normal_reads",
+    "type_missing", "indel_quality_missing", "indel_quality", "indel_quality", "strand_missing", "strand_ok",
+    "refbias_missing", "refbias_keep", "rescued", "fillout_missing", "fillout_one_strand", "passed", "passed",
+]
+
+
+def test_first_caller_decided_by_lines(spark):
+    df = spark.createDataFrame(VERDICT_LINES, VERDICT_COLS)
+    got = [r[0] for r in df.select(first_caller_decided_by()).collect()]
+    assert got == DECIDED_BY
+
+
 LOOKUP = [
     dict(row_no=1, WGD="no WGD", mcn=0, lcn=0, FACETS_CALL="HOMDEL", FACETS_CNA=-2),
     dict(row_no=2, WGD="no WGD", mcn=1, lcn=1, FACETS_CALL="DIPLOID", FACETS_CNA=0),
