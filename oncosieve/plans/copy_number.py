@@ -124,21 +124,60 @@ def cna_recall(spark: SparkSession, folder: str, t: Thresholds = DEFAULTS) -> Da
         "batch_id", "Tumor_Sample_Barcode", "Hugo_Symbol", "emtag", "FACETS_CALL_em")
 
 
-CNA_RECALL_SQL = "WITH" + ELEVATED_CTE + """,
+RECALL_CTE = ELEVATED_CTE + """,
 w AS (SELECT batch_id, Tumor_Sample_Barcode,
              CASE WHEN frac IS NULL THEN NULL WHEN frac > 0.5 THEN 'WGD' ELSE 'no WGD' END AS WGD_em FROM elev),
 lu AS (SELECT WGD, mcn, lcn, arg_min(FACETS_CALL, row_no) AS lu_call FROM cn_call_lookup GROUP BY ALL),
 g AS (SELECT x.*, w.WGD_em, x.tcn_em - x.lcn_em AS mcn_em
       FROM gene_cna x LEFT JOIN w ON x.batch_id = w.batch_id AND x.Tumor_Sample_Barcode = w.Tumor_Sample_Barcode),
 e AS (SELECT g.*, g.WGD_em || ';' || g.mcn_em::VARCHAR || ';' || g.lcn_em::VARCHAR AS emtag, lu.lu_call
-      FROM g LEFT JOIN lu ON lu.WGD = g.WGD_em AND lu.mcn = g.mcn_em AND lu.lcn = g.lcn_em)
-SELECT batch_id, Tumor_Sample_Barcode, Hugo_Symbol, emtag,
-       CASE WHEN tcn_em IS NULL THEN NULL
-            WHEN tcn_em >= 6 THEN 'AMP'
-            WHEN lcn_em IS NOT NULL AND (coalesce(lu_call, emtag) IS NULL
-                 OR coalesce(lu_call, emtag) NOT IN (SELECT FACETS_CALL FROM cn_call_lookup)) THEN 'ILLOGICAL'
-            ELSE coalesce(lu_call, emtag) END AS FACETS_CALL_em
-FROM e"""
+      FROM g LEFT JOIN lu ON lu.WGD = g.WGD_em AND lu.mcn = g.mcn_em AND lu.lcn = g.lcn_em),
+rc AS (
+  SELECT e.*,
+         CASE WHEN tcn_em IS NULL THEN NULL
+              WHEN tcn_em >= 6 THEN 'AMP'
+              WHEN lcn_em IS NOT NULL AND (coalesce(lu_call, emtag) IS NULL
+                   OR coalesce(lu_call, emtag) NOT IN (SELECT FACETS_CALL FROM cn_call_lookup)) THEN 'ILLOGICAL'
+              ELSE coalesce(lu_call, emtag) END AS FACETS_CALL_em
+  FROM e)"""
+
+CNA_RECALL_SQL = "WITH" + RECALL_CTE + """
+SELECT batch_id, Tumor_Sample_Barcode, Hugo_Symbol, emtag, FACETS_CALL_em FROM rc"""
+
+# The whole filter chain: re-call, genes per segment, clonal-fraction cut,
+# focal filter and numeric code, one row per gene row.
+FILTER_CTE = RECALL_CTE + "," + PURITY_CTE + "," + CLEAN_PAIRS_CTE + """,
+fit AS (SELECT cp.batch_id, cp.T, arg_min(coalesce(0.6 * pp.purity, 10.0), cp.N) AS cf
+        FROM cp JOIN pp ON cp.batch_id = pp.batch_id AND cp.T = pp.T AND cp.N = pp.N GROUP BY ALL),
+tested AS (
+  SELECT rc.*, rc.seg_end - rc.seg_start AS seg_len, coalesce(fit.cf, 10.0) AS CFcut,
+         count(*) OVER (PARTITION BY rc.batch_id, rc.Tumor_Sample_Barcode, rc.chr, rc.seg_start, rc.seg_end)
+           AS n_genes
+  FROM rc LEFT JOIN fit ON fit.batch_id = rc.batch_id AND fit.T = rc.Tumor_Sample_Barcode),
+kept AS (
+  SELECT *,
+         FACETS_CALL_em IN ('AMP', 'AMP (LOH)', 'AMP (BALANCED)') AND seg_len < 10000000
+           AND (tcn_em > 8 OR n_genes <= 10 OR cf_em > CFcut) AS amp_keep,
+         FACETS_CALL_em = 'HOMDEL' AND seg_len < 10000000 AND n_genes <= 10 AS homdel_keep
+  FROM tested),
+filtered AS (
+  SELECT *,
+         CASE WHEN FACETS_CALL_em IS NULL
+                   OR FACETS_CALL_em NOT IN ('AMP', 'AMP (LOH)', 'AMP (BALANCED)', 'HOMDEL') THEN FACETS_CALL_em
+              WHEN amp_keep IS NULL THEN NULL
+              WHEN amp_keep THEN FACETS_CALL_em
+              WHEN homdel_keep IS NULL THEN NULL
+              WHEN homdel_keep THEN FACETS_CALL_em
+              ELSE 'ccs_filter' END AS call_filtered
+  FROM kept),
+numbered AS (
+  SELECT f.*,
+         CASE WHEN f.call_filtered = 'ccs_filter' THEN 0
+              WHEN f.call_filtered = 'ILLOGICAL' THEN NULL
+              ELSE n.cna END::INTEGER AS FACETS_CNA_em
+  FROM filtered f
+  LEFT JOIN (SELECT FACETS_CALL, arg_min(FACETS_CNA, row_no) AS cna FROM cn_call_lookup GROUP BY ALL) n
+    ON n.FACETS_CALL = f.call_filtered)"""
 
 
 def _filtered(spark: SparkSession, folder: str, t: Thresholds) -> tuple[TableSet, DataFrame]:
@@ -160,6 +199,11 @@ def cna_numeric_call(spark: SparkSession, folder: str, t: Thresholds = DEFAULTS)
     return out.select("batch_id", "Tumor_Sample_Barcode", "Hugo_Symbol", "FACETS_CALL_em", "FACETS_CNA_em")
 
 
+CNA_NUMERIC_CALL_SQL = "WITH" + FILTER_CTE + """
+SELECT batch_id, Tumor_Sample_Barcode, Hugo_Symbol, call_filtered AS FACETS_CALL_em, FACETS_CNA_em
+FROM numbered"""
+
+
 def cna_tsg_review(spark: SparkSession, folder: str, t: Thresholds = DEFAULTS) -> DataFrame:
     """Filtered deep deletions of tumor-suppressor genes for manual review, all working columns."""
     tables, out = _filtered(spark, folder, t)
@@ -178,6 +222,12 @@ def cna_call_changes(spark: SparkSession, folder: str, t: Thresholds = DEFAULTS)
     return cn.call_changes(out)
 
 
+CNA_CALL_CHANGES_SQL = "WITH" + FILTER_CTE + """
+SELECT batch_id, FACETS_CALL AS FACETS_CALL_original, call_filtered AS FACETS_CALL_filtered,
+       count(*)::BIGINT AS genes
+FROM numbered GROUP BY ALL"""
+
+
 def cna_call_distribution(spark: SparkSession, folder: str) -> DataFrame:
     """Per batch: genes and tumors by incoming call and genome-doubling label."""
     return cn.call_distribution(TableSet(spark, folder).gene_cna)
