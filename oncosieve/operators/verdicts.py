@@ -30,15 +30,6 @@ RECORD_FLAG_COLUMNS = ("info_TYPE", "NM", "MQ", "VD", "forA", "revA", "forR", "r
                        "fortot", "revtot", "LMQ", "strandfilt2", "refbias", "refbiasfix")
 
 
-def call_evidence(current: DataFrame, vcf: DataFrame, fillouts: DataFrame,
-                  t: Thresholds = DEFAULTS) -> DataFrame:
-    """Current calls with rescue mark, tumor fillout and matched-normal fillout evidence."""
-    first = fillout_keep_first(fillouts)
-    out = with_rescue_flag(current, vcf)
-    out = with_tumor_fillout(out, first)
-    return with_normal_fillout(out, first, t)
-
-
 def matched_evidence(current: DataFrame, vcf: DataFrame, fillouts: DataFrame,
                      t: Thresholds = DEFAULTS) -> DataFrame:
     """One row per (call, first-caller record, kind) with every evidence column."""
@@ -48,7 +39,12 @@ def matched_evidence(current: DataFrame, vcf: DataFrame, fillouts: DataFrame,
     records = records.select("batch_id", "sample_id", "CHROM", "POS", "source_file", "line_no",
                              *RECORD_FLAG_COLUMNS)
     keyed = first_records_by_site(current, records)
-    matched = match_calls_to_records(call_evidence(current, vcf, fillouts, t), keyed)
+    # The rescue mark and the record match are both keyed by the call's site
+    # (batch, tumor, chrom, pos), so they run back to back on one partitioning
+    # of the calls; the allele-keyed fillout joins follow on the matched rows.
+    first = fillout_keep_first(fillouts)
+    matched = match_calls_to_records(with_rescue_flag(current, vcf), keyed)
+    matched = with_normal_fillout(with_tumor_fillout(matched, first), first, t)
     renames = {f"rec_{c}": c for c in RECORD_FLAG_COLUMNS}
     renames.update({"rec_source_file": "record_file", "rec_line_no": "record_line",
                     "rec_kind": "kind", "rec_POS": "record_pos"})
