@@ -23,7 +23,7 @@ from oncosieve.operators import verdicts as verdict_ops
 from oncosieve.session import scratch_path
 from oncosieve.settings import DEFAULTS, Thresholds
 from oncosieve.sources.sinks import (
-    batch_ids, finished_batches, path_exists, pending_only, read_written, write_partitioned,
+    batch_ids, finished_batches, path_exists, pending_only, read_written, write_partitioned, write_tsv,
 )
 from oncosieve.sources.tables import TableSet
 
@@ -150,6 +150,12 @@ def run_cna_filter(spark: SparkSession, folder: str, out: str, t: Thresholds = D
     return spark.read.parquet(f"{out}/filtered_genes")
 
 
+def export_tsv(spark: SparkSession, table: str, out: str, partition_col: str = "batch_id") -> None:
+    """Export a table written by one of the jobs as tab-separated text, one
+    folder per batch, with the delivered files' column names."""
+    write_tsv(spark.read.parquet(table), out, partition_col)
+
+
 def cna_gene_filter(spark: SparkSession, folder: str, t: Thresholds = DEFAULTS) -> DataFrame:
     """Run the copy-number filter into a fresh folder of the shared folder; the filtered genes."""
     return run_cna_filter(spark, folder, scratch_path(spark, "cna-filter"), t)
@@ -157,5 +163,6 @@ def cna_gene_filter(spark: SparkSession, folder: str, t: Thresholds = DEFAULTS)
 
 __all__ = ["run_mutation_filter", "read_tagged", "mutation_post_filter", "mutation_filter_restart",
            "write_patient_site_lists", "write_allele_counts", "write_record_subsets",
-           "write_second_caller_only", "write_gene_level_calls", "run_cna_filter", "cna_gene_filter",
+           "write_second_caller_only", "write_gene_level_calls", "run_cna_filter", "export_tsv",
+           "cna_gene_filter",
            "path_exists"]

@@ -25,10 +25,28 @@ def read_written(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
     return spark.read.schema(like.schema).parquet(path)
 
 
-def write_tsv(df: DataFrame, path: str) -> None:
-    """Tab-separated text export with a header and no quoting, one folder per call."""
-    (df.write.mode("overwrite").option("sep", "\t").option("header", True)
-       .option("quote", "").option("escape", "").option("nullValue", "NA").csv(path))
+# Column names of the delivered copy-number files, which contain dots; the
+# tables carry them with underscores, since dotted names need quoting in SQL.
+DOTTED_NAMES = {"seg_start": "seg.start", "seg_end": "seg.end", "tcn_em": "tcn.em",
+                "lcn_em": "lcn.em", "cf_em": "cf.em"}
+
+
+def write_tsv(df: DataFrame, path: str, *partition_cols: str,
+              names: dict[str, str] | None = None) -> None:
+    """Tab-separated text export: header, no quoting, missing values as ``NA``.
+
+    Column names listed in ``names`` (default: the dotted copy-number names)
+    are restored on the way out. With ``partition_cols`` one folder is
+    written per value (e.g. per batch) and only those folders are replaced.
+    """
+    names = DOTTED_NAMES if names is None else names
+    out = df.withColumnsRenamed({k: v for k, v in names.items() if k in df.columns})
+    writer = (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+              .option("sep", "\t").option("header", True).option("quote", "").option("escape", "")
+              .option("nullValue", "NA").option("emptyValue", ""))
+    if partition_cols:
+        writer = writer.partitionBy(*partition_cols)
+    writer.csv(path)
 
 
 def _hadoop_fs(spark: SparkSession, path: str):

@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from oncosieve.operators import purity as pu
 from oncosieve.operators.calls import current_calls
+from oncosieve.plans.jobs import export_tsv
 from oncosieve.sources import files
+from oncosieve.sources.sinks import write_partitioned
+from oncosieve.sources.tables import read_table
 
 
 def write(path, text):
@@ -85,3 +88,15 @@ def test_gene_tables(spark, tmp_path):
                                   {"hugoSymbol": "G3"}]))
     got = files.read_gene_annotation(spark, annotation).where(F.col("tsg")).collect()
     assert [r["hugoSymbol"] for r in got] == ["G1"]
+
+
+def test_tsv_export_round_trip(spark, odd, workdir):
+    genes = read_table(spark, odd, "gene_cna")
+    write_partitioned(genes, f"{workdir}/genes", "batch_id")
+    export_tsv(spark, f"{workdir}/genes", f"{workdir}/tsv")
+    header = spark.read.option("sep", "\t").option("header", True).csv(f"{workdir}/tsv").columns
+    assert {"seg.start", "seg.end", "tcn.em", "lcn.em", "cf.em"} <= set(header)
+    back = files.read_gene_calls(spark, f"{workdir}/tsv").select(*genes.columns)
+    assert back.count() == genes.count()
+    assert back.exceptAll(genes).count() == 0
+    assert genes.exceptAll(back).count() == 0
