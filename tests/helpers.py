@@ -14,7 +14,8 @@ def sql_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     for path in glob.glob(os.path.join(folder, "*.parquet")):
         name = os.path.basename(path)[: -len(".parquet")]
-        con.sql(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+        source = f"{path}/*.parquet" if os.path.isdir(path) else path
+        con.sql(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{source}')")
     rel = con.sql(sql)
     return list(rel.columns), rel.fetchall()
 
