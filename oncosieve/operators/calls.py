@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oncosieve.functions import safe_ratio, str_c_key
+from oncosieve.session import holds_at_most
 
 FILE_POSITION = ("source_file", "line_no", "file_time")
 SITE = ("Chromosome", "Start_Position")
@@ -13,25 +14,33 @@ ALLELE = ("Chromosome", "Start_Position", "Reference_Allele", "Tumor_Seq_Allele2
 
 
 SALT_BUCKETS = 16
+FILE_LIST_BROADCAST_ROWS = 200_000
 
 
 def newest_delivery(df: DataFrame, file_col: str = "source_file",
                     time_col: str = "file_time", salt_buckets: int = SALT_BUCKETS,
-                    spread_by: tuple[str, ...] | None = None) -> DataFrame:
+                    spread_by: tuple[str, ...] | None = None,
+                    broadcast_rows: int = FILE_LIST_BROADCAST_ROWS) -> DataFrame:
     """Rows of the newest delivery (largest ``time_col``) of each file.
 
     A file may be delivered again with revised lines; only its newest
     delivery is current. The newest time per file is a small aggregate
     (map-side partial max), and rows are kept by a semi-join on
-    (file, time). One file can hold a large share of all rows, so the join
-    is salted: rows are spread over ``salt_buckets`` by a hash of
+    (file, time).
+
+    When the file list is proven to hold at most ``broadcast_rows`` files
+    (a bounded count over the two key columns), it is broadcast and the
+    rows are filtered where they are read, without a shuffle. Beyond that
+    the join is a shuffle join, salted because one file can hold a large
+    share of all rows: rows are spread over ``salt_buckets`` by a hash of
     ``spread_by`` (columns that differ between the rows of one delivery,
     such as the line number; the whole row when not given) and the
-    one-row-per-file side is replicated to every bucket. When the file list
-    is small, adaptive execution broadcasts it instead.
+    one-row-per-file side is replicated to every bucket.
     """
-    newest = (df.groupBy(file_col).agg(F.max(time_col).alias(time_col))
-              .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1)))))
+    newest = df.groupBy(file_col).agg(F.max(time_col).alias(time_col))
+    if holds_at_most(newest, broadcast_rows):
+        return df.join(F.broadcast(newest), [file_col, time_col], "left_semi")
+    newest = newest.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
     spread = list(spread_by) if spread_by else df.columns
     salted = df.withColumn("_salt", F.pmod(F.xxhash64(*spread), F.lit(salt_buckets)))
     return salted.join(newest, [file_col, time_col, "_salt"], "left_semi").drop("_salt")

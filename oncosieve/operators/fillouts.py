@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oncosieve.functions import barcode_cut, safe_ratio
+from oncosieve.session import holds_at_most
 from oncosieve.settings import DEFAULTS, Thresholds
 
 FILLOUT_KEY = ("batch_id", "sample_role", "barcode", "Chromosome", "Start_Position",
@@ -94,27 +95,37 @@ def with_normal_fillout(current: DataFrame, first: DataFrame, t: Thresholds = DE
     return out.drop("_Nfill_matched", "Nfill_totcount", "Nfill_altcountFor")
 
 
-def patient_site_lists(current: DataFrame, t: Thresholds = DEFAULTS, salt_buckets: int = 32) -> DataFrame:
+SAMPLE_LIST_BROADCAST_ROWS = 500_000
+
+
+def patient_site_lists(current: DataFrame, t: Thresholds = DEFAULTS, salt_buckets: int = 32,
+                       broadcast_rows: int = SAMPLE_LIST_BROADCAST_ROWS) -> DataFrame:
     """Every sample of a patient (its tumors and their matched normals) at
     every distinct call site of that patient in the batch.
 
-    One patient may hold a large share of all sites, so the expansion join
-    is salted: sites are spread over ``salt_buckets`` by a hash of the site
-    and the (small) per-patient sample list is replicated to every bucket.
+    The per-patient sample list has one row per sample. When a bounded
+    count proves it holds at most ``broadcast_rows`` rows it is broadcast,
+    so the distinct sites are expanded where they are, without another
+    shuffle. Beyond that the join is a shuffle join, salted because one
+    patient may hold a large share of all sites: sites are spread over
+    ``salt_buckets`` by a hash of the site and the sample list is
+    replicated to every bucket.
     """
     calls = current.withColumn("patient", F.substring("Tumor_Sample_Barcode", 1, t.patient_prefix))
-    sites = (calls.select("batch_id", "patient", "Chromosome", "Start_Position",
-                          "Reference_Allele", "Tumor_Seq_Allele2").distinct()
-             .withColumn("_salt", F.pmod(F.xxhash64("Chromosome", "Start_Position", "Reference_Allele",
-                                                    "Tumor_Seq_Allele2"), F.lit(salt_buckets))))
+    sites = calls.select("batch_id", "patient", "Chromosome", "Start_Position",
+                         "Reference_Allele", "Tumor_Seq_Allele2").distinct()
     samples = (calls.select("batch_id", "patient", F.explode(F.array(
         F.struct(F.col("Tumor_Sample_Barcode").alias("sample"), F.lit("tumor").alias("sample_role")),
         F.struct(F.col("Matched_Norm_Sample_Barcode").alias("sample"), F.lit("normal").alias("sample_role")),
-    )).alias("s")).select("batch_id", "patient", "s.sample", "s.sample_role").distinct()
-        .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1)))))
-    return (sites.join(samples, ["batch_id", "patient", "_salt"])
-            .select("batch_id", "patient", "sample", "sample_role", "Chromosome", "Start_Position",
-                    "Reference_Allele", "Tumor_Seq_Allele2"))
+    )).alias("s")).select("batch_id", "patient", "s.sample", "s.sample_role").distinct())
+    columns = ("batch_id", "patient", "sample", "sample_role", "Chromosome", "Start_Position",
+               "Reference_Allele", "Tumor_Seq_Allele2")
+    if holds_at_most(samples, broadcast_rows):
+        return sites.join(F.broadcast(samples), ["batch_id", "patient"]).select(*columns)
+    salted_sites = sites.withColumn("_salt", F.pmod(F.xxhash64(
+        "Chromosome", "Start_Position", "Reference_Allele", "Tumor_Seq_Allele2"), F.lit(salt_buckets)))
+    salted_samples = samples.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
+    return salted_sites.join(salted_samples, ["batch_id", "patient", "_salt"]).select(*columns)
 
 
 def observation_counts(observations: DataFrame) -> DataFrame:

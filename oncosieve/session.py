@@ -68,13 +68,17 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def holds_at_most(df: DataFrame, max_rows: int) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows, counting no more than ``max_rows + 1``."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
 def sized_broadcast(df: DataFrame, max_rows: int = 200_000) -> DataFrame:
     """Mark ``df`` for broadcast only when it holds at most ``max_rows`` rows.
 
-    Used for reference tables (call lookup, gene list, gene targets). The
-    bound is proven by counting at most ``max_rows + 1`` rows; a larger table
-    is returned unmarked and joined by shuffle instead.
+    The bound is proven by a bounded count; a larger table is returned
+    unmarked and joined by shuffle instead.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    if holds_at_most(df, max_rows):
         return F.broadcast(df)
     return df

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from builders import T0, T1, call, table
-from oncosieve.operators.calls import current_calls
+from oncosieve.operators.calls import newest_delivery
 from oncosieve.operators.fillouts import patient_site_lists
 
 HOT_FILE = "/store/mafs/HOT.muts.maf"
@@ -58,14 +58,24 @@ def skewed_calls(spark):
 
 
 def test_hot_file_spread_over_partitions(spark, skewed_calls):
+    # A file list too long to broadcast (bound 0) takes the salted shuffle join.
     with no_broadcast(spark):
-        current = current_calls(skewed_calls)
+        current = newest_delivery(skewed_calls, spread_by=("line_no",), broadcast_rows=0)
         assert current.count() == 1800 + 200
         assert largest_partition_share(current) < 0.5
 
 
 def test_hot_patient_site_expansion_spread_over_partitions(spark, skewed_calls):
     with no_broadcast(spark):
-        sites = patient_site_lists(current_calls(skewed_calls))
+        current = newest_delivery(skewed_calls, spread_by=("line_no",), broadcast_rows=0)
+        sites = patient_site_lists(current, broadcast_rows=0)
         assert sites.count() == 2 * 1800 + 2 * 200
         assert largest_partition_share(sites) < 0.5
+
+
+def test_broadcast_and_shuffle_paths_agree(spark, skewed_calls):
+    with no_broadcast(spark):
+        shuffled = patient_site_lists(newest_delivery(skewed_calls, broadcast_rows=0), broadcast_rows=0)
+    broadcast = patient_site_lists(newest_delivery(skewed_calls))
+    assert shuffled.exceptAll(broadcast).count() == 0
+    assert broadcast.exceptAll(shuffled).count() == 0
