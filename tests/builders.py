@@ -63,3 +63,38 @@ def write_folder(spark: SparkSession, folder: str, tables: dict[str, list[dict]]
         table(spark, name, tables.get(name, [])).coalesce(1).write.mode("overwrite").parquet(
             f"{folder}/{name}.parquet")
     return folder
+
+
+def cohort():
+    """Calls, caller records and fillouts of one made-up tumor/normal pair covering the filter's cases."""
+    calls = [
+        call(1, 100),
+        call(2, 201, Variant_Type="DEL", TYPE="Deletion", Reference_Allele="AT", Tumor_Seq_Allele2="-",
+             End_Position=202),
+        call(3, 300, FILTER="common_variant"),
+        call(4, 400, set="MuTect", FILTER="low_vaf"),
+        call(5, 100),
+        call(6, 500, TYPE="NA", FILTER=None),
+        call(7, 600, TYPE="", set="NA"),
+        call(1, 100, file_time=T0, FILTER="stale"),
+        call(9, 999, file_time=T0),
+    ]
+    records = [
+        record(1, 100, "20:0,20:5,5:60.0:1.0"),
+        record(2, 100, "20:10,10:5,5:60.0:1.0"),
+        record(3, 200, "20:10,10:5,5:60.0:3.5", info_type="Deletion"),
+        record(4, 500, "20:0,20:5,5:60.0:1.0"),
+        record(5, 600, "20:0,20:0,5:60.0:1.0"),
+        record(1, 100, "x", caller="mutect", FILTER="REJECT"),
+    ]
+    fillouts = [
+        fillout(1, 100, "tumor", 10, 0),
+        fillout(2, 100, "normal", 0, 0),
+        fillout(3, 201, "normal", 0, 0, ref="AT", alt_allele="-"),
+        fillout(4, 400, "normal", 5, 2),
+        fillout(5, 400, "normal", 0, 0),
+        fillout(6, 500, "normal", 1, 0),
+        fillout(7, 600, "normal", 1, 0),
+        fillout(8, 600, "tumor", 4, 2),
+    ]
+    return calls, records, fillouts

@@ -1,10 +1,12 @@
 """Streaming jobs: arrival in several files, replacement of a delivery, and
 restart from saved progress without double counting (made-up rows)."""
 
-from builders import T0, T1, call, table
+from builders import T0, T1, call, cohort, table, write_folder
+from oncosieve.plans import mutation
 from oncosieve.streaming.allele_counts import update_allele_counts
 from oncosieve.streaming.call_counts import update_call_counts
 from oncosieve.streaming.common import file_stream
+from oncosieve.streaming.mutation_stream import update_mutation_filter
 
 
 def land(spark, folder, name, table_name, rows):
@@ -47,3 +49,36 @@ def test_allele_counts_resume_without_double_counting(spark, workdir):
     land(spark, source, "r2", "read_observations", [dict(read, is_forward=False)])
     got = update_allele_counts(spark, stream(), state).first()
     assert (got["totcount"], got["altcount"], got["altcountFor"]) == (4, 3, 2)
+
+
+def tagged_rows(df, columns):
+    return sorted(tuple(r) for r in df.select(*columns).collect())
+
+
+def test_incremental_filter_equals_batch_run_after_each_arrival(spark, workdir):
+    calls, records, fillouts = cohort()
+    first = [c for c in calls if c["file_time"] == T0]
+    later = [c for c in calls if c["file_time"] == T1]
+    later += [dict(c, source_file="/store/mafs/B1_extra.muts.maf") for c in first]
+    inputs = {"vcf_records": records, "allele_fillouts": fillouts}
+    folder = write_folder(spark, f"{workdir}/in", inputs)
+    arrivals, out = f"{workdir}/arrivals", f"{workdir}/out"
+
+    def stream():
+        return file_stream(spark, f"{arrivals}/*", "mutation_calls")
+
+    def batch_run(rows):
+        part = write_folder(spark, f"{workdir}/batch-{len(rows)}", dict(inputs, mutation_calls=rows))
+        return mutation.tag_calls(spark, part)
+
+    land(spark, arrivals, "d1", "mutation_calls", first)
+    expected = batch_run(first)
+    got = update_mutation_filter(spark, folder, stream(), out)
+    assert tagged_rows(got, expected.columns) == tagged_rows(expected, expected.columns)
+
+    land(spark, arrivals, "d2", "mutation_calls", later)
+    expected = batch_run(first + later)
+    got = update_mutation_filter(spark, folder, stream(), out)
+    assert tagged_rows(got, expected.columns) == tagged_rows(expected, expected.columns)
+    again = update_mutation_filter(spark, folder, stream(), out)
+    assert tagged_rows(again, expected.columns) == tagged_rows(expected, expected.columns)
