@@ -24,16 +24,41 @@ ADAPTIVE_SETTINGS = {
 }
 
 
+SHUFFLE_PARTITION_BYTES = 1 << 30
+
+
+def shuffle_partitions_for(input_bytes: int, partition_bytes: int = SHUFFLE_PARTITION_BYTES,
+                           minimum: int = 200, maximum: int = 100_000) -> int:
+    """Shuffle partitions for jobs reading ``input_bytes`` of (compressed) input.
+
+    About one partition per ``partition_bytes`` of input, so that a join
+    that shuffles the projected columns of every input row keeps its
+    partitions within what one task sorts and hashes in memory; adaptive
+    execution coalesces the partitions a smaller shuffle leaves nearly empty
+    and splits skewed ones. Capped at ``maximum``, beyond which per-task
+    scheduling and shuffle bookkeeping on the driver grow faster than the
+    gain.
+    """
+    return min(maximum, max(minimum, -(-input_bytes // partition_bytes)))
+
+
 def build_session(master: str | None = None, app_name: str = "oncosieve",
                   shuffle_partitions: int | None = None,
-                  extra: dict[str, str] | None = None) -> SparkSession:
-    """Create (or reuse) a session with the settings the filters rely on."""
+                  extra: dict[str, str] | None = None,
+                  input_bytes: int | None = None) -> SparkSession:
+    """Create (or reuse) a session with the settings the filters rely on.
+
+    ``input_bytes`` (the size of the input tables) sizes the shuffle
+    partitions when ``shuffle_partitions`` is not given.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     for key, value in ADAPTIVE_SETTINGS.items():
         builder = builder.config(key, value)
     builder = builder.config("spark.ui.enabled", "false")
+    if not shuffle_partitions and input_bytes:
+        shuffle_partitions = shuffle_partitions_for(input_bytes)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in (extra or {}).items():

@@ -69,3 +69,11 @@ def test_names_from_paths(spark):
                                                 record_caller(F.col("p")).alias("c")).collect()]
     assert got == [("s_C_1_T001_d", "first"), ("s_C_1_T001_d", "second"), ("s_C_1_T001_d", None)]
     assert one(spark, barcode_cut(F.col("x")), value="s_C_1_N001_d.rg.md.bam") == "s_C_1_N001_d"
+
+
+def test_shuffle_partitions_follow_input_size():
+    from oncosieve.session import shuffle_partitions_for
+    assert shuffle_partitions_for(10 << 20) == 200
+    assert shuffle_partitions_for(20 << 40) == 20_480
+    assert shuffle_partitions_for(100 << 40) == 100_000
+    assert shuffle_partitions_for(1000 << 20, partition_bytes=100 << 20, minimum=1) == 10
