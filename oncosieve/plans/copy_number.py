@@ -193,6 +193,12 @@ def cna_focal_filter(spark: SparkSession, folder: str, t: Thresholds = DEFAULTS)
                       "FACETS_CALL_em")
 
 
+CNA_FOCAL_FILTER_SQL = "WITH" + FILTER_CTE + """
+SELECT batch_id, Tumor_Sample_Barcode, Hugo_Symbol, chr, seg_start, seg_end, seg_len, n_genes AS "count",
+       tcn_em, lcn_em, cf_em, CFcut, FACETS_CALL_em AS FACETS_CALL_ori, call_filtered AS FACETS_CALL_em
+FROM numbered"""
+
+
 def cna_numeric_call(spark: SparkSession, folder: str, t: Thresholds = DEFAULTS) -> DataFrame:
     """Per gene row: the filtered call and its numeric code."""
     _, out = _filtered(spark, folder, t)
@@ -216,6 +222,12 @@ def cna_filtered_genes(spark: SparkSession, folder: str, t: Thresholds = DEFAULT
     return cn.final_gene_table(out, tables.gene_cna.columns)
 
 
+CNA_FILTERED_GENES_SQL = "WITH" + FILTER_CTE + """
+SELECT Tumor_Sample_Barcode, Hugo_Symbol, chr, seg_start, seg_end, tcn, lcn, tcn_em, lcn_em, cf_em,
+       frac_elev_major_cn, WGD, batch_id, FACETS_CNA_em AS FACETS_CNA, call_filtered AS FACETS_CALL
+FROM numbered"""
+
+
 def cna_call_changes(spark: SparkSession, folder: str, t: Thresholds = DEFAULTS) -> DataFrame:
     """Per batch: original call against new filtered call."""
     _, out = _filtered(spark, folder, t)
