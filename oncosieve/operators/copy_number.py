@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from oncosieve.functions import is_member, r_ifelse, safe_ratio, str_c_key, null_text
 from oncosieve.settings import DEFAULTS, Thresholds
+from oncosieve.sources.schemas import SCHEMAS
 
 AMP_CALLS = ("AMP", "AMP (LOH)", "AMP (BALANCED)")
 HOMDEL = "HOMDEL"
@@ -153,13 +154,25 @@ def tumor_suppressors(annotation: DataFrame) -> DataFrame:
     return annotation.where(F.col("tsg")).select("hugoSymbol").distinct()
 
 
+# Working columns of the filter, in the order a reviewer reads them: genome
+# doubling, state key, segment length and gene count, clonal-fraction cut,
+# the call before and after the focal filter and its numeric code.
+REVIEW_WORKING_COLUMNS = ("WGD_em", "frac", "mcn_em", "emtag", "seg_len", "count", "CFcut",
+                          "FACETS_CALL_ori", "FACETS_CALL_em", "FACETS_CNA_em")
+
+
 def tsg_review(filtered: DataFrame, annotation: DataFrame, t: Thresholds = DEFAULTS) -> DataFrame:
-    """Filtered deep deletions of tumor-suppressor genes on segments shorter than ``review_length``."""
+    """Filtered deep deletions of tumor-suppressor genes on segments shorter than
+    ``review_length``: the gene row's own columns, then the filter's working columns."""
     tsg = small_reference(annotation)(
         tumor_suppressors(annotation).withColumnRenamed("hugoSymbol", "Hugo_Symbol"))
+    own = [c for c in filtered.columns if c not in REVIEW_WORKING_COLUMNS]
+    gene_columns = [c.split()[0] for c in SCHEMAS["gene_cna"].split(",")]
+    own = [c for c in gene_columns if c in own] + [c for c in own if c not in gene_columns]
     return (filtered.where((F.col("FACETS_CALL_em") == t.filter_tag) & (F.col("FACETS_CALL_ori") == HOMDEL)
                            & (F.col("seg_len") < t.review_length))
-            .join(tsg, ["Hugo_Symbol"], "left_semi"))
+            .join(tsg, ["Hugo_Symbol"], "left_semi")
+            .select(*own, *REVIEW_WORKING_COLUMNS))
 
 
 def numeric_call(filtered: DataFrame, lookup: DataFrame, t: Thresholds = DEFAULTS, mark=None) -> DataFrame:

@@ -125,10 +125,10 @@ def cna_recall(spark: SparkSession, folder: str, t: Thresholds = DEFAULTS) -> Da
 
 
 RECALL_CTE = ELEVATED_CTE + """,
-w AS (SELECT batch_id, Tumor_Sample_Barcode,
+w AS (SELECT batch_id, Tumor_Sample_Barcode, frac,
              CASE WHEN frac IS NULL THEN NULL WHEN frac > 0.5 THEN 'WGD' ELSE 'no WGD' END AS WGD_em FROM elev),
 lu AS (SELECT WGD, mcn, lcn, arg_min(FACETS_CALL, row_no) AS lu_call FROM cn_call_lookup GROUP BY ALL),
-g AS (SELECT x.*, w.WGD_em, x.tcn_em - x.lcn_em AS mcn_em
+g AS (SELECT x.*, w.WGD_em, w.frac, x.tcn_em - x.lcn_em AS mcn_em
       FROM gene_cna x LEFT JOIN w ON x.batch_id = w.batch_id AND x.Tumor_Sample_Barcode = w.Tumor_Sample_Barcode),
 e AS (SELECT g.*, g.WGD_em || ';' || g.mcn_em::VARCHAR || ';' || g.lcn_em::VARCHAR AS emtag, lu.lu_call
       FROM g LEFT JOIN lu ON lu.WGD = g.WGD_em AND lu.mcn = g.mcn_em AND lu.lcn = g.lcn_em),
@@ -216,6 +216,16 @@ def cna_tsg_review(spark: SparkSession, folder: str, t: Thresholds = DEFAULTS) -
     return cn.tsg_review(out, tables.gene_annotation, t)
 
 
+CNA_TSG_REVIEW_SQL = "WITH" + FILTER_CTE + """
+SELECT Tumor_Sample_Barcode, Hugo_Symbol, chr, seg_start, seg_end, tcn, lcn, tcn_em, lcn_em, mcn, cf_em,
+       frac_elev_major_cn, WGD, FACETS_CALL, FACETS_CNA, batch_id,
+       WGD_em, frac, mcn_em, emtag, seg_len, n_genes AS "count", CFcut, FACETS_CALL_em AS FACETS_CALL_ori,
+       call_filtered AS FACETS_CALL_em, FACETS_CNA_em
+FROM numbered
+WHERE call_filtered = 'ccs_filter' AND FACETS_CALL_em = 'HOMDEL' AND seg_len < 25000000
+  AND Hugo_Symbol IN (SELECT hugoSymbol FROM gene_annotation WHERE tsg)"""
+
+
 def cna_filtered_genes(spark: SparkSession, folder: str, t: Thresholds = DEFAULTS) -> DataFrame:
     """Final filtered gene table."""
     tables, out = _filtered(spark, folder, t)

@@ -2,6 +2,7 @@
 test folder and on the copy with nulls, repeated rows and repeated keys."""
 
 import inspect
+import os
 
 import pytest
 
@@ -38,3 +39,9 @@ def test_query_matches_sql(spark, sf001, query, sql):
 @pytest.mark.parametrize("query, sql", PAIRS)
 def test_query_matches_sql_on_odd_rows(spark, odd, query, sql):
     assert_matches_sql(query(spark, odd), odd, sql)
+
+
+def test_tsg_review_matches_sql_where_it_has_rows(spark, data_root):
+    # The review list is empty at the smaller scales; sf0.1 holds filtered deletions to review.
+    folder = os.path.join(data_root, "sf0.1")
+    assert assert_matches_sql(copy_number.cna_tsg_review(spark, folder), folder, copy_number.CNA_TSG_REVIEW_SQL) > 0
