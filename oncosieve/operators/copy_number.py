@@ -104,7 +104,7 @@ def recall(genes: DataFrame, lookup: DataFrame, t: Thresholds = DEFAULTS, mark=N
     not one of the lookup's calls is 'ILLOGICAL'.
     """
     mark = mark or small_reference(lookup)
-    wgd = genome_doubling(genes, t).select(*TUMOR, "WGD_em", "frac")
+    wgd = elevated_fraction(genes, t).withColumn("WGD_em", wgd_label(F.col("frac"), t))
     out = with_segment_fields(genes).join(wgd, list(TUMOR), "left")
     out = out.withColumn("emtag", str_c_key(F.col("WGD_em"), F.col("mcn_em"), F.col("lcn_em"), sep=";"))
     first = mark(lookup_first_match(lookup).select(

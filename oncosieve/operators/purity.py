@@ -45,6 +45,16 @@ def cf_cut(purity, t: Thresholds = DEFAULTS):
     return F.coalesce(purity * F.lit(t.purity_factor), F.lit(t.no_purity_cut))
 
 
+def fitted_cuts(pairs: DataFrame, reports: DataFrame, t: Thresholds = DEFAULTS) -> DataFrame:
+    """Clonal-fraction cut of each (batch, tumor) that has a listed pair with a
+    fit report: the cut of its pair with the smallest normal. One row per tumor."""
+    return (clean_pairs(pairs)
+            .join(purity_by_pair(reports, t), ["batch_id", "T", "N"])
+            .groupBy("batch_id", "T")
+            .agg(F.min_by("CFcut", "N").alias("CFcut"))
+            .withColumnRenamed("T", "Tumor_Sample_Barcode"))
+
+
 def purity_cut_by_tumor(tumors: DataFrame, pairs: DataFrame, reports: DataFrame,
                         t: Thresholds = DEFAULTS) -> DataFrame:
     """Clonal-fraction cut for each (batch, tumor) of ``tumors``.
@@ -52,11 +62,6 @@ def purity_cut_by_tumor(tumors: DataFrame, pairs: DataFrame, reports: DataFrame,
     The pair used is the tumor's pair with the smallest normal among pairs
     that have a report; tumors without one get ``no_purity_cut``.
     """
-    fitted = (clean_pairs(pairs)
-              .join(purity_by_pair(reports, t), ["batch_id", "T", "N"])
-              .groupBy("batch_id", "T")
-              .agg(F.min_by("CFcut", "N").alias("CFcut"))
-              .withColumnRenamed("T", "Tumor_Sample_Barcode"))
     out = tumors.select("batch_id", "Tumor_Sample_Barcode").distinct().join(
-        fitted, ["batch_id", "Tumor_Sample_Barcode"], "left")
+        fitted_cuts(pairs, reports, t), ["batch_id", "Tumor_Sample_Barcode"], "left")
     return out.withColumn("CFcut", F.coalesce(F.col("CFcut"), F.lit(t.no_purity_cut)))

@@ -182,7 +182,8 @@ numbered AS (
 
 def _filtered(spark: SparkSession, folder: str, t: Thresholds) -> tuple[TableSet, DataFrame]:
     tables = TableSet(spark, folder)
-    return tables, cn.filter_gene_calls(tables.gene_cna, tables.cn_call_lookup, _cuts(tables, t), t)
+    cuts = pu.fitted_cuts(tables.sample_pairs, tables.purity_reports, t)
+    return tables, cn.filter_gene_calls(tables.gene_cna, tables.cn_call_lookup, cuts, t)
 
 
 def cna_focal_filter(spark: SparkSession, folder: str, t: Thresholds = DEFAULTS) -> DataFrame:

@@ -141,7 +141,7 @@ def run_cna_filter(spark: SparkSession, folder: str, out: str, t: Thresholds = D
     tumor-suppressor deletion review list per batch; return the filtered table."""
     tables = TableSet(spark, folder)
     genes = tables.gene_cna
-    cuts = pu.purity_cut_by_tumor(genes, tables.sample_pairs, tables.purity_reports, t)
+    cuts = pu.fitted_cuts(tables.sample_pairs, tables.purity_reports, t)
     working = cn.filter_gene_calls(genes, tables.cn_call_lookup, cuts, t)
     write_partitioned(working, f"{out}/working", "batch_id")
     working = spark.read.parquet(f"{out}/working")
