@@ -149,6 +149,30 @@ def focal_filter(recalled: DataFrame, t: Thresholds = DEFAULTS) -> DataFrame:
     return recalled.withColumns({"FACETS_CALL_ori": call, "FACETS_CALL_em": filtered})
 
 
+def filter_reasons(filtered: DataFrame, t: Thresholds = DEFAULTS) -> DataFrame:
+    """Per batch and call before the focal filter (amplifications and deep
+    deletions only): gene rows and tumors by outcome.
+
+    ``reason`` is 'kept', 'undecided' (a tested value is missing), or for a
+    filtered call the first test it failed: 'long_segment' (segment of
+    ``focal_length`` or more), 'many_genes' (a deep deletion on a segment
+    with more than ``focal_genes`` genes) or 'amp_not_supported' (an
+    amplification with neither a high copy number, few genes nor a clonal
+    fraction above the cut).
+    """
+    c = F.col
+    call = c("FACETS_CALL_ori")
+    long_segment = F.coalesce(c("seg_len") >= t.focal_length, F.lit(False))
+    reason = (F.when(c("FACETS_CALL_em").isNull(), "undecided")
+              .when(c("FACETS_CALL_em") != t.filter_tag, "kept")
+              .when(long_segment, "long_segment")
+              .when(call == HOMDEL, "many_genes")
+              .otherwise("amp_not_supported"))
+    return (filtered.where(is_member(call, AMP_CALLS + (HOMDEL,)))
+            .groupBy("batch_id", call.alias("call"), reason.alias("reason"))
+            .agg(F.count(F.lit(1)).alias("genes"), F.count_distinct("Tumor_Sample_Barcode").alias("tumors")))
+
+
 def tumor_suppressors(annotation: DataFrame) -> DataFrame:
     """Distinct gene symbols marked as tumor suppressors (NULL marks count as not)."""
     return annotation.where(F.col("tsg")).select("hugoSymbol").distinct()

@@ -251,6 +251,26 @@ SELECT batch_id, FACETS_CALL AS FACETS_CALL_original, call_filtered AS FACETS_CA
 FROM numbered GROUP BY ALL"""
 
 
+def cna_filter_reasons(spark: SparkSession, folder: str, t: Thresholds = DEFAULTS) -> DataFrame:
+    """Per batch and pre-filter call: amplifications and deep deletions kept,
+    undecided, or filtered by the first focal test they failed."""
+    _, out = _filtered(spark, folder, t)
+    return cn.filter_reasons(out, t)
+
+
+CNA_FILTER_REASONS_SQL = "WITH" + FILTER_CTE + """
+SELECT batch_id, FACETS_CALL_em AS "call",
+       CASE WHEN call_filtered IS NULL THEN 'undecided'
+            WHEN call_filtered <> 'ccs_filter' THEN 'kept'
+            WHEN coalesce(seg_len >= 10000000, FALSE) THEN 'long_segment'
+            WHEN FACETS_CALL_em = 'HOMDEL' THEN 'many_genes'
+            ELSE 'amp_not_supported' END AS reason,
+       count(*)::BIGINT AS genes, count(DISTINCT Tumor_Sample_Barcode)::BIGINT AS tumors
+FROM numbered
+WHERE FACETS_CALL_em IN ('AMP', 'AMP (LOH)', 'AMP (BALANCED)', 'HOMDEL')
+GROUP BY ALL"""
+
+
 def cna_call_distribution(spark: SparkSession, folder: str) -> DataFrame:
     """Per batch: genes and tumors by incoming call and genome-doubling label."""
     return cn.call_distribution(TableSet(spark, folder).gene_cna)

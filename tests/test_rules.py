@@ -197,3 +197,23 @@ def test_segment_gene_count_null_ends_group_together(spark):
     got = {r["Hugo_Symbol"]: r["count"] for r in cn.segment_gene_count(genes).collect()}
     assert got == {"A": 2, "B": 2, "C": 1}
 
+
+
+def test_filter_reason_lines(spark):
+    rows = [
+        ("AMP", "AMP", 5_000_000, "kept"),
+        ("AMP", None, None, "undecided"),
+        ("AMP (LOH)", "ccs_filter", 20_000_000, "long_segment"),
+        ("HOMDEL", "ccs_filter", 10_000_000, "long_segment"),
+        ("HOMDEL", "ccs_filter", 5_000_000, "many_genes"),
+        ("HOMDEL", "ccs_filter", None, "many_genes"),
+        ("AMP (BALANCED)", "ccs_filter", 5_000_000, "amp_not_supported"),
+        ("DIPLOID", "DIPLOID", 5_000_000, None),
+    ]
+    df = spark.createDataFrame(
+        [("B1", f"T{i}", ori, em, length) for i, (ori, em, length, _reason) in enumerate(rows)],
+        "batch_id string, Tumor_Sample_Barcode string, FACETS_CALL_ori string, FACETS_CALL_em string, "
+        "seg_len bigint")
+    got = sorted((r["call"], r["reason"], r["genes"]) for r in cn.filter_reasons(df).collect())
+    assert got == [("AMP", "kept", 1), ("AMP", "undecided", 1), ("AMP (BALANCED)", "amp_not_supported", 1),
+                   ("AMP (LOH)", "long_segment", 1), ("HOMDEL", "long_segment", 1), ("HOMDEL", "many_genes", 2)]
