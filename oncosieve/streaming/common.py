@@ -11,12 +11,17 @@ from oncosieve.sources.tables import table_path
 
 
 def file_stream(spark: SparkSession, folder: str, table: str, name_glob: str = "*.parquet",
-                files_per_trigger: int = 1) -> DataFrame:
-    """Parquet files of ``table`` arriving in ``folder`` whose names match ``name_glob``."""
-    return (spark.readStream.schema(SCHEMAS[table])
-            .option("maxFilesPerTrigger", files_per_trigger)
-            .option("pathGlobFilter", name_glob)
-            .parquet(folder))
+                files_per_trigger: int | None = None) -> DataFrame:
+    """Parquet files of ``table`` arriving in ``folder`` whose names match ``name_glob``.
+
+    Each micro-batch takes every file that has arrived (oldest first), so a
+    batch delivered as many files is processed once per trigger, not once
+    per file; ``files_per_trigger`` caps a micro-batch where memory needs it.
+    """
+    reader = spark.readStream.schema(SCHEMAS[table]).option("pathGlobFilter", name_glob)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(folder)
 
 
 def table_stream(spark: SparkSession, folder: str, table: str) -> DataFrame:
