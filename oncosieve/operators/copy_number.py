@@ -178,7 +178,7 @@ def tumor_suppressors(annotation: DataFrame) -> DataFrame:
     return annotation.where(F.col("tsg")).select("hugoSymbol").distinct()
 
 
-# Working columns of the filter, in the order a reviewer reads them: genome
+# Working columns of the filter, in the order a manual review reads them: genome
 # doubling, state key, segment length and gene count, clonal-fraction cut,
 # the call before and after the focal filter and its numeric code.
 REVIEW_WORKING_COLUMNS = ("WGD_em", "frac", "mcn_em", "emtag", "seg_len", "count", "CFcut",

@@ -361,7 +361,7 @@ def tag_calls(spark: SparkSession, folder: str, t: Thresholds = DEFAULTS) -> Dat
 
 def tagged_filter_summary(spark: SparkSession, folder: str, t: Thresholds = DEFAULTS) -> DataFrame:
     """Per batch: tagged calls by variant type and rewritten FILTER, the table a
-    reviewer reads after a run (how many calls each class lost to the tag)."""
+    team reads after a run (how many calls each class lost to the tag)."""
     tagged = tag_calls(spark, folder, t)
     return (tagged.groupBy("batch_id", "Variant_Type", "FILTER", "removefinal")
             .agg(F.count(F.lit(1)).alias("calls")))
