@@ -25,7 +25,12 @@ def table_path(folder: str, name: str) -> str:
 
 
 class TableSet:
-    """Lazy access to the input tables of one folder."""
+    """Lazy access to the input tables of one folder.
+
+    Each table is read once per set: repeated uses share one relation, so
+    its files are listed once and identical subplans can share their
+    shuffles.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -33,5 +38,7 @@ class TableSet:
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in TABLES:
-            return read_table(self.spark, self.folder, name)
+            df = read_table(self.spark, self.folder, name)
+            setattr(self, name, df)
+            return df
         raise AttributeError(name)
