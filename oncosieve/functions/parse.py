@@ -40,10 +40,14 @@ def barcode_cut(barcode: Column) -> Column:
 
 
 def format_map(fmt: Column, sample: Column) -> Column:
-    """Map the i-th ':'-separated FORMAT key to the i-th SAMPLE value (NULL when missing)."""
+    """Map the i-th ':'-separated FORMAT key to the i-th SAMPLE value (NULL when missing).
+
+    Keys and values are zipped (the shorter side padded with NULL) after
+    the values are cut to the number of keys.
+    """
     keys = F.split(fmt, ":")
-    values = F.split(sample, ":")
-    return F.map_from_arrays(keys, F.transform(keys, lambda _k, i: F.get(values, i)))
+    values = F.slice(F.split(sample, ":"), 1, F.size(keys))
+    return F.map_from_entries(F.arrays_zip(keys, values))
 
 
 def format_value(fmt: Column, sample: Column, key: str) -> Column:

@@ -38,17 +38,24 @@ def second_caller(vcf: DataFrame) -> DataFrame:
 
 
 def vcf_format_map(vcf: DataFrame) -> DataFrame:
-    """One row per record with its FORMAT keys mapped to SAMPLE values."""
+    """One row per record with its FORMAT keys mapped to SAMPLE values.
+
+    The map is built before the file's sample is named ``sample``: names
+    resolve case-insensitively, so the record's ``SAMPLE`` field and the new
+    name must not meet in one projection.
+    """
     return (caller_records(vcf)
+            .withColumn("_fmt", format_map(F.col("FORMAT"), F.col("SAMPLE")))
             .select("source_file", "line_no", F.col("sample_id").alias("sample"), "caller", "CHROM", "POS",
-                    format_map(F.col("FORMAT"), F.col("SAMPLE")).alias("fmt")))
+                    F.col("_fmt").alias("fmt")))
 
 
 def vcf_info_map(vcf: DataFrame) -> DataFrame:
     """One row per record with INFO parsed to a key/value map (flags map to NULL)."""
     return (caller_records(vcf)
+            .withColumn("_info", info_map(F.col("INFO")))
             .select("source_file", "line_no", F.col("sample_id").alias("sample"), "caller",
-                    info_map(F.col("INFO")).alias("info")))
+                    F.col("_info").alias("info")))
 
 
 def _call_sites(current: DataFrame, where=None, shift: int = 0) -> DataFrame:

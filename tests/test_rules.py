@@ -7,7 +7,7 @@ from builders import record, table
 from oncosieve.operators import copy_number as cn
 from oncosieve.operators.flags import with_record_flags
 from oncosieve.operators.records import caller_records
-from oncosieve.operators.verdicts import first_caller_decided_by, first_caller_removefinal
+from oncosieve.operators.verdicts import first_caller_decided_by, first_caller_removefinal, with_diagnostics
 
 
 def flags_of(spark, rows):
@@ -217,3 +217,30 @@ def test_filter_reason_lines(spark):
     got = sorted((r["call"], r["reason"], r["genes"]) for r in cn.filter_reasons(df).collect())
     assert got == [("AMP", "kept", 1), ("AMP", "undecided", 1), ("AMP (BALANCED)", "amp_not_supported", 1),
                    ("AMP (LOH)", "long_segment", 1), ("HOMDEL", "long_segment", 1), ("HOMDEL", "many_genes", 2)]
+
+
+# Interim diagnostics: (mutres, strandfilt2, LMQ, refbias, MQ, Tfill_Filt) ->
+# (remove, strandfiltnew, removenew, strandtog). A missing tested value gives a missing flag.
+DIAGNOSTIC_LINES = [
+    (("rescue", None, None, None, None, None), ("ok", None, "ok", None)),
+    (("not", None, "ok", "not", 60.0, False), (None, None, None, None)),
+    (("not", "remove", "ok", "keep", 60.0, True), ("remove", "ok", "ok", "ok")),
+    (("not", "remove", "ok", "keep", 30.0, True), ("remove", "ok", "ok", "remove")),
+    (("not", "remove", "ok", "keep", None, True), ("remove", "ok", "ok", None)),
+    (("not", "remove", "remove", "not", 60.0, False), ("remove", "remove", "remove", "ok")),
+    (("not", "remove", "ok", None, 60.0, False), ("remove", None, None, None)),
+    (("not", "ok", "remove", "not", 60.0, True), ("remove", "ok", "remove", "ok")),
+    (("not", "ok", None, "not", 60.0, True), (None, "ok", None, "ok")),
+    (("rescue", "remove", "remove", "not", 30.0, True), ("ok", "remove", "ok", "ok")),
+    (("not", "remove", "ok", "not", 60.0, None), ("remove", "remove", "remove", None)),
+    (("not", "ok", "ok", "keep", 10.0, None), ("ok", "ok", "ok", "ok")),
+]
+
+
+def test_diagnostic_lines(spark):
+    df = spark.createDataFrame([inputs for inputs, _ in DIAGNOSTIC_LINES],
+                               "mutres string, strandfilt2 string, LMQ string, refbias string, MQ double, "
+                               "Tfill_Filt boolean")
+    got = [tuple(r) for r in with_diagnostics(df).select("remove", "strandfiltnew", "removenew", "strandtog")
+           .collect()]
+    assert got == [want for _, want in DIAGNOSTIC_LINES]
