@@ -126,11 +126,26 @@ def vcf_format_map(spark: SparkSession, folder: str) -> DataFrame:
     return rec_ops.vcf_format_map(TableSet(spark, folder).vcf_records)
 
 
+VCF_FORMAT_MAP_SQL = "WITH" + RECORDS_CTE + """
+SELECT source_file, line_no, sample_id AS sample, caller, CHROM, POS,
+       map_from_entries(list_transform(range(1, len(string_split("FORMAT", ':')) + 1),
+         lambda i: {'key': string_split("FORMAT", ':')[i], 'value': string_split(SAMPLE, ':')[i]})) AS fmt
+FROM rec"""
+
+
 def vcf_info_map(spark: SparkSession, folder: str) -> DataFrame:
     """INFO parsed to a key/value map, per caller record."""
     return rec_ops.vcf_info_map(TableSet(spark, folder).vcf_records)
 
 
+VCF_INFO_MAP_SQL = "WITH" + RECORDS_CTE + """
+SELECT source_file, line_no, sample_id AS sample, caller,
+       map_from_entries(list_transform(list_filter(string_split(INFO, ';'), lambda x: x <> ''),
+         lambda x: {'key': split_part(x, '=', 1),
+                    'value': CASE WHEN contains(x, '=') THEN substr(x, strpos(x, '=') + 1) END})) AS info
+FROM rec"""
+
+
 def _flagged_first(spark: SparkSession, folder: str, t: Thresholds = DEFAULTS) -> DataFrame:
     return with_record_flags(rec_ops.first_caller(TableSet(spark, folder).vcf_records), t)
 
