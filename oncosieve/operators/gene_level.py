@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oncosieve.operators.purity import clean_pairs
+from oncosieve.session import sized_broadcast
 
 DEFAULT_BIN = 5_000_000
+PAIR_ROWS_BOUND = 500_000
+TARGET_BIN_ROWS_BOUND = 1_000_000
 
 
 def first_fit_run(segments: DataFrame) -> DataFrame:
@@ -31,17 +34,25 @@ def gene_level_calls(segments: DataFrame, targets: DataFrame, pairs: DataFrame,
 
     Range join as an equi-join on (chr, bin): both sides are exploded into
     fixed-width position bins and each (gene, segment) pair is kept only in
-    the first bin the two share, so no pair is counted twice and no
-    chromosome-wide key concentrates the work.
+    the first bin the two share, so no pair is counted twice. The (chr, bin)
+    key has few distinct values, so it must not be a shuffle key: the target
+    genes (a reference table), the first-run file of each pair and the pair
+    list are broadcast once bounded counts prove them small, and the
+    segments are matched where they are read. A target list beyond the
+    bound is joined by shuffle, with adaptive skew splitting.
     """
     listed = clean_pairs(pairs).withColumn("sample", F.concat(F.col("T"), F.lit("__"), F.col("N")))
-    first_files = segments.groupBy("batch_id", "sample").agg(F.min("source_file").alias("source_file"))
+    listed = sized_broadcast(listed.select("batch_id", "sample", "T", "N"), PAIR_ROWS_BOUND)
+    first_files = sized_broadcast(
+        segments.groupBy("batch_id", "sample").agg(F.min("source_file").alias("source_file")), PAIR_ROWS_BOUND)
     segs = (segments.join(first_files, ["batch_id", "sample", "source_file"], "left_semi")
-            .join(listed.select("batch_id", "sample", "T", "N"), ["batch_id", "sample"]))
+            .join(listed, ["batch_id", "sample"]))
     seg_bins = segs.select("batch_id", "T", "N", "chr", "seg_start", "seg_end", "tcn_em", "lcn_em", "cf_em",
                            _bins(F.col("seg_start"), F.col("seg_end"), bin_width).alias("bin"))
-    gene_bins = targets.select("Hugo_Symbol", "chr", "gene_start", "gene_end",
-                               _bins(F.col("gene_start"), F.col("gene_end"), bin_width).alias("bin"))
+    gene_bins = sized_broadcast(
+        targets.select("Hugo_Symbol", "chr", "gene_start", "gene_end",
+                       _bins(F.col("gene_start"), F.col("gene_end"), bin_width).alias("bin")),
+        TARGET_BIN_ROWS_BOUND)
     first_shared = F.greatest(F.floor(F.col("seg_start") / bin_width), F.floor(F.col("gene_start") / bin_width))
     hits = (seg_bins.join(gene_bins, ["chr", "bin"])
             .where((F.col("gene_start") <= F.col("seg_end")) & (F.col("gene_end") >= F.col("seg_start"))
