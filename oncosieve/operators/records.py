@@ -114,43 +114,47 @@ def with_rescue_flag(current: DataFrame, vcf: DataFrame) -> DataFrame:
             .drop("_rescued"))
 
 
-def first_records_by_site(current: DataFrame, first_records: DataFrame) -> DataFrame:
-    """First-caller records keyed by the call position they can support.
+CALL_SITE = ("batch_id", "Tumor_Sample_Barcode", "Chromosome", "Start_Position")
 
-    Every record supports its own position (kind 'site'); a record one base
-    before a deletion call of the same sample also supports position POS + 1
-    (kind 'deletion'), whatever the record's own type. The output keeps all
-    record columns plus ``site_pos`` and ``kind``.
+
+def match_calls_to_records(calls: DataFrame, first_records: DataFrame) -> DataFrame:
+    """Pairs of calls and the first-caller records that support them.
+
+    * kind 'site': the record lies at the call's start;
+    * kind 'deletion': the record lies one base before the call's start and
+      a deletion call of the same sample starts there (deletions are
+      reported at their anchor base), whatever the record's own type and
+      for every call at that start.
+
+    Alleles are ignored, so calls fan out over several records and records
+    over repeated calls. ``calls`` needs ``Variant_Type``; record columns
+    other than the site keys are returned prefixed ``rec_`` (``rec_kind``
+    added). Both joins key the records by their own (batch, sample, chrom,
+    pos) with any shift applied to the call side, so the records are
+    shuffled once and both joins read that shuffle.
     """
-    keys = ["batch_id", "sample_id", "CHROM", "POS"]
-    site = first_records.withColumns({"site_pos": F.col("POS"), "kind": F.lit("site")})
-    anchors = _call_sites(current, F.col("Variant_Type") == "DEL", -1)
-    deletion = (first_records.join(anchors, keys, "left_semi")
-                .withColumns({"site_pos": F.col("POS") + 1, "kind": F.lit("deletion")}))
-    return site.unionByName(deletion)
-
-
-def match_calls_to_records(current: DataFrame, keyed_records: DataFrame) -> DataFrame:
-    """Inner join of calls to records at their site; alleles are ignored, so
-    calls fan out over several records and records over repeated calls.
-    Record columns are prefixed ``rec_``."""
-    rec = keyed_records.select(
-        F.col("batch_id"),
-        F.col("sample_id").alias("Tumor_Sample_Barcode"),
-        F.col("CHROM").alias("Chromosome"),
-        F.col("site_pos").alias("Start_Position"),
-        *[F.col(c).alias(f"rec_{c}") for c in keyed_records.columns
-          if c not in ("batch_id", "sample_id", "CHROM", "site_pos")],
-    )
-    return current.join(rec, ["batch_id", "Tumor_Sample_Barcode", "Chromosome", "Start_Position"])
+    rec = first_records.select(
+        F.col("batch_id").alias("_rec_batch"), F.col("sample_id").alias("_rec_sample"),
+        F.col("CHROM").alias("_rec_chrom"), F.col("POS").alias("_rec_pos"),
+        *[F.col(c).alias(f"rec_{c}") for c in first_records.columns
+          if c not in ("batch_id", "sample_id", "CHROM")])
+
+    def joined(side: DataFrame, shift: int, kind: str) -> DataFrame:
+        on = ((F.col("batch_id") == F.col("_rec_batch")) & (F.col("Tumor_Sample_Barcode") == F.col("_rec_sample"))
+              & (F.col("Chromosome") == F.col("_rec_chrom"))
+              & ((F.col("Start_Position") + F.lit(shift)) == F.col("_rec_pos")))
+        return (side.join(rec, on).drop("_rec_batch", "_rec_sample", "_rec_chrom", "_rec_pos")
+                .withColumn("rec_kind", F.lit(kind)))
+
+    deletion_sites = calls.where(F.col("Variant_Type") == "DEL").select(*CALL_SITE).distinct()
+    at_deletions = calls.join(deletion_sites, list(CALL_SITE), "left_semi")
+    return joined(calls, 0, "site").unionByName(joined(at_deletions, -1, "deletion"))
 
 
 def calls_with_caller_records(current: DataFrame, vcf: DataFrame) -> DataFrame:
     """(call, first-caller record, kind) pairs at the call's site or deletion anchor."""
     first = first_caller(vcf).select("batch_id", "sample_id", "CHROM", "POS", "source_file", "line_no")
-    pairs = match_calls_to_records(current.select(
-        "batch_id", "Tumor_Sample_Barcode", "Chromosome", "Start_Position", "source_file", "line_no"),
-        first_records_by_site(current, first))
+    pairs = match_calls_to_records(current.select(*CALL_SITE, "Variant_Type", "source_file", "line_no"), first)
     return pairs.select(
         F.col("source_file").alias("call_file"),
         F.col("line_no").alias("call_line"),

@@ -22,7 +22,7 @@ from oncosieve.operators.calls import content_columns, var_alli, var_tag
 from oncosieve.operators.fillouts import fillout_keep_first, with_normal_fillout, with_tumor_fillout
 from oncosieve.operators.flags import with_record_flags
 from oncosieve.operators.records import (
-    first_caller, first_records_by_site, match_calls_to_records, with_rescue_flag,
+    first_caller, match_calls_to_records, with_rescue_flag,
 )
 from oncosieve.settings import DEFAULTS, Thresholds
 
@@ -38,12 +38,11 @@ def matched_evidence(current: DataFrame, vcf: DataFrame, fillouts: DataFrame,
                                  "INFO", "FORMAT", "SAMPLE"), t)
     records = records.select("batch_id", "sample_id", "CHROM", "POS", "source_file", "line_no",
                              *RECORD_FLAG_COLUMNS)
-    keyed = first_records_by_site(current, records)
     # The rescue mark and the record match are both keyed by the call's site
     # (batch, tumor, chrom, pos), so they run back to back on one partitioning
     # of the calls; the allele-keyed fillout joins follow on the matched rows.
     first = fillout_keep_first(fillouts)
-    matched = match_calls_to_records(with_rescue_flag(current, vcf), keyed)
+    matched = match_calls_to_records(with_rescue_flag(current, vcf), records)
     matched = with_normal_fillout(with_tumor_fillout(matched, first), first, t)
     renames = {f"rec_{c}": c for c in RECORD_FLAG_COLUMNS}
     renames.update({"rec_source_file": "record_file", "rec_line_no": "record_line",
