@@ -14,8 +14,11 @@ from oncosieve.functions import safe_ratio
 from oncosieve.operators.calls import ALLELE, content_columns
 from oncosieve.operators.purity import clean_pairs
 from oncosieve.operators.records import caller_records
+from oncosieve.session import sized_broadcast
 from oncosieve.settings import DEFAULTS, Thresholds
 
+DELIVERY_ROWS_BOUND = 500_000
+
 
 def batch_qc_counts(current_raw: DataFrame, vcf: DataFrame, fillouts: DataFrame) -> DataFrame:
     """Per batch: call rows, distinct calls, tumors, normals, first/second-caller
@@ -127,7 +130,9 @@ def late_deliveries(calls: DataFrame) -> DataFrame:
               .withColumn("_rank", F.row_number().over(
                   Window.partitionBy("source_file").orderBy(F.col("file_time").desc())))
               .where(F.col("_rank") <= 2))
-    rows = calls.join(ranked, ["source_file", "file_time"])
+    # At most two rows per redelivered file: broadcast once a bounded count
+    # proves it small, so a file holding many rows is not gathered in one task.
+    rows = calls.join(sized_broadcast(ranked, DELIVERY_ROWS_BOUND), ["source_file", "file_time"])
     group = [c for c in calls.columns if c != "file_time"]
     lines = (rows.groupBy(*group).agg(F.count_distinct("_rank").alias("_k"))
              .groupBy("source_file")
