@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from builders import CALL_FILE, NORMAL, T0, TUMOR, call, cohort, record, table, write_folder
+from builders import CALL_FILE, NORMAL, TUMOR, call, cohort, record, table, write_folder
 from oncosieve.operators import calls as calls_ops
 from oncosieve.operators import records as rec_ops
 from oncosieve.operators import verdicts as v
