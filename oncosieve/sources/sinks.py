@@ -37,15 +37,18 @@ def write_tsv(df: DataFrame, path: str, *partition_cols: str,
 
     Column names listed in ``names`` (default: the dotted copy-number names)
     are restored on the way out. With ``partition_cols`` one folder is
-    written per value (e.g. per batch) and only those folders are replaced.
+    written per value (e.g. per batch) and only those folders are replaced;
+    without them the target must not exist yet.
     """
     names = DOTTED_NAMES if names is None else names
     out = df.withColumnsRenamed({k: v for k, v in names.items() if k in df.columns})
-    writer = (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-              .option("sep", "\t").option("header", True).option("quote", "").option("escape", "")
+    writer = (out.write.option("sep", "\t").option("header", True).option("quote", "").option("escape", "")
               .option("nullValue", "NA").option("emptyValue", ""))
     if partition_cols:
-        writer = writer.partitionBy(*partition_cols)
+        writer = (writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                  .partitionBy(*partition_cols))
+    else:
+        writer = writer.mode("errorifexists")
     writer.csv(path)
 
 
