@@ -222,8 +222,15 @@ def final_gene_table(numbered: DataFrame, original_columns: list[str]) -> DataFr
 
 def filter_gene_calls(genes: DataFrame, lookup: DataFrame, cuts: DataFrame,
                       t: Thresholds = DEFAULTS) -> DataFrame:
-    """Whole re-call and filter chain with every working column kept."""
+    """Whole re-call and filter chain with every working column kept.
+
+    Every step is keyed by the tumor or finer (genes per segment, genome
+    doubling, clonal-fraction cut), so one partitioning of the gene rows by
+    tumor serves them all and the gene table is shuffled once. A tumor's
+    rows are bounded by the number of genes, so the key cannot be hot.
+    """
     mark = small_reference(lookup)
+    genes = genes.repartition(*TUMOR)
     out = recall(segment_gene_count(genes), lookup, t, mark)
     out = with_cf_cut(out, cuts, t)
     return numeric_call(focal_filter(out, t), lookup, t, mark)
