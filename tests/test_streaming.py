@@ -6,7 +6,7 @@ from oncosieve.plans import mutation
 from oncosieve.streaming.allele_counts import update_allele_counts
 from oncosieve.streaming.call_counts import update_call_counts
 from oncosieve.streaming.common import file_stream
-from oncosieve.streaming.mutation_stream import update_mutation_filter
+from oncosieve.streaming.mutation_stream import mutation_filter_stream, update_mutation_filter
 
 
 def land(spark, folder, name, table_name, rows):
@@ -82,3 +82,12 @@ def test_incremental_filter_equals_batch_run_after_each_arrival(spark, workdir):
     assert tagged_rows(got, expected.columns) == tagged_rows(expected, expected.columns)
     again = update_mutation_filter(spark, folder, stream(), out)
     assert tagged_rows(again, expected.columns) == tagged_rows(expected, expected.columns)
+
+
+def test_stream_over_given_tables_equals_batch_run(spark, small):
+    streamed = mutation_filter_stream(spark, small)
+    direct = mutation.tag_calls(spark, small)
+    columns = direct.columns
+    assert streamed.count() == direct.count()
+    assert streamed.select(*columns).exceptAll(direct).count() == 0
+    assert direct.exceptAll(streamed.select(*columns)).count() == 0
