@@ -3,7 +3,7 @@ restart from saved progress without double counting (made-up rows)."""
 
 from builders import T0, T1, call, cohort, table, write_folder
 from oncosieve.plans import mutation
-from oncosieve.streaming.allele_counts import update_allele_counts
+from oncosieve.streaming.allele_counts import stream_allele_counts, update_allele_counts
 from oncosieve.streaming.call_counts import update_call_counts
 from oncosieve.streaming.common import file_stream
 from oncosieve.streaming.mutation_stream import mutation_filter_stream, update_mutation_filter
@@ -91,3 +91,13 @@ def test_stream_over_given_tables_equals_batch_run(spark, small):
     assert streamed.count() == direct.count()
     assert streamed.select(*columns).exceptAll(direct).count() == 0
     assert direct.exceptAll(streamed.select(*columns)).count() == 0
+
+
+def test_streamed_allele_counts_agree_with_batch_counts(spark, small):
+    keys = ["batch_id", "sample", "chr", "pos", "ref", "alt"]
+    counts = ["totcount", "refcount", "altcount", "altcountFor"]
+    streamed = stream_allele_counts(spark, small).select(*keys, *counts)
+    batch = mutation.allele_fillout_counts(spark, small).where("totcount > 0").select(*keys, *counts)
+    assert batch.count() > 0
+    assert batch.exceptAll(streamed.join(batch.select(*keys), keys, "left_semi")).count() == 0
+    assert streamed.join(batch.select(*keys), keys, "left_semi").exceptAll(batch).count() == 0
