@@ -1,110 +1,106 @@
 """Find benchmark text in training documents by winnowed fingerprints.
 
 A benchmark item is a set of windows of ten words (one shorter window where it
-has fewer). Of the six 5-word grams in a window, the one with the smallest hash
-is its fingerprint, so a document that holds the window selects the same gram
-at the same place. Documents are reduced to the grams they select, joined with
-the windows on them, and each match is extended to the full window and compared.
-No shared window is missed, and only whole ones count.
-
-All steps are DataFrame functions. Documents are cut into overlapping chunks, so
-that a very long text costs no more per word than a short one.
+has fewer). Of the seven 4-word grams in a window, the one with the smallest
+hash is its fingerprint, so a document that holds the window selects the same
+gram. Documents are reduced to the grams they select and joined with those of
+the benchmark; in documents with a match, the hits are extended to full windows
+and compared. No shared window is missed, and only whole ones count.
+
+All steps are DataFrame functions. The fingerprints come from whole arrays that
+are combined with shifted copies of themselves, a few steps per word.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oncosieve.llm.common import ascii_lower, let, read_table, row_key, stored
+from oncosieve.session import sized_broadcast
 
 WINDOW = 10
-GRAM = 5
-CHUNK = 1024
-BLOCK_WINDOWS = 500_000
+BLOCK_ANCHORS = 500_000
 
 _BREAKS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-_PLACE_BITS = 11  # a gram's place in its chunk, kept in the lowest bits of its hash
 
 
-def _word_hashes(text: Column) -> Column:
-    words = F.filter(F.split(ascii_lower(text), _BREAKS), lambda w: w != "")
-    return F.transform(words, lambda w: F.xxhash64(w))
+def _words(text: Column) -> Column:
+    return F.array_remove(F.split(ascii_lower(text), _BREAKS), "")
 
 
-def _grams(words: Column) -> Column:
-    """Hash of the gram from each place, with the place in its lowest bits."""
-    return F.transform(F.sequence(F.lit(0), F.size(words) - GRAM), lambda i: F.shiftleft(F.shiftright(
-        F.xxhash64(*(F.get(words, i + k) for k in range(GRAM))), _PLACE_BITS), _PLACE_BITS).bitwiseOR(i))
+def _with_next(values: Column, step: int, combine: Callable[[Column, Column], Column]) -> Column:
+    """Each element combined with the one ``step`` places on, or with null at the end."""
+    return let(values, lambda v: F.zip_with(
+        v, F.slice(v, step + 1, F.size(v)), lambda a, b: combine(a, b)))
 
 
-def _selected(words: Column) -> Column:
-    """The smallest gram of every window, each once."""
-    span = WINDOW - GRAM + 1
-    return let(_grams(words), lambda grams: F.array_distinct(F.transform(
-        F.sequence(F.lit(1), F.size(grams) - span + 1), lambda i: F.array_min(F.slice(grams, i, span)))))
+def fingerprints(words: Column) -> Column:
+    """The smallest 4-gram hash of each window of ten words, each once.
+
+    Incomplete grams at the end add fingerprints but never hide a window's own.
+    """
+    grams = _with_next(_with_next(words, 1, F.xxhash64), 2, F.xxhash64)
+    return F.array_distinct(reduce(lambda low, step: _with_next(low, step, F.least), (1, 2, 3), grams))
+
+
+def _runs(words: Column, length: int) -> Column:
+    """Hashes of all runs of ``length`` words, by their place; empty for shorter arrays."""
+    return F.when(F.size(words) >= length, let(words, lambda v: F.transform(
+        F.sequence(F.lit(1), F.size(v) - length + 1), lambda i: F.xxhash64(F.slice(v, i, length)))))
 
 
 def benchmark_windows(benchmark: DataFrame) -> DataFrame:
-    """Distinct (item_id, window, length, anchor, place): a window's hash and what finds it in a text.
+    """Distinct (item_id, length, window, anchor): a window's hash and, for full windows, its fingerprint."""
+    words = benchmark.select("item_id", F.explode(F.array(_words(F.col("text")))).alias("words"))
+    cut = F.explode(let(F.col("words"), lambda v: F.transform(
+        F.sequence(F.lit(1), F.greatest(F.size(v) - WINDOW + 1, F.lit(1))), lambda i: F.slice(v, i, WINDOW))))
+    windows = words.where(F.size("words") > 0).select("item_id", cut.alias("words"))
+    return windows.select("item_id", F.size("words").alias("length"), F.xxhash64("words").alias("window"),
+                          F.when(F.size("words") == WINDOW, F.get(fingerprints(F.col("words")), 0)).alias("anchor")
+                          ).distinct()
 
-    The anchor of a full window is its fingerprint; of a shorter one, its first word.
+
+def candidates(docs: DataFrame, windows: DataFrame) -> DataFrame:
+    """Key columns of the documents that share a fingerprint with a full window.
+
+    The benchmark's fingerprints are sent to every task in blocks of bounded
+    size, so those of the documents are never shuffled; another block costs
+    another pass over the documents.
     """
-    words = benchmark.select("item_id", F.explode(F.array(_word_hashes(F.col("text")))).alias("words"))
-    full = (words.where(F.size("words") >= WINDOW)
-            .select("item_id", F.explode(F.transform(F.sequence(F.lit(1), F.size("words") - WINDOW + 1),
-                                                     lambda i: F.slice("words", i, WINDOW))).alias("words"))
-            .select("item_id", "words", F.array_min(_grams(F.col("words"))).alias("low"))
-            .select("item_id", F.xxhash64("words").alias("window"), F.lit(WINDOW).alias("length"),
-                    F.shiftright("low", _PLACE_BITS).alias("anchor"),
-                    F.col("low").bitwiseAND((1 << _PLACE_BITS) - 1).cast("int").alias("place")))
-    short = words.where(F.size("words").between(1, WINDOW - 1)).select(
-        "item_id", F.xxhash64("words").alias("window"), F.size("words").alias("length"),
-        F.get("words", 0).alias("anchor"), F.lit(0).alias("place"))
-    return full.union(short).distinct()
-
-
-def _chunks(docs: DataFrame) -> DataFrame:
-    """Key columns, number and word hashes of each chunk; neighbours share WINDOW - 1 words."""
-    return docs.where("text IS NOT NULL").select(*row_key(docs), F.posexplode(let(
-        _word_hashes(F.col("text")), lambda words: F.transform(
-            F.sequence(F.lit(0), F.floor(F.greatest(F.size(words) - 1, F.lit(0)) / CHUNK).cast("int")),
-            lambda i: F.slice(words, i * CHUNK + 1, CHUNK + WINDOW - 1)))).alias("chunk", "words"))
+    anchors = windows.where("anchor IS NOT NULL").select("anchor").distinct()
+    blocks = -(-anchors.count() // BLOCK_ANCHORS) or 1
+    own = docs.where("text IS NOT NULL").select(
+        *row_key(docs), F.explode(fingerprints(_words(F.col("text")))).alias("anchor"))
+    return reduce(DataFrame.union, [
+        own.join(F.broadcast(anchors.where(F.pmod("anchor", F.lit(blocks)) == block)), "anchor", "left_semi")
+        for block in range(blocks)]).select("key_id", "key_hash").distinct()
 
 
 def shared_windows(docs: DataFrame, windows: DataFrame) -> DataFrame:
     """Where documents hold a window: key columns, start (word), length, window; each once.
 
-    The windows are sent to every task in blocks of bounded size, so the
-    documents' words and fingerprints are never shuffled; another block costs
-    another pass over the documents.
+    Windows of short items have no fingerprint; each of their lengths is looked
+    for in all documents.
     """
-    find = windows.select("window", "length", "anchor", "place").distinct()
-    full, short = (n or 0 for n in find.agg(F.count_if(F.col("length") == WINDOW),
-                                            F.count_if(F.col("length") < WINDOW)).first())
-    chunks = _chunks(docs)
-    fingerprints = chunks.where(F.size("words") >= WINDOW).select(
-        "*", F.explode(_selected(F.col("words"))).alias("low")).select(
-        "key_id", "key_hash", "chunk", "words", F.shiftright("low", _PLACE_BITS).alias("anchor"),
-        F.col("low").bitwiseAND((1 << _PLACE_BITS) - 1).cast("int").alias("at"))
-    single = chunks.select("key_id", "key_hash", "chunk", "words", F.posexplode("words").alias("at", "anchor"))
+    texts = docs.where("text IS NOT NULL").select(*row_key(docs), "text")
     found = []
-    for anchors, n, own in ((fingerprints, full, F.col("length") == WINDOW), (single, short, F.col("length") < WINDOW)):
-        blocks = -(-n // BLOCK_WINDOWS)
-        for block in range(blocks):
-            part = find.where(own & (F.pmod("anchor", F.lit(blocks)) == block))
-            start = F.col("at") - F.col("place")
-            found.append(anchors.join(F.broadcast(part), "anchor").where(
-                start.between(0, CHUNK - 1) & (F.size("words") >= start + F.col("length"))
-                & (F.xxhash64(F.slice("words", start + 1, F.col("length"))) == F.col("window"))).select(
-                "key_id", "key_hash", (F.col("chunk") * CHUNK + start).alias("start"), "length", "window"))
+    for length in sorted(r[0] for r in windows.select("length").distinct().collect()):
+        some = texts
+        if length == WINDOW:
+            some = texts.join(sized_broadcast(stored(candidates(docs, windows), "candidates")),
+                              ["key_id", "key_hash"], "left_semi")
+        own = windows.where(F.col("length") == length).select("length", "window").distinct()
+        found.append(some.select("key_id", "key_hash", F.posexplode(_runs(_words(F.col("text")), length))
+                                 .alias("start", "window")).join(sized_broadcast(own), "window"))
     if not found:
-        return docs.select(*row_key(docs), F.lit(0).alias("start"), F.lit(0).alias("length"),
-                           F.lit(0).cast("long").alias("window")).where("false")
-    return reduce(DataFrame.union, found).distinct()
+        found = [texts.select("key_id", "key_hash", F.lit(0).alias("start"), F.lit(0).cast("long").alias("window"),
+                              F.lit(0).alias("length")).where("false")]
+    return reduce(DataFrame.unionByName, found).distinct()
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -26,7 +26,6 @@ TRAINING_DOCS = 2_000  # labelled documents per language that the filters are fi
 FILTER_GRAMS = 20_000
 SLOT_BITS = 20
 UNDETERMINED = "und"
-LEAST_SHARE = 0.05
 
 
 @dataclass
