@@ -10,9 +10,8 @@ the same class. Sets that share a signature are compared; no similar two are
 missed.
 
 Large groups of near copies are never paired out. Equal sets are one node. All
-nodes of a signature are first compared with its lowest and its highest one.
-Only those that this leaves outside the lowest one's component are compared with
-the rest. Comparisons start with parity bitmaps, which bound the difference of
+nodes of a signature are first compared with a few leaders. Only those that this
+leaves outside the lowest one's component are compared with the rest. Comparisons start with parity bitmaps, which bound the difference of
 two sets from below; the few pairs that pass are compared in full.
 """
 
@@ -30,6 +29,7 @@ from oncosieve.llm.hashing import mix, shingle_sets, slices
 
 SLOT_BITS = 22
 BLOCK_SLOTS = 1 << 14
+LEADERS = 10
 
 # Two sets are similar if 100 * |intersection| >= 75 * |union|: at most a quarter
 # of each lies outside the other, and their difference is at most a seventh of their summed sizes.
@@ -77,7 +77,7 @@ def slot_counts(docs: DataFrame) -> np.ndarray:
 def frequent_slots(counts: np.ndarray) -> np.ndarray:
     """Slots that hold far more shingles than chance gives them: those of frequent shingles."""
     mean = counts.mean()
-    return counts > mean + 6 * np.sqrt(mean) + 8
+    return counts > mean + 3 * np.sqrt(mean) + 3
 
 
 def signatures(shingles: np.ndarray, frequent: np.ndarray) -> np.ndarray:
@@ -208,6 +208,32 @@ def _ordered(a: str, b: str) -> list:
     return [F.greatest(a, b).alias("a"), F.least(a, b).alias("b")]
 
 
+def _star_links(members: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
+    """Links of each node with a few leaders of the signatures that it has.
+
+    A signature's leaders are the lowest nodes after flipping some bits, so all
+    its nodes meet the same ones.
+    """
+    flips = np.random.default_rng(1).integers(-1 << 63, 1 << 63, LEADERS, dtype=np.int64).tolist()
+    names = [f"leader{i}" for i in range(LEADERS)]
+    leaders = members.groupBy("signature").agg(*(
+        F.min(F.col("node").bitwiseXOR(F.lit(flip))).alias(name) for name, flip in zip(names, flips)))
+    own = members.select("signature", "node").join(leaders, "signature").groupBy("node").agg(
+        *(F.min(name).alias(name) for name in names))
+    stars = own.select("node", F.explode(F.array(*(
+        F.col(name).bitwiseXOR(F.lit(flip)) for name, flip in zip(names, flips)))).alias("leader"))
+    return stored(_similar(stars.select(*_ordered("node", "leader")).where("a <> b").distinct(), nodes, docs), "links")
+
+
+def _placed(members: DataFrame, links: DataFrame) -> DataFrame:
+    """``members`` with each node's component, and that of its signature's lowest node."""
+    groups = stored(connected_components(links), "groups")
+    for column, name in (("node", "own"), ("low", "lowest")):
+        found = groups.select(F.col("node").alias(column), F.col("component").alias(name))
+        members = members.join(found, column, "left").withColumn(name, F.coalesce(name, column))
+    return stored(members, "placed")
+
+
 def similar_documents(docs: DataFrame) -> DataFrame:
     """Key columns, doc_id, n_shingles and group of every document.
 
@@ -219,20 +245,21 @@ def similar_documents(docs: DataFrame) -> DataFrame:
         F.min("n_shingles").alias("n_shingles"), F.min("parity").alias("parity"),
         F.min(F.struct("key_id", "key_hash")).alias("first")), "nodes")
     signs = described.where("signatures IS NOT NULL").select("node", F.explode("signatures").alias("signature"))
-    shared = signs.groupBy("signature").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low <> high")
-    members = stored(signs.join(shared, "signature").distinct(), "members")
-
-    stars = members.select(*_ordered("node", "low")).union(members.select(*_ordered("node", "high"))).where("a <> b")
-    links = stored(_similar(stars.distinct(), nodes, docs), "links")
-    groups = stored(connected_components(links), "groups")
-
-    def group_of(rows: DataFrame, column: str, name: str) -> DataFrame:
-        found = groups.select(F.col("node").alias(column), F.col("component").alias(name))
-        return rows.join(found, column, "left").withColumn(name, F.coalesce(name, column))
-
-    placed = stored(group_of(group_of(members, "node", "own"), "low", "lowest"), "placed")
-    apart = placed.where("own <> lowest").select("signature", F.col("node").alias("x"), F.col("own").alias("own_x"))
-    rest = apart.join(placed, "signature").where("own <> own_x AND node <> low AND node <> high").select(
+    # Signatures with the same nodes say the same; two sums of hashes tell which have.
+    sums = [F.sum(F.xxhash64(F.lit(seed), "node").bitwiseAND((1 << 31) - 1)).alias(f"sum{seed}") for seed in (1, 2)]
+    shared = signs.groupBy("signature").agg(
+        F.min("node").alias("low"), F.max("node").alias("high"), F.count("*").alias("n"), *sums).where("low <> high")
+    shared = shared.groupBy("low", "high", "n", "sum1", "sum2").agg(F.min("signature").alias("signature"))
+    members = signs.join(shared.select("signature", "low"), "signature").distinct()
+    sized = stored(members.join(nodes.select("node", "n_shingles"), "node"), "members")
+
+    links = _star_links(sized, nodes, docs)
+    placed = _placed(sized, links)
+    apart = placed.where("own <> lowest").select(
+        "signature", F.col("node").alias("x"), F.col("own").alias("own_x"),
+        F.col("n_shingles").alias("n_x"))
+    rest = apart.join(placed, "signature").where(
+        "own <> own_x AND 4 * least(n_x, n_shingles) >= 3 * greatest(n_x, n_shingles)").select(
         *_ordered("x", "node")).distinct()
     more = stored(_similar(rest, nodes, docs), "links")
     groups = connected_components(links.union(more))
