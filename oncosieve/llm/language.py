@@ -74,7 +74,7 @@ def fit(docs: DataFrame) -> LanguageFilters:
     counts = sample.select("text", "lang").mapInArrow(count, "lang string, gram long, n long").groupBy(
         "lang", "gram").agg(F.sum("n").alias("n"))
     top = Window.partitionBy("lang").orderBy(F.desc("n"), "gram")
-    kept = counts.withColumn("place", F.row_number().over(top)).where(F.col("place") <= FILTER_GRAMS).toPandas()
+    kept = counts.withColumn("place", F.row_number().over(top)).where(F.col("place") <= FILTER_GRAMS).toArrow().to_pandas()
     totals = {r["lang"]: r["n"] for r in counts.groupBy("lang").agg(F.sum("n").alias("n")).collect()}
     languages = sorted(totals)
     if len(languages) > 64:

@@ -24,7 +24,7 @@ from oncosieve.llm.run_index import repeat_lengths
 
 PASSAGE = 400
 SPAN = 64
-INDEX_BYTES = 1 << 21
+INDEX_BYTES = 1 << 19
 INDEX_PIECES = 50_000
 
 KEY = ["key_id", "key_hash"]

@@ -18,17 +18,22 @@ def suffix_order(letters: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Places of all suffixes in sorted order; ``ends`` are separators, each different and smaller than any letter."""
     rank = letters.astype(np.int64) + len(ends)
     rank[ends] = np.arange(len(ends))
-    step = 1
-    while True:
+    # The first key packs as many letters as fit, each later one two ranks.
+    bits = (len(ends) + 257).bit_length()
+    key, step = rank + 1, 1
+    while (step + 1) * bits < 63:
         following = np.zeros(len(rank), np.int64)
         following[:-step] = rank[step:] + 1
-        key = (rank << 32) | following
+        key, step = (key << bits) | following, step + 1
+    while True:
         order = np.argsort(key, kind="stable")
         new = np.concatenate(([0], np.cumsum(np.diff(key[order]) != 0)))
         rank[order] = new
         if new[-1] == len(rank) - 1:
             return order
-        step *= 2
+        following = np.zeros(len(rank), np.int64)
+        following[:-step] = rank[step:] + 1
+        key, step = (rank << 32) | following, 2 * step
 
 
 def _common(hashes: SpanHashes, one: np.ndarray, other: np.ndarray, room: np.ndarray) -> np.ndarray:
