@@ -23,7 +23,8 @@ from oncosieve.operators import verdicts as verdict_ops
 from oncosieve.session import scratch_path
 from oncosieve.settings import DEFAULTS, Thresholds
 from oncosieve.sources.sinks import (
-    batch_ids, finished_batches, path_exists, pending_only, read_written, write_partitioned, write_tsv,
+    batch_ids, finished_batches, mark_finished, pending_only, read_partitioned, read_written, write_partitioned,
+    write_tsv,
 )
 from oncosieve.sources.tables import TableSet
 
@@ -36,7 +37,7 @@ def run_mutation_filter(spark: SparkSession, folder: str, out: str, t: Threshold
                         calls: DataFrame | None = None) -> list[str]:
     """Tag the calls of every batch without finished output; return the batches processed.
 
-    Finished batches (those with a committed ``tagged_calls`` partition) are
+    Finished batches (those recorded as such with the ``tagged_calls``) are
     left untouched, so a stopped run resumes where it stopped. ``calls``
     overrides the call table (used by the streaming job).
     """
@@ -59,11 +60,12 @@ def run_mutation_filter(spark: SparkSession, folder: str, out: str, t: Threshold
     second_w = read_written(spark, f"{out}/{SECOND_VERDICTS}", second).where(F.col("batch_id").isin(pending))
     tagged = verdict_ops.tag_calls(current, first_w, second_w, t)
     write_partitioned(tagged, f"{out}/{TAGGED}", "batch_id")
+    mark_finished(spark, f"{out}/{TAGGED}", pending)
     return sorted(pending)
 
 
 def read_tagged(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(f"{out}/{TAGGED}")
+    return read_partitioned(spark, f"{out}/{TAGGED}")
 
 
 def mutation_post_filter(spark: SparkSession, folder: str, t: Thresholds = DEFAULTS) -> DataFrame:
@@ -89,7 +91,7 @@ def write_patient_site_lists(spark: SparkSession, folder: str, out: str,
     """One site list per batch (declared-schema read of the calls)."""
     sites = fill_ops.patient_site_lists(calls_ops.current_calls(TableSet(spark, folder).mutation_calls), t)
     write_partitioned(sites, out, "batch_id")
-    return spark.read.parquet(out)
+    return read_written(spark, out, sites)
 
 
 def write_allele_counts(spark: SparkSession, folder: str, out: str, t: Thresholds = DEFAULTS) -> DataFrame:
@@ -98,7 +100,7 @@ def write_allele_counts(spark: SparkSession, folder: str, out: str, t: Threshold
     sites = fill_ops.patient_site_lists(calls_ops.current_calls(tables.mutation_calls), t)
     counts = fill_ops.allele_fillout_counts(sites, tables.read_observations)
     write_partitioned(counts, out, "batch_id", "sample")
-    return spark.read.parquet(out)
+    return read_written(spark, out, counts)
 
 
 def write_record_subsets(spark: SparkSession, folder: str, out: str) -> list[str]:
@@ -115,6 +117,7 @@ def write_record_subsets(spark: SparkSession, folder: str, out: str) -> list[str
     written = batch_ids(raw)
     if written:
         write_partitioned(subsets, out, "batch_id", "kind")
+        mark_finished(spark, out, written)
     return sorted(written)
 
 
@@ -125,7 +128,7 @@ def write_second_caller_only(spark: SparkSession, folder: str, out: str,
     verdicts = verdict_ops.second_caller_only_verdicts(
         calls_ops.current_calls(tables.mutation_calls), tables.allele_fillouts, t)
     write_partitioned(verdicts, out, "batch_id")
-    return spark.read.parquet(out)
+    return read_written(spark, out, verdicts)
 
 
 def write_gene_level_calls(spark: SparkSession, folder: str, out: str) -> DataFrame:
@@ -133,7 +136,7 @@ def write_gene_level_calls(spark: SparkSession, folder: str, out: str) -> DataFr
     tables = TableSet(spark, folder)
     calls = gl.gene_level_calls(tables.cn_segments, tables.gene_targets, tables.sample_pairs)
     write_partitioned(calls, out, "batch_id")
-    return spark.read.parquet(out)
+    return read_written(spark, out, calls)
 
 
 def run_cna_filter(spark: SparkSession, folder: str, out: str, t: Thresholds = DEFAULTS) -> DataFrame:
@@ -144,16 +147,17 @@ def run_cna_filter(spark: SparkSession, folder: str, out: str, t: Thresholds = D
     cuts = pu.fitted_cuts(tables.sample_pairs, tables.purity_reports, t)
     working = cn.filter_gene_calls(genes, tables.cn_call_lookup, cuts, t)
     write_partitioned(working, f"{out}/working", "batch_id")
-    working = spark.read.parquet(f"{out}/working")
-    write_partitioned(cn.final_gene_table(working, genes.columns), f"{out}/filtered_genes", "batch_id")
+    working = read_written(spark, f"{out}/working", working)
+    final = cn.final_gene_table(working, genes.columns)
+    write_partitioned(final, f"{out}/filtered_genes", "batch_id")
     write_partitioned(cn.tsg_review(working, tables.gene_annotation, t), f"{out}/tsg_review", "batch_id")
-    return spark.read.parquet(f"{out}/filtered_genes")
+    return read_written(spark, f"{out}/filtered_genes", final)
 
 
 def export_tsv(spark: SparkSession, table: str, out: str, partition_col: str = "batch_id") -> None:
     """Export a table written by one of the jobs as tab-separated text, one
     folder per batch, with the delivered files' column names."""
-    write_tsv(spark.read.parquet(table), out, partition_col)
+    write_tsv(read_partitioned(spark, table), out, partition_col)
 
 
 def cna_gene_filter(spark: SparkSession, folder: str, t: Thresholds = DEFAULTS) -> DataFrame:
@@ -161,8 +165,39 @@ def cna_gene_filter(spark: SparkSession, folder: str, t: Thresholds = DEFAULTS)
     return run_cna_filter(spark, folder, scratch_path(spark, "cna-filter"), t)
 
 
+def patient_site_lists(spark: SparkSession, folder: str) -> DataFrame:
+    """Write one site list per batch into a fresh shared folder; the lists."""
+    return write_patient_site_lists(spark, folder, scratch_path(spark, "site-lists"))
+
+
+def allele_fillout_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the allele counts per batch and sample into a fresh shared folder; the counts."""
+    return write_allele_counts(spark, folder, scratch_path(spark, "allele-counts"))
+
+
+def caller_record_subsets(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the caller-record subsets per batch and kind into a fresh shared folder; the records."""
+    out = scratch_path(spark, "record-subsets")
+    write_record_subsets(spark, folder, out)
+    tables = TableSet(spark, folder)
+    current = calls_ops.current_calls(tables.mutation_calls)
+    like = rec_ops.record_subsets(current, tables.vcf_records, sample_as="tumor")
+    columns = rec_ops.record_subsets(current, tables.vcf_records).columns
+    return read_written(spark, out, like).select(*like.columns).toDF(*columns)
+
+
+def second_caller_only_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the second-caller-only table per batch into a fresh shared folder; the verdicts."""
+    return write_second_caller_only(spark, folder, scratch_path(spark, "second-caller-only"))
+
+
+def gene_level_calls(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the gene-level table per batch into a fresh shared folder; the calls."""
+    return write_gene_level_calls(spark, folder, scratch_path(spark, "gene-level"))
+
+
 __all__ = ["run_mutation_filter", "read_tagged", "mutation_post_filter", "mutation_filter_restart",
            "write_patient_site_lists", "write_allele_counts", "write_record_subsets",
            "write_second_caller_only", "write_gene_level_calls", "run_cna_filter", "export_tsv",
-           "cna_gene_filter",
-           "path_exists"]
+           "cna_gene_filter", "patient_site_lists", "allele_fillout_counts", "caller_record_subsets",
+           "second_caller_only_verdicts", "gene_level_calls"]

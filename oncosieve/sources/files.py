@@ -2,8 +2,8 @@
 
 * call files (MAF): tab-separated with a header, optional leading ``#``
   lines, no quoting; every known column is cast to its declared type,
-  unknown columns pass through as text. Empty fields stay empty text (only
-  the literal ``NA`` means missing, and only for ``TYPE``/``set`` downstream).
+  unknown columns pass through as text. Each file is read by its own header.
+  Empty fields stay empty text; only the literal ``NA`` means missing.
 * caller records (VCF): header lines skipped, 11 fixed columns.
 * fillouts, gene-level calls, segments, call lookup, gene targets:
   tab-separated with a header; dotted names (``tcn.em``) become ``tcn_em``.
@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, _parse_datatype_string
 
+from oncosieve.session import sized_broadcast
 from oncosieve.sources.schemas import SCHEMAS
 
 NO_NULL_TEXT = "\u0001"
@@ -62,10 +63,16 @@ def batch_from_folder(path: Column, levels_up: int = 1) -> Column:
     return F.element_at(F.split(path, "/"), -1 - levels_up)
 
 
-def _typed(df: DataFrame, table: str, keep_extra: bool = True) -> DataFrame:
-    """Cast the declared columns of ``table`` present in ``df``; booleans are read case-insensitively."""
+def _typed(df: DataFrame, table: str, keep_extra: bool = True, required: tuple[str, ...] = ()) -> DataFrame:
+    """Cast the declared columns of ``table`` present in ``df``; booleans are read case-insensitively.
+
+    The text ``NA`` is a missing value in every column. A column of
+    ``required`` that the files lack is an error.
+    """
     schema = _parse_datatype_string(SCHEMAS[table])
     names = {c.replace(".", "_"): c for c in df.columns}
+    if lacking := [name for name in required if name not in names]:
+        raise ValueError(f"columns missing in the files for {table}: {', '.join(lacking)}")
     cols = []
     for field in schema.fields:
         source = names.get(field.name)
@@ -76,6 +83,8 @@ def _typed(df: DataFrame, table: str, keep_extra: bool = True) -> DataFrame:
             c = F.when(F.upper(c) == "TRUE", True).when(F.upper(c) == "FALSE", False)
         elif not isinstance(field.dataType, StringType):
             c = c.try_cast(field.dataType)
+        elif field.name not in ("source_file", "batch_id", "sample_role"):
+            c = F.nullif(c, F.lit("NA"))
         cols.append(c.alias(field.name))
     declared = {f.name for f in schema.fields}
     extra = [F.col(f"`{c}`").alias(c.replace(".", "_")) for c in df.columns
@@ -83,21 +92,39 @@ def _typed(df: DataFrame, table: str, keep_extra: bool = True) -> DataFrame:
     return df.select(*cols, *extra)
 
 
+def _column_names(header: str) -> list[str]:
+    """Names of a header line; one that differs from an earlier one only in case gets its position added."""
+    names: list[str] = []
+    for i, name in enumerate(header.split("\t")):
+        names.append(f"{name}_{i}" if name.lower() in {n.lower() for n in names} else name)
+    return names
+
+
 def read_tab_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Tab-separated files with a shared header, split as text.
+    """Tab-separated files split as text, each by its own header line.
 
-    The CSV reader turns every empty field into NULL; splitting the lines
-    keeps an empty field as '' so that only the text ``NA`` means missing.
-    All files must share the header of the first file.
+    The CSV reader turns every empty field into NULL and reads all files by
+    the first one's header; splitting the lines keeps an empty field as ''
+    and every value under its name. A column that only some files have is
+    NULL in the others.
     """
-    names = _tsv(spark, True).csv(paths).columns
-    header = "\t".join(names)
-    lines = spark.read.text(paths)
-    lines = lines.where(~F.col("value").startswith("#") & (F.col("value") != header))
+    lines = with_file_columns(spark.read.text(paths)).where(~F.col("value").startswith("#"))
+    first = lines.groupBy("source_file").agg(F.min(F.struct("line_no", "value")).alias("first")).select(
+        "source_file", F.col("first.line_no").alias("header_no"), F.col("first.value").alias("header"))
+    headers = {r[0]: _column_names(r[0]) for r in first.select("header").distinct().collect()}
+    names = {name.lower(): name for found in headers.values() for name in found}
     parts = F.split(F.col("value"), "\t", -1)
-    return with_file_columns(lines).select(
-        *[F.get(parts, i).alias(name) for i, name in enumerate(names)],
-        "source_file", "line_no", "file_time")
+
+    def value(name: str) -> Column:
+        out = F.lit(None).cast("string")
+        for header, found in headers.items():
+            places = [i for i, other in enumerate(found) if other.lower() == name]
+            if places:
+                out = F.when(F.col("header") == header, F.get(parts, places[0])).otherwise(out)
+        return out
+
+    return lines.join(sized_broadcast(first), "source_file").where("line_no > header_no").select(
+        *[value(key).alias(name) for key, name in names.items()], "source_file", "line_no", "file_time")
 
 
 def read_call_files(spark: SparkSession, paths: str | list[str], suffix: str = ".muts.maf") -> DataFrame:
@@ -114,12 +141,22 @@ def read_caller_records(spark: SparkSession, paths: str | list[str], batch_level
     return raw.withColumn("batch_id", batch_from_folder(F.col("source_file"), batch_levels_up))
 
 
+# Count columns of delivered fillout files, by the names that the table gives them.
+FILLOUT_NAMES = {
+    "t_ref_count": "refcount", "t_alt_count": "altcount", "t_total_count": "totcount", "t_variant_frequency": "VF",
+    "t_total_count_forward": "totcountFor", "t_ref_count_forward": "refcountFor", "t_alt_count_forward": "altcountFor",
+}
+
+
 def read_fillouts(spark: SparkSession, paths: str | list[str], role: str, batch_levels_up: int = 2) -> DataFrame:
     """Fillout files of one sample role (``.../<batch>/<role>/<sample>.fillout``)."""
     raw = with_file_columns(_tsv(spark, True).csv(paths))
     raw = raw.withColumns({"sample_role": F.lit(role),
                            "batch_id": batch_from_folder(F.col("source_file"), batch_levels_up)})
-    return _typed(raw, "allele_fillouts", keep_extra=False)
+    raw = raw.withColumnsRenamed({old: new for old, new in FILLOUT_NAMES.items() if new not in raw.columns})
+    return _typed(raw, "allele_fillouts", keep_extra=False, required=(
+        "Tumor_Sample_Barcode", "Chromosome", "Start_Position", "Reference_Allele", "Tumor_Seq_Allele1",
+        "altcount", "altcountFor"))
 
 
 def read_pairing_files(spark: SparkSession, paths: str | list[str],

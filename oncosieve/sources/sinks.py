@@ -3,26 +3,35 @@
 Outputs are Parquet datasets partitioned by ``batch_id`` (and further keys
 where a job writes per sample or per kind). Writes use dynamic partition
 overwrite, so re-running a batch replaces exactly that batch's partitions.
-A batch counts as finished once its partition folder exists: Spark's
-output committer makes partition folders visible only when the job commits.
+Spark moves partition folders into place one by one, so a stopped write can
+leave some of them. A batch therefore counts as finished only by a record of
+its own, written after the whole write has returned.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 
 def write_partitioned(df: DataFrame, path: str, *partition_cols: str) -> None:
     """Overwrite only the partitions present in ``df``."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # Rows of a partition meet before the write, in files that follow its size; large ones are split.
+    (df.hint("rebalance", *partition_cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy(*partition_cols).parquet(path))
 
 
 def read_written(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
     """Read back a table written by ``write_partitioned`` with the schema of ``like``
     (an empty write leaves no data file to infer a schema from)."""
-    return spark.read.schema(like.schema).parquet(path)
+    return spark.read.schema(like.schema).parquet(path).select(*like.columns)
+
+
+def read_partitioned(spark: SparkSession, path: str, column: str = "batch_id") -> DataFrame:
+    """Read a partitioned table with ``column`` as text: batch ``00123`` is not the number 123."""
+    fields = [StructField(f.name, StringType()) if f.name == column else f for f in spark.read.parquet(path).schema]
+    return spark.read.schema(StructType(fields)).parquet(path)
 
 
 # Column names of the delivered copy-number files, which contain dots; the
@@ -58,20 +67,36 @@ def _hadoop_fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
-def finished_batches(spark: SparkSession, path: str, column: str = "batch_id") -> list[str]:
-    """Batch ids with a committed partition folder below ``path`` (a folder listing, no data read)."""
+FINISHED = "_finished"  # Spark's readers skip names that start with an underscore
+
+
+def _escaped(spark: SparkSession):
+    return spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
+
+
+def written_values(spark: SparkSession, path: str, column: str = "batch_id") -> list[str]:
+    """Values of ``column`` that have a partition folder below ``path``, finished or not."""
     fs, jpath = _hadoop_fs(spark, path)
     if not fs.exists(jpath):
         return []
     prefix = f"{column}="
     names = [status.getPath().getName() for status in fs.listStatus(jpath) if status.isDirectory()]
-    unescape = spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.unescapePathName
-    return sorted(unescape(n[len(prefix):]) for n in names if n.startswith(prefix))
+    return sorted(_escaped(spark).unescapePathName(n[len(prefix):]) for n in names if n.startswith(prefix))
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, jpath = _hadoop_fs(spark, path)
-    return bool(fs.exists(jpath))
+def mark_finished(spark: SparkSession, path: str, batches: list[str]) -> None:
+    """Record that all output of ``batches`` below ``path`` is written; also for batches without any rows."""
+    for batch in batches:
+        fs, jpath = _hadoop_fs(spark, f"{path}/{FINISHED}/{_escaped(spark).escapePathName(batch)}")
+        fs.create(jpath, True).close()
+
+
+def finished_batches(spark: SparkSession, path: str) -> list[str]:
+    """Batches recorded as finished below ``path`` (a folder listing, no data read)."""
+    fs, jpath = _hadoop_fs(spark, f"{path}/{FINISHED}")
+    if not fs.exists(jpath):
+        return []
+    return sorted(_escaped(spark).unescapePathName(status.getPath().getName()) for status in fs.listStatus(jpath))
 
 
 def batch_ids(df: DataFrame, column: str = "batch_id") -> list[str]:

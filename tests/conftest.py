@@ -16,7 +16,7 @@ def spark():
         builder = builder.config(key, value)
     session = builder.getOrCreate()
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="oncosieve-ckpt-"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="oncosieve-ckpt-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
 

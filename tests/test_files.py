@@ -3,6 +3,7 @@
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from oncosieve.operators import purity as pu
@@ -100,3 +101,24 @@ def test_tsv_export_round_trip(spark, odd, workdir):
     assert back.count() == genes.count()
     assert back.exceptAll(genes).count() == 0
     assert genes.exceptAll(back).count() == 0
+
+
+def test_each_call_file_is_read_by_its_own_header(spark, tmp_path):
+    """Made-up files: names that differ in case only, another column order, and a missing FILTER."""
+    write(str(tmp_path / "m" / "P_1.muts.maf"), "Hugo_Symbol\tStrand\tTumor_Sample_Barcode\tFILTER\tSTRAND\n"
+          "G1\t+\tT1\tNA\t1\n")
+    write(str(tmp_path / "m" / "P_2.muts.maf"), "Tumor_Sample_Barcode\tHugo_Symbol\tFILTER\nT2\tG2\t\n")
+    rows = files.read_call_files(spark, str(tmp_path / "m")).orderBy("batch_id").collect()
+    assert [(r["Hugo_Symbol"], r["Tumor_Sample_Barcode"], r["FILTER"], r["Strand"]) for r in rows] == [
+        ("G1", "T1", None, "+"), ("G2", "T2", "", None)]
+
+
+def test_fillouts_with_delivered_names(spark, tmp_path):
+    head = "Tumor_Sample_Barcode\tChromosome\tStart_Position\tReference_Allele\tTumor_Seq_Allele1"
+    path = str(tmp_path / "P_1" / "tumor" / "a.fillout")
+    write(path, f"{head}\tt_alt_count\tt_alt_count_forward\nT1.bam\t1\t5\tA\tC\t7\t3\n")
+    row = files.read_fillouts(spark, path, "tumor").first()
+    assert (row["altcount"], row["altcountFor"], row["batch_id"]) == (7, 3, "P_1")
+    write(path, f"{head}\nT1.bam\t1\t5\tA\tC\n")
+    with pytest.raises(ValueError, match="altcount"):
+        files.read_fillouts(spark, path, "tumor")

@@ -2,7 +2,7 @@
 and is laid out one folder per batch (and per sample or kind where asked)."""
 
 from oncosieve.plans import copy_number, jobs, mutation
-from oncosieve.sources.sinks import finished_batches, read_written
+from oncosieve.sources.sinks import finished_batches, mark_finished, read_written, written_values
 
 
 def same_rows(written, direct):
@@ -21,7 +21,7 @@ def test_site_lists_written_per_batch(spark, small, workdir):
     written = jobs.write_patient_site_lists(spark, small, out)
     direct = mutation.patient_site_lists(spark, small)
     same_rows(written, direct)
-    assert finished_batches(spark, out) == batches_of(direct)
+    assert written_values(spark, out) == batches_of(direct)
 
 
 def test_allele_counts_written_per_batch_and_sample(spark, small, workdir):
@@ -29,8 +29,8 @@ def test_allele_counts_written_per_batch_and_sample(spark, small, workdir):
     written = jobs.write_allele_counts(spark, small, out)
     direct = mutation.allele_fillout_counts(spark, small)
     same_rows(written, direct)
-    one_batch = finished_batches(spark, out)[0]
-    samples = finished_batches(spark, f"{out}/batch_id={one_batch}", column="sample")
+    one_batch = written_values(spark, out)[0]
+    samples = written_values(spark, f"{out}/batch_id={one_batch}", column="sample")
     assert samples == sorted(r[0] for r in direct.where(direct.batch_id == one_batch)
                              .select("sample").distinct().collect())
 
@@ -46,7 +46,7 @@ def test_gene_level_table_written_per_batch(spark, small, workdir):
     written = jobs.write_gene_level_calls(spark, small, out)
     direct = copy_number.gene_level_calls(spark, small)
     same_rows(written, direct)
-    assert finished_batches(spark, out) == batches_of(direct)
+    assert written_values(spark, out) == batches_of(direct)
 
 
 def test_cna_job_writes_filtered_genes_and_review_list(spark, odd, workdir):
@@ -62,4 +62,30 @@ def test_export_writes_one_folder_per_batch(spark, small, workdir):
     jobs.write_gene_level_calls(spark, small, table)
     out = f"{workdir}/tsv"
     jobs.export_tsv(spark, table, out)
-    assert finished_batches(spark, out) == finished_batches(spark, table)
+    assert written_values(spark, out) == written_values(spark, table)
+
+
+def test_a_stopped_subset_write_is_done_again(spark, small, workdir):
+    """One of the three kinds in place is not a finished batch."""
+    whole, part = f"{workdir}/whole", f"{workdir}/part"
+    batches = jobs.write_record_subsets(spark, small, whole)
+    spark.read.parquet(whole).where("kind = 'site'").write.partitionBy("batch_id", "kind").parquet(part)
+    assert finished_batches(spark, part) == []
+    assert jobs.write_record_subsets(spark, small, part) == batches
+    same_rows(spark.read.parquet(part), spark.read.parquet(whole))
+    assert finished_batches(spark, part) == batches
+    assert jobs.write_record_subsets(spark, small, part) == []
+
+
+def test_batches_without_rows_and_with_odd_names_can_be_finished(spark, workdir):
+    mark_finished(spark, workdir, ["00123", "a=b/c"])
+    assert finished_batches(spark, workdir) == ["00123", "a=b/c"]
+
+
+def test_written_queries_keep_columns_and_rows(spark, small):
+    for written, direct in ((jobs.patient_site_lists, mutation.patient_site_lists),
+                            (jobs.caller_record_subsets, mutation.caller_record_subsets),
+                            (jobs.gene_level_calls, copy_number.gene_level_calls)):
+        found, expected = written(spark, small), direct(spark, small)
+        assert found.columns == expected.columns
+        assert found.count() == expected.count()

@@ -8,6 +8,7 @@ from oncosieve.operators import calls as calls_ops
 from oncosieve.operators import records as rec_ops
 from oncosieve.operators import verdicts as v
 from oncosieve.plans import jobs, mutation
+from oncosieve.sources.sinks import mark_finished
 
 
 @pytest.fixture()
@@ -90,6 +91,7 @@ def test_restart_leaves_finished_batches_untouched(spark, workdir):
     out = f"{workdir}/out"
     marker = spark.createDataFrame([("B1", "finished before the stop")], "batch_id string, note string")
     marker.write.partitionBy("batch_id").parquet(f"{out}/{jobs.TAGGED}")
+    mark_finished(spark, f"{out}/{jobs.TAGGED}", ["B1"])
     assert jobs.run_mutation_filter(spark, folder, out) == ["B2"]
     kept = spark.read.parquet(f"{out}/{jobs.TAGGED}/batch_id=B1").collect()
     assert [r["note"] for r in kept] == ["finished before the stop"]
