@@ -188,7 +188,8 @@ def caller_record_subsets(spark: SparkSession, folder: str) -> DataFrame:
 
 def second_caller_only_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Write the second-caller-only table per batch into a fresh shared folder; the verdicts."""
-    return write_second_caller_only(spark, folder, scratch_path(spark, "second-caller-only"))
+    return write_second_caller_only(spark, folder, scratch_path(spark, "second-caller-only")).select(
+        "batch_id", "var_tag", "Matched_Norm_Sample_Barcode", "hotspot_whitelist", "Nfill_altcount", "removefinal")
 
 
 def gene_level_calls(spark: SparkSession, folder: str) -> DataFrame:
