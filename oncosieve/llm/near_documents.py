@@ -10,9 +10,11 @@ the same class. Sets that share a signature are compared; no similar two are
 missed.
 
 Large groups of near copies are never paired out. Equal sets are one node. All
-nodes of a signature are first compared with a few leaders. Only those that this
-leaves outside the lowest one's component are compared with the rest. Comparisons start with parity bitmaps, which bound the difference of
-two sets from below; the few pairs that pass are compared in full.
+nodes of a signature are first compared with a few leaders. Those that this
+leaves outside the signature's largest component are then held against the
+others in blocks of bounded size. Comparisons start with parity bitmaps, which
+bound the difference of two sets from below; the few pairs that pass are
+compared in full.
 """
 
 from __future__ import annotations
@@ -30,6 +32,8 @@ from oncosieve.llm.hashing import mix, shingle_sets, slices
 SLOT_BITS = 22
 BLOCK_SLOTS = 1 << 14
 LEADERS = 10
+BITMAP_BITS = 2048  # at least; longer sets have longer ones
+GROUP_BYTES = 1 << 19
 
 # Two sets are similar if 100 * |intersection| >= 75 * |union|: at most a quarter
 # of each lies outside the other, and their difference is at most a seventh of their summed sizes.
@@ -113,7 +117,7 @@ def signatures(shingles: np.ndarray, frequent: np.ndarray) -> np.ndarray:
 
 def parity(shingles: np.ndarray) -> bytes:
     """Bit ``i`` tells whether an odd number of shingles has slot ``i``."""
-    size = max(64, 1 << (3 * len(shingles) // 4).bit_length())
+    size = max(BITMAP_BITS, 1 << (3 * len(shingles) // 4).bit_length())
     odd = np.bincount((shingles & np.uint64(size - 1)).astype(np.int64), minlength=size) & 1
     return np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
 
@@ -176,7 +180,12 @@ def _similar(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
 
     sized = pairs.join(side("a"), "a").join(side("b"), "b").where(
         "4 * least(n_a, n_b) >= 3 * greatest(n_a, n_b)").withColumn("total", F.expr("n_a + n_b"))
-    near = stored(sized.select("a", "b", "parity_a", "parity_b", "total").mapInArrow(close, "a long, b long"), "near")
+    near = sized.select("a", "b", "parity_a", "parity_b", "total").mapInArrow(close, "a long, b long")
+    return _compared(stored(near, "near"), nodes, docs)
+
+
+def _compared(near: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
+    """The pairs (a, b) of nodes whose sets are similar, by comparing all their shingles."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -225,13 +234,67 @@ def _star_links(members: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFr
     return stored(_similar(stars.select(*_ordered("node", "leader")).where("a <> b").distinct(), nodes, docs), "links")
 
 
-def _placed(members: DataFrame, links: DataFrame) -> DataFrame:
-    """``members`` with each node's component, and that of its signature's lowest node."""
-    groups = stored(connected_components(links), "groups")
-    for column, name in (("node", "own"), ("low", "lowest")):
-        found = groups.select(F.col("node").alias(column), F.col("component").alias(name))
-        members = members.join(found, column, "left").withColumn(name, F.coalesce(name, column))
-    return stored(members, "placed")
+def close_members(ones: list[dict], others: list[dict]) -> Iterator[tuple[int, int]]:
+    """Pairs of nodes from two blocks that are in different components and, by their bitmaps, may be similar."""
+
+    def by_length(members: list[dict]) -> dict[int, tuple[np.ndarray, ...]]:
+        lengths: dict[int, list[dict]] = {}
+        for m in members:
+            lengths.setdefault(len(m["parity"]) // 8, []).append(m)
+        return {words: (*(np.array([m[c] for m in some], np.int64) for c in ("node", "own", "n_shingles")),
+                        np.frombuffer(b"".join(m["parity"] for m in some), np.uint64).reshape(-1, words))
+                for words, some in lengths.items()}
+
+    def folded(bits: np.ndarray, words: int) -> np.ndarray:
+        return bits if bits.shape[1] == words else bits[:, :words] ^ bits[:, words:]
+
+    right = by_length(others)
+    for words, (*left, bits) in by_length(ones).items():
+        # Sets of similar size have bitmaps of the same length, or one twice as long as the other.
+        for length in {words // 2, words, 2 * words} & right.keys():
+            node, own, n, other_bits = right[length]
+            short = min(words, length)
+            other_bits = folded(other_bits, short)
+            for one, group, size, row in zip(*left, folded(bits, short)):
+                differ = np.bitwise_count(other_bits ^ row).sum(axis=1, dtype=np.int64)
+                near = (_DIFFERENCE * differ <= n + size) & (own != group) & (
+                    4 * np.minimum(n, size) >= 3 * np.maximum(n, size))
+                yield from ((int(one), other) for other in node[near].tolist())
+
+
+def _links_across(members: DataFrame, links: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
+    """Links between nodes of a signature that ``links`` leave in different components.
+
+    All nodes outside the signature's largest component meet all others.
+    Blocks hold a bounded number of bytes, however many nodes a signature has.
+    """
+    groups = connected_components(links).select("node", F.col("component").alias("own"))
+    sizes = nodes.select("node", (F.octet_length("parity") + 32).alias("size"))
+    placed = stored(members.join(groups, "node", "left").join(sizes, "node").select(
+        "signature", "node", F.coalesce("own", "node").alias("own"), "size"), "placed")
+    mixed = placed.groupBy("signature", "own").agg(F.count("*").alias("n"), F.sum("size").alias("size")).groupBy(
+        "signature").agg(F.max_by("own", F.struct("n", "own")).alias("main"), F.count("*").alias("components"),
+                         F.ceil(F.sum("size") / GROUP_BYTES).alias("blocks")).where("components > 1")
+    rows = placed.join(mixed, "signature").join(nodes.select("node", "n_shingles", "parity"), "node").withColumn(
+        "block", F.pmod(F.xxhash64("node"), F.col("blocks")))
+    member = F.struct("node", "own", "n_shingles", "parity")
+    blocks = stored(rows.groupBy("signature", "block").agg(
+        F.collect_list(member).alias("members"), F.collect_list(F.when(F.col("own") != F.col("main"), F.col("node")))
+        .alias("apart")), "blocks")
+
+    def close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(len(batch)):
+                ones, apart, others = (batch.column(c)[i].as_py() for c in ("ones", "apart", "others"))
+                apart = set(apart)
+                found = set(close_members([m for m in ones if m["node"] in apart], others))
+                yield pa.record_batch([pa.array([max(p) for p in found], pa.int64()),
+                                       pa.array([min(p) for p in found], pa.int64())], names=["a", "b"])
+
+    near = blocks.where(F.size("apart") > 0).select("signature", "apart", F.col("members").alias("ones")).join(
+        blocks.select("signature", F.col("members").alias("others")), "signature").select(
+        "ones", "apart", "others").mapInArrow(close, "a long, b long").distinct()
+    return _compared(stored(near, "near"), nodes, docs)
 
 
 def similar_documents(docs: DataFrame) -> DataFrame:
@@ -250,18 +313,10 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     shared = signs.groupBy("signature").agg(
         F.min("node").alias("low"), F.max("node").alias("high"), F.count("*").alias("n"), *sums).where("low <> high")
     shared = shared.groupBy("low", "high", "n", "sum1", "sum2").agg(F.min("signature").alias("signature"))
-    members = signs.join(shared.select("signature", "low"), "signature").distinct()
-    sized = stored(members.join(nodes.select("node", "n_shingles"), "node"), "members")
-
-    links = _star_links(sized, nodes, docs)
-    placed = _placed(sized, links)
-    apart = placed.where("own <> lowest").select(
-        "signature", F.col("node").alias("x"), F.col("own").alias("own_x"),
-        F.col("n_shingles").alias("n_x"))
-    rest = apart.join(placed, "signature").where(
-        "own <> own_x AND 4 * least(n_x, n_shingles) >= 3 * greatest(n_x, n_shingles)").select(
-        *_ordered("x", "node")).distinct()
-    more = stored(_similar(rest, nodes, docs), "links")
+    members = stored(signs.join(shared.select("signature"), "signature").distinct(), "members")
+
+    links = _star_links(members, nodes, docs)
+    more = stored(_links_across(members, links, nodes, docs), "links")
     groups = connected_components(links.union(more))
     return described.join(groups, "node", "left").select(
         "key_id", "key_hash", "doc_id", "n_shingles", F.coalesce("component", "node").alias("group"))
