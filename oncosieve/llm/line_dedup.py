@@ -5,6 +5,10 @@ only if taking one character out of either, or of one of them, can make them
 equal: each line sends out the hashes of all its one-character deletions, lines
 that share one are compared, and the earlier line of a pair stays.
 
+Thousands of short lines may share a deletion. Lines that share it at the same
+place are all one edit apart, so each is compared with the earliest of them only,
+and with the line, if there is one, that equals what the deletion leaves.
+
 A long line has many deletions, most of which nothing else shares. One edit
 leaves the first or the second half of a line untouched, so only lines that
 share a half with another line send out their deletions.
@@ -34,7 +38,10 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 
 def _deletions(lines: DataFrame) -> DataFrame:
-    """Hashes of each line itself and of all that is left after taking out one character."""
+    """Hashes (variant) of what is left of each line after taking out the character at ``place``.
+
+    The line itself has place -1.
+    """
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -49,11 +56,12 @@ def _deletions(lines: DataFrame) -> DataFrame:
                 right = hashes.raw(end, rows[row + 1]) * powers(BASE, len(data) + 1)[first - rows[row]]
                 whole = hashes.of(rows[:-1], rows[1:])
                 at = np.concatenate((row, np.arange(len(some))))
+                place = np.concatenate((first - rows[row], np.full(len(some), -1)))
                 yield pa.record_batch([some.column("id").take(pa.array(at)),
-                                       pa.array(np.concatenate((mix(left + right), whole)).view(np.int64))],
-                                      names=["id", "variant"])
+                                       pa.array(np.concatenate((mix(left + right), whole)).view(np.int64)),
+                                       pa.array(place.astype(np.int32))], names=["id", "variant", "place"])
 
-    return lines.select("id", "clean").mapInArrow(emit, "id long, variant long").distinct()
+    return lines.select("id", "clean").mapInArrow(emit, "id long, variant long, place int")
 
 
 def _halves(line: Column) -> list[Column]:
@@ -77,10 +85,14 @@ def near_repeats(first: DataFrame, lines: DataFrame) -> DataFrame:
     near = stored(lines.join(sized_broadcast(places), PLACE).select(
         "id", "clean", F.struct(*PLACE).alias("first")).distinct(), "near-lines")
     variants = stored(_deletions(near), "deletions")
-    several = variants.groupBy("variant").agg(F.count("*").alias("n")).where("n > 1").select("variant")
-    variants = variants.join(several, "variant")
-    pairs = variants.alias("a").join(variants.alias("b"), "variant").where("a.id < b.id").select(
-        F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct()
+    several = variants.groupBy("variant").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low <> high")
+    shared = stored(variants.join(several.select("variant"), "variant").join(near.select("id", "first"), "id"),
+                    "shared-deletions")
+    earliest = shared.groupBy("variant", "place").agg(F.min(F.struct("first", "id"))["id"].alias("other"))
+    replaced = shared.where("place >= 0").join(earliest, ["variant", "place"])
+    added = shared.where("place >= 0").join(earliest.where("place < 0").drop("place"), "variant")
+    pairs = replaced.select("id", "other").union(added.select("id", "other")).where("id <> other").select(
+        F.col("id").alias("a"), F.col("other").alias("b")).distinct()
     left = near.select(F.col("id").alias("a"), F.col("clean").alias("one"), F.col("first").alias("first_a"))
     right = near.select(F.col("id").alias("b"), F.col("clean").alias("other"), F.col("first").alias("first_b"))
     close = pairs.join(left, "a").join(right, "b").where(F.levenshtein("one", "other", 1).between(0, 1))

@@ -97,6 +97,24 @@ def test_frequent_shingles_still_lead_to_each_other():
         assert len(np.intersect1d(near_documents.signatures(one, often), near_documents.signatures(other, often)))
 
 
+def test_bitmaps_let_every_similar_pair_of_two_components_pass():
+    """Near copies of sets of many sizes, across bitmap lengths; those of one component are not paired."""
+    rng = np.random.default_rng(6)
+    sets = []
+    for n in (1, 4, 30, 900, 1300, 2700, 2800, 6000):
+        base = rng.integers(0, 1 << 63, n, dtype=np.uint64)
+        sets += [np.unique(base[:n - cut]) for cut in (0, n // 8, n // 4, n // 3)]
+    members = [{"node": i, "own": i % 3, "n_shingles": len(s), "parity": near_documents.parity(s)}
+               for i, s in enumerate(sets)]
+    found = set(near_documents.close_members(members, members))
+    for i, x in enumerate(sets):
+        for j, y in enumerate(sets):
+            both = len(np.intersect1d(x, y))
+            similar = both and 100 * both >= 75 * (len(x) + len(y) - both)
+            assert (i, j) in found or not similar or i % 3 == j % 3
+            assert (i, j) not in found or i % 3 != j % 3
+
+
 def test_contamination_matches_plain_search(spark, docs, rows, none):
     items = [(1, rows[26][1][:300]), (2, "ONE"), (3, None), (4, "  "), (5, " ".join(rows[0][1].split()[:12])), (5, "456")]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
@@ -169,6 +187,23 @@ def test_lines_stay_once_at_their_earliest_place(spark, none):
     assert line_dedup.unique_lines(none).count() == 0
 
 
+def test_short_lines_match_all_pairs(spark):
+    """Many short lines a single edit apart; a line goes if any earlier one is that close."""
+    rng = random.Random(8)
+    lines = ["".join(rng.choice("abcdeé") for _ in range(rng.randint(1, 7))) for _ in range(400)]
+
+    def close(x, y):
+        if len(x) == len(y):
+            return sum(a != b for a, b in zip(x, y)) <= 1
+        short, long = sorted((x, y), key=len)
+        return any(long[:i] + long[i + 1:] == short for i in range(len(long)))
+
+    expected = [x for i, x in enumerate(lines) if not any(close(x, y) for y in lines[:i])]
+    docs = spark.createDataFrame([(i, "\n".join(lines[40 * i:40 * i + 40])) for i in range(10)], "doc_id long, text string")
+    found = line_dedup.unique_lines(docs).orderBy("doc_id").collect()
+    assert [x for r in found for x in r["text"].split("\n")] == expected
+
+
 def test_packing_is_whole_gapless_and_tight(docs, rows, none):
     found = packing.pack_documents(docs, most=256).collect()
     sequences, texts = {}, {}
