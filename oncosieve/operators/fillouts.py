@@ -111,7 +111,7 @@ def patient_site_lists(current: DataFrame, t: Thresholds = DEFAULTS, salt_bucket
     ``salt_buckets`` by a hash of the site and the sample list is
     replicated to every bucket.
     """
-    calls = current.withColumn("patient", F.substring("Tumor_Sample_Barcode", 1, t.patient_prefix))
+    calls = current.withColumn("patient", t.patient(F.col("batch_id"), F.col("Tumor_Sample_Barcode")))
     sites = calls.select("batch_id", "patient", "Chromosome", "Start_Position",
                          "Reference_Allele", "Tumor_Seq_Allele2").distinct()
     samples = (calls.select("batch_id", "patient", F.explode(F.array(

@@ -75,7 +75,7 @@ def tumor_mutation_burden(current: DataFrame) -> DataFrame:
 
 def recurrent_sites(current: DataFrame, t: Thresholds = DEFAULTS) -> DataFrame:
     """Alleles called in at least two patients, with the hotspot-listed row count."""
-    patient = F.substring("Tumor_Sample_Barcode", 1, t.patient_prefix)
+    patient = t.patient(F.col("batch_id"), F.col("Tumor_Sample_Barcode"))
     return (current.groupBy(*ALLELE)
             .agg(F.count_distinct(patient).alias("patients"),
                  F.count_if(F.col("hotspot_whitelist")).alias("hotspot_rows"))

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 
 @dataclass(frozen=True)
 class Thresholds:
@@ -26,6 +29,10 @@ class Thresholds:
     ``purity_factor`` x purity, or ``no_purity_cut`` when purity is unknown;
     filtered tumor-suppressor deletions on segments shorter than
     ``review_length`` go to manual review.
+
+    Tumors whose barcodes share the first ``patient_prefix`` characters belong
+    to one patient; in the batches of ``long_prefix_batches`` it takes
+    ``long_patient_prefix`` characters.
     """
 
     normal_alt_reads: int = 3
@@ -36,6 +43,8 @@ class Thresholds:
     filter_tag: str = "ccs_filter"
 
     patient_prefix: int = 10
+    long_patient_prefix: int = 12
+    long_prefix_batches: tuple[str, ...] = ()
 
     wgd_fraction: float = 0.5
     elevated_major_cn: int = 2
@@ -47,5 +56,13 @@ class Thresholds:
     purity_factor: float = 0.6
     no_purity_cut: float = 10.0
 
+    def patient(self, batch: Column, tumor: Column) -> Column:
+        """The patient that a tumor barcode of a batch belongs to."""
+        usual = F.substring(tumor, 1, self.patient_prefix)
+        if not self.long_prefix_batches:
+            return usual
+        return F.when(batch.isin(*self.long_prefix_batches),
+                      F.substring(tumor, 1, self.long_patient_prefix)).otherwise(usual)
+
 
 DEFAULTS = Thresholds()
