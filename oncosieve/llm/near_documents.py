@@ -12,8 +12,9 @@ missed.
 Large groups of near copies are never paired out. Equal sets are one node. All
 nodes of a signature are first compared with a few leaders. Those that this
 leaves outside the signature's largest component are then held against the
-others in blocks of bounded size. Comparisons start with parity bitmaps, which
-bound the difference of two sets from below; the few pairs that pass are
+others in blocks of bounded size: first to link each with its nearest one only,
+then, for what is still apart, with all. Comparisons start with parity bitmaps,
+which bound the difference of two sets from below; the few pairs that pass are
 compared in full.
 """
 
@@ -234,8 +235,11 @@ def _star_links(members: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFr
     return stored(_similar(stars.select(*_ordered("node", "leader")).where("a <> b").distinct(), nodes, docs), "links")
 
 
-def close_members(ones: list[dict], others: list[dict]) -> Iterator[tuple[int, int]]:
-    """Pairs of nodes from two blocks that are in different components and, by their bitmaps, may be similar."""
+def close_members(ones: list[dict], others: list[dict], nearest: bool = False) -> Iterator[tuple[int, int]]:
+    """Pairs of nodes from two blocks that are in different components and, by their bitmaps, may be similar.
+
+    With ``nearest``, only the pair that differs least for each of ``ones`` and length of bitmap.
+    """
 
     def by_length(members: list[dict]) -> dict[int, tuple[np.ndarray, ...]]:
         lengths: dict[int, list[dict]] = {}
@@ -259,13 +263,17 @@ def close_members(ones: list[dict], others: list[dict]) -> Iterator[tuple[int, i
                 differ = np.bitwise_count(other_bits ^ row).sum(axis=1, dtype=np.int64)
                 near = (_DIFFERENCE * differ <= n + size) & (own != group) & (
                     4 * np.minimum(n, size) >= 3 * np.maximum(n, size))
+                if nearest and near.any():
+                    near = [np.where(near, differ / (n + size), np.inf).argmin()]
                 yield from ((int(one), other) for other in node[near].tolist())
 
 
-def _links_across(members: DataFrame, links: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
+def _links_across(members: DataFrame, links: DataFrame, nodes: DataFrame, docs: DataFrame,
+                  nearest: bool = False) -> DataFrame:
     """Links between nodes of a signature that ``links`` leave in different components.
 
-    All nodes outside the signature's largest component meet all others.
+    All nodes outside the signature's largest component meet all others; with
+    ``nearest``, each is compared in full with the nearest of a block only.
     Blocks hold a bounded number of bytes, however many nodes a signature has.
     """
     groups = connected_components(links).select("node", F.col("component").alias("own"))
@@ -287,7 +295,7 @@ def _links_across(members: DataFrame, links: DataFrame, nodes: DataFrame, docs:
             for i in range(len(batch)):
                 ones, apart, others = (batch.column(c)[i].as_py() for c in ("ones", "apart", "others"))
                 apart = set(apart)
-                found = set(close_members([m for m in ones if m["node"] in apart], others))
+                found = set(close_members([m for m in ones if m["node"] in apart], others, nearest))
                 yield pa.record_batch([pa.array([max(p) for p in found], pa.int64()),
                                        pa.array([min(p) for p in found], pa.int64())], names=["a", "b"])
 
@@ -307,7 +315,9 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     nodes = stored(described.where("parity IS NOT NULL").groupBy("node").agg(
         F.min("n_shingles").alias("n_shingles"), F.min("parity").alias("parity"),
         F.min(F.struct("key_id", "key_hash")).alias("first")), "nodes")
-    signs = described.where("signatures IS NOT NULL").select("node", F.explode("signatures").alias("signature"))
+    # Dealt by signature once, for the counts as for the join with them.
+    signs = described.where("signatures IS NOT NULL").select(
+        "node", F.explode("signatures").alias("signature")).repartition("signature")
     # Signatures with the same nodes say the same; two sums of hashes tell which have.
     sums = [F.sum(F.xxhash64(F.lit(seed), "node").bitwiseAND((1 << 31) - 1)).alias(f"sum{seed}") for seed in (1, 2)]
     shared = signs.groupBy("signature").agg(
@@ -316,8 +326,9 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     members = stored(signs.join(shared.select("signature"), "signature").distinct(), "members")
 
     links = _star_links(members, nodes, docs)
-    more = stored(_links_across(members, links, nodes, docs), "links")
-    groups = connected_components(links.union(more))
+    for nearest in (True, False):
+        links = links.union(stored(_links_across(members, links, nodes, docs, nearest), "links"))
+    groups = connected_components(links)
     return described.join(groups, "node", "left").select(
         "key_id", "key_hash", "doc_id", "n_shingles", F.coalesce("component", "node").alias("group"))
 
