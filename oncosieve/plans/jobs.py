@@ -154,6 +154,35 @@ def run_cna_filter(spark: SparkSession, folder: str, out: str, t: Thresholds = D
     return read_written(spark, f"{out}/filtered_genes", final)
 
 
+def run_gene_filter_from_segments(spark: SparkSession, folder: str, out: str, t: Thresholds = DEFAULTS) -> DataFrame:
+    """The whole copy-number job, from fitted segments to filtered genes and the review list, written per batch.
+
+    Each tumor/normal pair is filtered on its own: the pair stands in the
+    tumor's place until the results are written.
+    """
+    tables = TableSet(spark, folder)
+    genes = write_gene_level_calls(spark, folder, f"{out}/gene_level")
+    pair = F.struct("Tumor_Sample_Barcode", "normal")
+    cuts = pu.purity_by_pair(tables.purity_reports, t).withColumnsRenamed({"T": "Tumor_Sample_Barcode", "N": "normal"})
+    filtered = cn.filter_gene_calls(
+        genes.withColumn("Tumor_Sample_Barcode", pair).drop("normal"), tables.cn_call_lookup,
+        cuts.select("batch_id", pair.alias("Tumor_Sample_Barcode"), "CFcut"), t)
+    filtered = filtered.withColumns({"normal": F.col("Tumor_Sample_Barcode.normal"),
+                                     "Tumor_Sample_Barcode": F.col("Tumor_Sample_Barcode.Tumor_Sample_Barcode")})
+    write_partitioned(filtered, f"{out}/working", "batch_id")
+    working = read_written(spark, f"{out}/working", filtered)
+    final = cn.final_gene_table(working, genes.columns)
+    write_partitioned(final, f"{out}/filtered_genes", "batch_id")
+    write_partitioned(cn.tsg_review(working, tables.gene_annotation, t), f"{out}/tsg_review", "batch_id")
+    return read_written(spark, f"{out}/filtered_genes", final)
+
+
+def filter_genes_from_segments(spark: SparkSession, folder: str, t: Thresholds = DEFAULTS) -> DataFrame:
+    """Run the copy-number job from segments into a fresh shared folder; the filtered calls."""
+    return run_gene_filter_from_segments(spark, folder, scratch_path(spark, "segment-filter"), t).select(
+        "batch_id", "Tumor_Sample_Barcode", "normal", "Hugo_Symbol", "FACETS_CALL", "FACETS_CNA")
+
+
 def export_tsv(spark: SparkSession, table: str, out: str, partition_col: str = "batch_id") -> None:
     """Export a table written by one of the jobs as tab-separated text, one
     folder per batch, with the delivered files' column names."""
@@ -200,5 +229,6 @@ def gene_level_calls(spark: SparkSession, folder: str) -> DataFrame:
 __all__ = ["run_mutation_filter", "read_tagged", "mutation_post_filter", "mutation_filter_restart",
            "write_patient_site_lists", "write_allele_counts", "write_record_subsets",
            "write_second_caller_only", "write_gene_level_calls", "run_cna_filter", "export_tsv",
+           "run_gene_filter_from_segments", "filter_genes_from_segments",
            "cna_gene_filter", "patient_site_lists", "allele_fillout_counts", "caller_record_subsets",
            "second_caller_only_verdicts", "gene_level_calls"]

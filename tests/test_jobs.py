@@ -1,8 +1,16 @@
 """Writing jobs: each written table, read back, equals the query it persists,
 and is laid out one folder per batch (and per sample or kind where asked)."""
 
+from pyspark.sql.functions import lit
+
+from oncosieve.operators.calls import current_calls
+from oncosieve.operators.copy_number import filter_gene_calls
+from oncosieve.operators.pooled import caller_file_batches, in_batches
+from oncosieve.operators.purity import fitted_cuts
+from oncosieve.operators.records import record_subsets
 from oncosieve.plans import copy_number, jobs, mutation
 from oncosieve.sources.sinks import finished_batches, mark_finished, read_written, written_values
+from oncosieve.sources.tables import TableSet
 
 
 def same_rows(written, direct):
@@ -89,3 +97,27 @@ def test_written_queries_keep_columns_and_rows(spark, small):
         found, expected = written(spark, small), direct(spark, small)
         assert found.columns == expected.columns
         assert found.count() == expected.count()
+
+
+def test_genes_filtered_from_segments(spark, sf001, workdir):
+    """With one normal for each tumor, the pairs' own filter equals the one by tumor."""
+    found = jobs.run_gene_filter_from_segments(spark, sf001, f"{workdir}/segments")
+    genes = copy_number.gene_level_calls(spark, sf001)
+    key = ["batch_id", "Tumor_Sample_Barcode", "normal", "Hugo_Symbol"]
+    same_rows(found.select(key), genes.select(key))
+    tables = TableSet(spark, sf001)
+    cuts = fitted_cuts(tables.sample_pairs, tables.purity_reports)
+    assert genes.select("batch_id", "Tumor_Sample_Barcode", "normal").distinct().groupBy(
+        "batch_id", "Tumor_Sample_Barcode").count().where("count > 1").isEmpty()
+    expected = filter_gene_calls(genes, tables.cn_call_lookup, cuts)
+    same_rows(found.select(*key, "FACETS_CALL", "FACETS_CNA"), expected.select(
+        *key, expected.FACETS_CALL_em.alias("FACETS_CALL"), expected.FACETS_CNA_em.alias("FACETS_CNA")))
+
+
+def test_pooled_records_find_their_batches(spark, sf001):
+    """Records of all batches in one folder give the same rows as records stored per batch."""
+    tables = TableSet(spark, sf001)
+    current = current_calls(tables.mutation_calls)
+    pooled_records = tables.vcf_records.withColumn("batch_id", lit("pool"))
+    found = in_batches(pooled_records, caller_file_batches(current, pooled_records))
+    same_rows(record_subsets(current, found, "tumor"), record_subsets(current, tables.vcf_records, "tumor"))
