@@ -3,7 +3,8 @@
 For each language, a Bloom filter holds its most frequent 4-byte n-grams. All
 filters share their hash functions and lie side by side, bit-sliced: slot ``i``
 holds one integer whose bit ``l`` is bit ``i`` of language ``l``'s filter. So
-two lookups and an AND name every language that has an n-gram. A text's hits
+two lookups and an AND name every language that has an n-gram; each further 64
+languages have integers, and lookups, of their own. A text's hits
 are counted per language, false positives are taken off, and the language whose
 filter covers the text best, measured against what it covers of its own
 training text, is the answer.
@@ -31,7 +32,7 @@ UNDETERMINED = "und"
 @dataclass
 class LanguageFilters:
     languages: list[str]
-    masks: np.ndarray  # bit l of slot i: bit i of language l's filter
+    masks: np.ndarray  # bit l of [w, i]: bit i of the filter of language 64 * w + l
     false_rate: np.ndarray  # chance that an n-gram outside a language passes its filter
     cover: np.ndarray  # share of a language's own n-grams that its filter holds
 
@@ -51,7 +52,7 @@ def _slots(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def fit(docs: DataFrame) -> LanguageFilters:
-    """Filters for the languages of ``docs(doc_id, text, lang)``, 64 at most.
+    """Filters for all languages of ``docs(doc_id, text, lang)``.
 
     Fitted on up to ``TRAINING_DOCS`` documents per language, picked by a hash
     of their ids. Rows without text or language are not used.
@@ -77,17 +78,16 @@ def fit(docs: DataFrame) -> LanguageFilters:
     kept = counts.withColumn("place", F.row_number().over(top)).where(F.col("place") <= FILTER_GRAMS).toArrow().to_pandas()
     totals = {r["lang"]: r["n"] for r in counts.groupBy("lang").agg(F.sum("n").alias("n")).collect()}
     languages = sorted(totals)
-    if len(languages) > 64:
-        raise ValueError("the filters hold up to 64 languages")
-    masks = np.zeros(1 << SLOT_BITS, np.uint8 if len(languages) <= 8 else np.uint64)
-    cover = np.ones(len(languages))
-    for bit, lang in enumerate(languages):
-        own = kept[kept["lang"] == lang]
+    number = {lang: i for i, lang in enumerate(languages)}
+    masks = np.zeros((-(-len(languages) // 64), 1 << SLOT_BITS), np.uint8 if len(languages) <= 8 else np.uint64)
+    cover, filled = np.ones(len(languages)), np.zeros(len(languages))
+    for lang, own in kept.groupby("lang"):
+        i = number[lang]
+        part, bit = masks[i // 64], masks.dtype.type(1 << i % 64)
         for slots in _slots(own["gram"].to_numpy().astype(np.uint32)):
-            masks[slots] |= masks.dtype.type(1 << bit)
-        cover[bit] = own["n"].sum() / totals[lang]
-    filled = np.array([np.count_nonzero(masks & masks.dtype.type(1 << bit)) / len(masks)
-                       for bit in range(len(languages))])
+            part[slots] |= bit
+        cover[i] = own["n"].sum() / totals[lang]
+        filled[i] = np.count_nonzero(part & bit) / len(part)
     return LanguageFilters(languages, masks, filled ** 2, cover)
 
 
@@ -121,13 +121,14 @@ def identify(docs: DataFrame, filters: LanguageFilters, *keep: str | Column) ->
                 data, rows = text_bytes(texts)
                 grams, start, end = _grams(data, rows)
                 first, second = _slots(grams)
-                masks = known.masks[first] & known.masks[second]
                 n = np.maximum(end - start, 1)
                 shares = np.zeros((len(some), len(known.languages)))
-                for bit in range(len(known.languages)):
-                    total = np.concatenate(([0], np.cumsum((masks >> masks.dtype.type(bit)) & one, dtype=np.int64)))
-                    rate = known.false_rate[bit]
-                    shares[:, bit] = np.clip(((total[end] - total[start]) / n - rate) / (1 - rate), 0, 1)
+                for i in range(len(known.languages)):
+                    if i % 64 == 0:
+                        masks = known.masks[i // 64][first] & known.masks[i // 64][second]
+                    total = np.concatenate(([0], np.cumsum((masks >> masks.dtype.type(i % 64)) & one, dtype=np.int64)))
+                    rate = known.false_rate[i]
+                    shares[:, i] = np.clip(((total[end] - total[start]) / n - rate) / (1 - rate), 0, 1)
                 letters = _has_letter(data, rows, texts)
                 if known.languages:
                     best = np.argmax(shares / np.maximum(known.cover, 1e-9), axis=1)

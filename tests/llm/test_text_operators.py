@@ -261,6 +261,21 @@ def test_languages_of_held_out_documents(spark, sf001, docs):
     assert odd[None] == odd[""] == odd["123 456"] == "und" and odd["one"] == "en"
 
 
+def test_more_languages_than_bits_in_a_mask_word(spark):
+    """Made-up languages, each with an alphabet of its own."""
+    rng = random.Random(9)
+    rows = []
+    for i in range(150):
+        letters = rng.sample("abcdefghijklmnopqrstuvwxyz", 5)
+        own = ["".join(rng.choice(letters) for _ in range(5)) for _ in range(12)]
+        rows += [(4 * i + j, " ".join(rng.choice(own) for _ in range(60)), f"l{i:03}") for j in range(4)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    filters = language.fit(docs.where("doc_id % 4 > 0"))
+    assert len(filters.languages) == 150
+    found = language.identify(docs.where("doc_id % 4 = 0"), filters, "lang")
+    assert found.where("lang = lang_pred").count() == 150
+
+
 def test_licence_notices(spark, none):
     rows = [(1, "text\nReleased under the MIT License."), (2, "LICENSED under the apache license version 2.0"),
             (3, "nothing of the kind"), (4, None), (5, ""), (6, "word " * 5000)]
