@@ -12,6 +12,7 @@ training text, is the answer.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -24,6 +25,7 @@ from oncosieve.llm.common import read_table
 from oncosieve.llm.hashing import lower, slices, text_bytes
 
 TRAINING_DOCS = 2_000  # labelled documents per language that the filters are fitted on, at most
+MEASURED_DOCS = 30  # labelled documents that a bound on a language's scores needs, at least
 FILTER_GRAMS = 20_000
 SLOT_BITS = 20
 UNDETERMINED = "und"
@@ -51,15 +53,20 @@ def _slots(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return (grams * np.uint32(0x9E3779B1)) >> down, ((grams ^ (grams >> np.uint32(15))) * np.uint32(0x85EBCA77)) >> down
 
 
+def _labelled(docs: DataFrame) -> DataFrame:
+    """Up to ``TRAINING_DOCS`` documents per language, picked by a hash of their ids."""
+    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), F.xxhash64("text"))
+    return (docs.where((F.col("lang") != UNDETERMINED) & F.col("text").isNotNull()).select("doc_id", "text", "lang")
+            .withColumn("place", F.row_number().over(order)).where(F.col("place") <= TRAINING_DOCS))
+
+
 def fit(docs: DataFrame) -> LanguageFilters:
     """Filters for all languages of ``docs(doc_id, text, lang)``.
 
-    Fitted on up to ``TRAINING_DOCS`` documents per language, picked by a hash
-    of their ids. Rows without text or language are not used.
+    Fitted on up to ``TRAINING_DOCS`` documents per language. Rows without text
+    or language, or labelled ``und``, are not used.
     """
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), F.xxhash64("text"))
-    sample = (docs.where("lang IS NOT NULL AND text IS NOT NULL").select("doc_id", "text", "lang")
-              .withColumn("place", F.row_number().over(order)).where(F.col("place") <= TRAINING_DOCS))
+    sample = _labelled(docs)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -149,6 +156,33 @@ def held_out(folds: int, fold: int = 1) -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold, F.lit(False))
 
 
+def _reach(text: Column) -> Column:
+    """The score with what chance may have taken from it, which is more the shorter the text."""
+    return F.col("score") + 2 / F.sqrt(F.greatest(F.octet_length(text), F.lit(1)))
+
+
+def in_learned_languages(docs: DataFrame) -> DataFrame:
+    """Rows of ``docs`` whose text has letters and is in a language that the labels teach.
+
+    What a language's texts reach is measured on labelled documents that the
+    filters for it were not fitted on. A text goes when it reaches less than
+    half of what all but a hundredth of them do. Languages with fewer than
+    ``MEASURED_DOCS`` such documents set no bound, and without any labels
+    every text with a letter stays.
+    """
+    filters = fit(docs)
+    if not filters.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    trial = identify(_labelled(docs.where(held_out(3))), fit(docs.where(~held_out(3))), "lang", "text")
+    usual = trial.where("lang = lang_pred").groupBy("lang_pred").agg(
+        F.count("*").alias("n"), F.percentile_approx(_reach(F.col("text")), 0.01).alias("usual"))
+    usual = {r["lang_pred"]: r["usual"] for r in usual.where(F.col("n") >= MEASURED_DOCS).collect()}
+    found = identify(docs, filters, *docs.columns)
+    bounds = F.from_json(F.lit(json.dumps(usual)), "map<string, double>")
+    lowest = F.coalesce(F.try_element_at(bounds, found["lang_pred"]) / 2, F.lit(0.0))
+    return found.where((found["lang_pred"] != UNDETERMINED) & (_reach(found["text"]) >= lowest)).select(*docs.columns)
+
+
 def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Language of every document, learned from two thirds of the labelled ones."""
     docs = read_table(spark, folder, "documents")

@@ -276,6 +276,23 @@ def test_more_languages_than_bits_in_a_mask_word(spark):
     assert found.where("lang = lang_pred").count() == 150
 
 
+def test_texts_stay_unless_in_no_learned_language(spark, sf001):
+    finnish = ("Kaikki ihmiset syntyvät vapaina ja tasavertaisina arvoltaan ja oikeuksiltaan. Heille on annettu järki "
+               "ja omatunto, ja heidän on toimittava toisiaan kohtaan veljeyden hengessä.")
+    texts = [(-1, finnish), (-2, "Все люди рождаются свободными и равными в своем достоинстве и правах."), (-3, "ok"),
+             (-4, "12 34"), (-5, None), (-6, "日本")]
+    odd = spark.createDataFrame(texts, "doc_id long, text string").withColumn("lang", F.lit(None).cast("string"))
+    labelled = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text", "lang")
+    found = language.in_learned_languages(labelled.union(odd))
+    assert found.columns == labelled.columns
+    assert {r["doc_id"] for r in found.where("doc_id < 0").collect()} == {-3, -6}
+    with_letters = labelled.where(F.col("text").rlike("[A-Za-z]"))
+    assert found.where("doc_id >= 0").count() >= with_letters.count()
+    for label in (None, "und"):
+        found = language.in_learned_languages(odd.withColumn("lang", F.lit(label).cast("string")))
+        assert {r["doc_id"] for r in found.collect()} == {-1, -2, -3, -6}
+
+
 def test_licence_notices(spark, none):
     rows = [(1, "text\nReleased under the MIT License."), (2, "LICENSED under the apache license version 2.0"),
             (3, "nothing of the kind"), (4, None), (5, ""), (6, "word " * 5000)]
