@@ -303,6 +303,26 @@ def test_licence_notices(spark, none):
     assert licenses.license_notices(none, licenses.default_templates(spark)).count() == 0
 
 
+def test_licence_texts_over_and_within_lines(spark):
+    texts = dict(((name, len(text)), text) for name, text in licenses.TEXTS)
+    full = {name: texts[max(key for key in texts if key[0] == name)] for name in ("MIT", "BSD-2-Clause", "BSD-3-Clause")}
+    header = ("# This program is free software; you can redistribute it and/or modify\n# it under the terms of the GNU "
+              "General Public License as published by\n# the Free Software Foundation; either version 2 of the License, "
+              "or\n# (at your option) any later version.\n#\n# This program is distributed in the hope that it will be "
+              "useful,\n# but WITHOUT ANY WARRANTY; without even the implied warranty of\n# MERCHANTABILITY or FITNESS "
+              "FOR A PARTICULAR PURPOSE.  See the\n# GNU General Public License for more details.\n")
+    rows = [(1, "Copyright 2020 Foo. Released under the MIT License."), (2, "a\n\n" + "\n".join(full["MIT"].split())),
+            (3, "(c) Foo\n" + full["BSD-3-Clause"]), (4, full["BSD-2-Clause"] + "\nint x;"), (5, "\n" + header),
+            (6, "x " * 3000 + "\nLicensed under\nthe MIT License. " + "y " * 3000 + "\nLicensed under CC BY 4.0."),
+            (7, "the use of the software and the terms of the license " * 50),
+            (8, "Énd.\nText\nLicensed under CC BY 4.0."), (9, "End.\nLicensed under CC BY 4.0.")]
+    docs = spark.createDataFrame(rows + rows[:1], "doc_id long, text string")
+    found = licenses.license_notices(docs, licenses.default_templates(spark)).collect()
+    assert sorted((r["doc_id"], r["line"], r["license"]) for r in found) == [
+        (1, 0, "MIT"), (2, 2, "MIT"), (3, 1, "BSD-3-Clause"), (4, 0, "BSD-2-Clause"), (5, 1, "GPL-2.0"), (6, 1, "MIT"),
+        (6, 3, "CC-BY-4.0"), (8, 2, "CC-BY-4.0"), (9, 1, "CC-BY-4.0")]
+
+
 def test_near_vectors_match_all_pairs(spark):
     rng = np.random.default_rng(4)
     centers = rng.normal(size=(6, 40))
