@@ -5,9 +5,11 @@ only if taking one character out of either, or of one of them, can make them
 equal: each line sends out the hashes of all its one-character deletions, lines
 that share one are compared, and the earlier line of a pair stays.
 
-Thousands of short lines may share a deletion. Lines that share it at the same
-place are all one edit apart, so each is compared with the earliest of them only,
-and with the line, if there is one, that equals what the deletion leaves.
+A line goes only for an earlier one that stays. Thousands of short lines may share
+a deletion. Lines that share it at the same place, and the line that equals what
+the deletion leaves, are all one edit apart: of such a group at most one stays, so
+lines are decided group by group, never pair by pair. In very short lines one edit
+makes another word or number; these go for equal lines only.
 
 A long line has many deletions, most of which nothing else shares. One edit
 leaves the first or the second half of a line untouched, so only lines that
@@ -28,6 +30,8 @@ from oncosieve.llm.hashing import BASE, SpanHashes, mix, powers, slices, text_by
 from oncosieve.session import sized_broadcast
 
 PLACE = ["key_id", "key_hash", "line"]
+EDITED_CHARS = 6  # lines with fewer characters allow for no edit
+IN_MEMORY = 500_000  # places of lines in groups that are decided in one go, at most
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -72,8 +76,42 @@ def _halves(line: Column) -> list[Column]:
             F.xxhash64(F.lit(1), F.right(line, size - half)), F.xxhash64(F.lit(1), F.right(line, size - 1 - less))]
 
 
+def _decided_in_order(groups: DataFrame) -> DataFrame:
+    """``later_members`` of few rows, one line after another."""
+    rows = groups.orderBy("first", "id").select("group", "id").toArrow()
+    group, ids = rows["group"].to_pylist(), rows["id"].to_numpy()
+    starts = np.flatnonzero(np.append(True, ids[1:] != ids[:-1]))[:len(ids)].tolist()
+    taken: set[int] = set()
+    gone = []
+    for start, end in zip(starts, [*starts[1:], len(ids)]):
+        if taken.isdisjoint(group[start:end]):
+            taken.update(group[start:end])
+        else:
+            gone.append(int(ids[start]))
+    return groups.sparkSession.createDataFrame(pa.table({"id": pa.array(gone, pa.int64())}))
+
+
+def later_members(groups: DataFrame, in_memory: int = IN_MEMORY) -> DataFrame:
+    """Ids of the lines in ``groups(group, id, first)`` that share a group with an earlier line that stays.
+
+    A line that is the earliest in all its groups stays, and the others in
+    these groups go. That is repeated with the lines still open.
+    """
+    gone = groups.select("id").limit(0)
+    while groups.count() > in_memory:
+        lowest = groups.groupBy("group").agg(F.min(F.struct("first", "id"))["id"].alias("low"))
+        groups = stored(groups.join(lowest, "group"), "line-groups")
+        stay = stored(groups.groupBy("id").agg(F.bool_and(F.col("id") == F.col("low")).alias("stays")).where("stays")
+                      .select("id"), "staying-lines")
+        more = stored(groups.where("id <> low").join(stay.select(F.col("id").alias("low")), "low", "left_semi").select(
+            "id").distinct(), "near-repeats")
+        gone = gone.union(more)
+        groups = stored(groups.join(stay.union(more), "id", "left_anti").select("group", "id", "first"), "line-groups")
+    return gone.union(_decided_in_order(groups))
+
+
 def near_repeats(first: DataFrame, lines: DataFrame) -> DataFrame:
-    """Ids of the distinct lines that have an earlier one a single edit away.
+    """Ids of the distinct lines that are a single edit away from an earlier one that stays.
 
     ``first(id, first, half0 .. half3)`` has a row for each distinct line,
     ``lines(id, key_id, key_hash, line, clean)`` has the texts.
@@ -88,16 +126,12 @@ def near_repeats(first: DataFrame, lines: DataFrame) -> DataFrame:
     several = variants.groupBy("variant").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low <> high")
     shared = stored(variants.join(several.select("variant"), "variant").join(near.select("id", "first"), "id"),
                     "shared-deletions")
-    earliest = shared.groupBy("variant", "place").agg(F.min(F.struct("first", "id"))["id"].alias("other"))
-    replaced = shared.where("place >= 0").join(earliest, ["variant", "place"])
-    added = shared.where("place >= 0").join(earliest.where("place < 0").drop("place"), "variant")
-    pairs = replaced.select("id", "other").union(added.select("id", "other")).where("id <> other").select(
-        F.col("id").alias("a"), F.col("other").alias("b")).distinct()
-    left = near.select(F.col("id").alias("a"), F.col("clean").alias("one"), F.col("first").alias("first_a"))
-    right = near.select(F.col("id").alias("b"), F.col("clean").alias("other"), F.col("first").alias("first_b"))
-    close = pairs.join(left, "a").join(right, "b").where(F.levenshtein("one", "other", 1).between(0, 1))
-    return close.select(F.when(F.col("first_a") < F.col("first_b"), F.col("b")).otherwise(F.col("a")).alias("id")
-                        ).distinct()
+    replaced = shared.where("place >= 0").select("variant", "place", "id", "first")
+    whole = shared.where("place < 0").select("variant", "id", "first")
+    added = replaced.select("variant", "place").distinct().join(whole, "variant")
+    members = replaced.unionByName(added).select(F.xxhash64("variant", "place").alias("group"), "id", "first")
+    several = members.groupBy("group").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low <> high")
+    return later_members(stored(members.join(several.select("group"), "group", "left_semi"), "line-groups"))
 
 
 def unique_lines(docs: DataFrame) -> DataFrame:
@@ -105,7 +139,8 @@ def unique_lines(docs: DataFrame) -> DataFrame:
 
     Lines are compared without blanks at their ends; empty lines always stay.
     The earliest line is that of the lowest doc_id, then the lowest line
-    number. A line goes if an earlier one equals it or is one edit away.
+    number. A line goes if an earlier one equals it, or if one that stays is
+    one edit away and both have ``EDITED_CHARS`` characters or more.
     Documents that lose all their lines go, others stay, also those whose
     text is missing or empty. Rows that repeat both id and text are one
     document and keep the same lines.
@@ -116,8 +151,9 @@ def unique_lines(docs: DataFrame) -> DataFrame:
     keyed = lines.where("clean <> ''").withColumn("id", F.xxhash64("clean")).withColumn(
         "check", F.xxhash64(F.lit(7), "clean"))
     halves = [F.min(half).alias(f"half{i}") for i, half in enumerate(_halves(F.col("clean")))]
-    first = stored(keyed.groupBy("id", "check").agg(F.min(F.struct(*PLACE)).alias("first"), *halves), "first-lines")
-    gone = near_repeats(first, keyed)
+    first = stored(keyed.groupBy("id", "check").agg(
+        F.min(F.struct(*PLACE)).alias("first"), F.min(F.length("clean")).alias("chars"), *halves), "first-lines")
+    gone = near_repeats(first.where(F.col("chars") >= EDITED_CHARS), keyed)
     kept = first.join(gone, "id", "left_anti").select("first.*").union(blank)
     kept = kept.groupBy("key_id", "key_hash").agg(F.array_sort(F.collect_set("line")).alias("kept"))
     rows = docs.select(F.struct("*").alias("row"), *row_key(docs), F.split("text", "\n").alias("lines"))

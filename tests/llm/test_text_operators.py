@@ -188,22 +188,49 @@ def test_lines_stay_once_at_their_earliest_place(spark, none):
 
 
 def test_short_lines_match_all_pairs(spark):
-    """Many short lines a single edit apart; a line goes if any earlier one is that close."""
+    """Many lines a single edit apart; a line goes if an earlier one that stays is that close, very short ones if equal."""
     rng = random.Random(8)
-    lines = ["".join(rng.choice("abcdeé") for _ in range(rng.randint(1, 7))) for _ in range(400)]
+    lines = ["".join(rng.choice("abé") for _ in range(rng.randint(1, 9))) for _ in range(400)]
 
     def close(x, y):
+        if x == y or min(len(x), len(y)) < 6:
+            return x == y
         if len(x) == len(y):
             return sum(a != b for a, b in zip(x, y)) <= 1
         short, long = sorted((x, y), key=len)
         return any(long[:i] + long[i + 1:] == short for i in range(len(long)))
 
-    expected = [x for i, x in enumerate(lines) if not any(close(x, y) for y in lines[:i])]
+    expected = []
+    for x in lines:
+        if not any(close(x, y) for y in expected):
+            expected.append(x)
     docs = spark.createDataFrame([(i, "\n".join(lines[40 * i:40 * i + 40])) for i in range(10)], "doc_id long, text string")
     found = line_dedup.unique_lines(docs).orderBy("doc_id").collect()
     assert [x for r in found for x in r["text"].split("\n")] == expected
 
 
+def test_lines_are_decided_alike_in_and_out_of_memory(spark):
+    rng = random.Random(3)
+    members = {(rng.randrange(60), i) for i in range(80) for _ in range(3)}
+    taken, expected = set(), set()
+    for i in range(80):
+        own = {g for g, j in members if i == j}
+        if own & taken:
+            expected.add(i)
+        else:
+            taken |= own
+    groups = spark.createDataFrame([(g, i, (i,)) for g, i in members], "group long, id long, first struct<line: long>")
+    for in_memory in (0, 50, 1000):
+        found = [r["id"] for r in line_dedup.later_members(groups, in_memory).collect()]
+        assert len(found) == len(set(found)) and set(found) == expected
+
+
+def test_numbered_and_very_short_lines_stay(spark):
+    text = "And.\nUnd.\n10\n11\n12"
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    assert line_dedup.unique_lines(docs).first()["text"] == text
+
+
 def test_packing_is_whole_gapless_and_tight(docs, rows, none):
     found = packing.pack_documents(docs, most=256).collect()
     sequences, texts = {}, {}
