@@ -22,6 +22,7 @@ import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -60,57 +61,72 @@ class PieceTable:
         self.a = Tokenizer.from_file(byte_tokenizer)
         self.a.encode_special_tokens = True
         letters = _byte_level_letters()
-        self.a_bytes = {i: bytes(letters[c] for c in token) if all(c in letters for c in token) else token.encode()
-                        for token, i in self.a.get_vocab().items()}
+        vocabulary = self.a.get_vocab()
+        self.a_bytes = [b""] * (max(vocabulary.values()) + 1)
+        for token, i in vocabulary.items():
+            self.a_bytes[i] = bytes(letters[c] for c in token) if all(c in letters for c in token) else token.encode()
         self.b = SentencePieceProcessor(model_file=piece_model)
         pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         self.b_bytes = [bytes([int(p[3:5], 16)]) if re.fullmatch("<0x[0-9A-F]{2}>", p) else p.replace("▁", " ").encode()
                         for p in pieces]
+        self.sizes = [np.array([len(t) for t in tokens]) for tokens in (self.a_bytes, self.b_bytes)]
         self.clear()
 
     def clear(self) -> None:
         self.place: dict[bytes, int] = {}
         self.groups: list[str] = []
-        self.counts: list[tuple[int, int, int]] = []  # A tokens, B tokens, groups; -1 where the bytes differ
-        self.pairs: list[int] = []
-        self.first_pair = [0]
+        self.counts = np.zeros((0, 3), np.int64)  # A tokens, B tokens, groups; -1 where the bytes differ
+        self.pairs = np.zeros(0, np.int64)
+        self.first_pair = np.zeros(1, np.int64)
 
     def learn(self, pieces: list[bytes]) -> None:
         """Tokens and links of new pieces; each begins after a space that belongs to it."""
         texts = [p.decode(errors="replace") for p in pieces]
-        both = zip(pieces, self.a.encode_batch([" " + t for t in texts], add_special_tokens=False),
-                   self.b.encode(texts, num_threads=1))
-        for piece, a, b in both:
-            a, whole = a.ids, b" " + piece
+        a = [e.ids for e in self.a.encode_batch_fast([" " + t for t in texts], add_special_tokens=False)]
+        b = self.b.encode(texts, num_threads=1)
+        if self._spell(a, b, b" " + b" ".join(pieces)):
+            self._add(pieces, a, b)
+            return
+        same = [self._spell([x], [y], b" " + piece) for piece, x, y in zip(pieces, a, b)]
+        self._add([p for p, ok in zip(pieces, same) if ok], *([x for x, ok in zip(ids, same) if ok] for ids in (a, b)))
+        for piece in (p for p, ok in zip(pieces, same) if not ok):
             self.place[piece] = len(self.groups)
-            if (b"".join([self.a_bytes[i] for i in a]) != whole or b"".join([self.b_bytes[i] for i in b]) != whole):
-                self.groups.append("")
-                self.counts.append((-1, 0, 0))
-            else:
-                groups = self._align(a, b)
-                self.groups.append(";".join(groups))
-                self.counts.append((len(a), len(b), len(groups)))
-            self.first_pair.append(len(self.pairs))
-
-    def _align(self, a: list[int], b: list[int]) -> list[str]:
-        groups, i, j, from_a, from_b = [], 0, 0, 0, 0
-        end_a, end_b = len(self.a_bytes[a[0]]), len(self.b_bytes[b[0]])
-        while True:
-            self.pairs.append(a[i] << 32 | b[j])
-            step = end_a - end_b
-            if step <= 0:
-                i += 1
-            if step >= 0:
-                j += 1
-            if not step:
-                groups.append(f"{','.join(map(str, a[from_a:i]))}|{','.join(map(str, b[from_b:j]))}")
-                from_a, from_b = i, j
-                if i == len(a):
-                    return groups
-            if step <= 0:
-                end_a += len(self.a_bytes[a[i]])
-            if step >= 0:
-                end_b += len(self.b_bytes[b[j]])
+            self.groups.append("")
+            self.counts = np.concatenate((self.counts, [[-1, 0, 0]]))
+            self.first_pair = np.concatenate((self.first_pair, self.first_pair[-1:]))
+
+    def _spell(self, a: list[list[int]], b: list[list[int]], data: bytes) -> bool:
+        return all(b"".join([tokens[i] for ids in side for i in ids]) == data
+                   for side, tokens in ((a, self.a_bytes), (b, self.b_bytes)))
+
+    def _add(self, pieces: list[bytes], *sides: list[list[int]]) -> None:
+        """Align pieces that both sides spell, all in one go: pieces end where tokens of both sides do."""
+        if not pieces:
+            return
+        counts = [np.fromiter(map(len, side), np.int64, len(side)) for side in sides]
+        a, b = (np.fromiter(chain.from_iterable(side), np.int64, n.sum()) for side, n in zip(sides, counts))
+        end_a, end_b = (np.cumsum(size[ids]) for size, ids in zip(self.sizes, (a, b)))
+        piece_end = np.cumsum([len(p) + 1 for p in pieces])
+        # Between two neighbouring token ends, of either side, lie the bytes that one pair of tokens shares.
+        ends = np.union1d(end_a, end_b)
+        pairs = a[np.searchsorted(end_a, ends)] << 32 | b[np.searchsorted(end_b, ends)]
+        closing = np.intersect1d(end_a, end_b, assume_unique=True)
+        to_a, to_b = np.searchsorted(end_a, closing) + 1, np.searchsorted(end_b, closing) + 1
+        from_a, from_b = np.concatenate(([0], to_a[:-1])), np.concatenate(([0], to_b[:-1]))
+        single = (to_a - from_a == 1) & (to_b - from_b == 1)
+        kinds, kind = np.unique(a[from_a] << 32 | b[from_b], return_inverse=True)
+        names = [f"{pair >> 32}|{pair & 0xFFFFFFFF}" for pair in kinds.tolist()]
+        groups = [names[k] for k in kind.tolist()]
+        for i in np.flatnonzero(~single).tolist():
+            groups[i] = (f"{','.join(map(str, a[from_a[i]:to_a[i]].tolist()))}|"
+                         f"{','.join(map(str, b[from_b[i]:to_b[i]].tolist()))}")
+        group_end = np.searchsorted(closing, piece_end) + 1
+        n_groups = np.diff(group_end, prepend=0)
+        self.place.update(zip(pieces, range(len(self.groups), len(self.groups) + len(pieces))))
+        self.groups += [";".join(groups[i:j]) for i, j in zip((group_end - n_groups).tolist(), group_end.tolist())]
+        self.counts = np.concatenate((self.counts, np.stack([*counts, n_groups], 1)))
+        self.first_pair = np.concatenate((self.first_pair, len(self.pairs) + np.searchsorted(ends, piece_end) + 1))
+        self.pairs = np.concatenate((self.pairs, pairs))
 
 
 @lru_cache(maxsize=1)
@@ -138,8 +154,7 @@ def close(table: PieceTable, texts: list[list[bytes]]) -> list[Closed]:
     if new := list({p for pieces in texts for p in pieces if p not in table.place}):
         table.learn(new)
     places = [np.array([table.place[p] for p in pieces], np.int64) for pieces in texts]
-    counts, first = np.array(table.counts, np.int64).reshape(-1, 3), np.array(table.first_pair)
-    pairs = np.array(table.pairs, np.int64)
+    counts, first, pairs = table.counts, table.first_pair, table.pairs
     out = []
     for own in places:
         if not len(own):
