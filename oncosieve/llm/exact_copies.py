@@ -23,23 +23,29 @@ from oncosieve.llm.common import ascii_lower, read_table, stored
 from oncosieve.session import holds_at_most, scratch_path
 from oncosieve.streaming.common import epoch_path
 
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # An open store holds some MB of disk however little it keeps, so each is closed when its task is done.
+    "spark.sql.streaming.stateStore.unloadOnCommit": "true",
+}
 HIT_BROADCAST_ROWS = 500_000
 LARGE_GROUPS = 1_000  # more groups can't each hold over a thousandth of all documents
 
 
 @contextmanager
-def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    before = spark.conf.get(name, None)
-    spark.conf.set(name, value)
+def _settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        if before is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, before)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def sha256(text: Column) -> Column:
@@ -72,7 +78,7 @@ def update_groups(stream: DataFrame, state: str, digest: Callable[[Column], Colu
     def keep(changed: DataFrame, epoch: int) -> None:
         changed.write.mode("overwrite").parquet(epoch_path(f"{state}/groups", epoch))
 
-    with _setting(spark, STATE_STORE, ON_DISK):
+    with _settings(spark, STATE_SETTINGS):
         (groups.writeStream.outputMode("update").foreachBatch(keep).option("checkpointLocation", f"{state}/progress")
          .trigger(availableNow=True).start().awaitTermination())
     # Both values only ever grow, so the latest ones are the largest.
