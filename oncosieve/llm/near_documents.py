@@ -29,12 +29,14 @@ from pyspark.sql import functions as F
 
 from oncosieve.llm.common import connected_components, read_table, row_key, stored
 from oncosieve.llm.hashing import mix, shingle_sets, slices
+from oncosieve.session import sized_broadcast
 
 SLOT_BITS = 22
 BLOCK_SLOTS = 1 << 14
 LEADERS = 10
 BITMAP_BITS = 2048  # at least; longer sets have longer ones
 GROUP_BYTES = 1 << 19
+KEY_BROADCAST_ROWS = 500_000
 
 # Two sets are similar if 100 * |intersection| >= 75 * |union|: at most a quarter
 # of each lies outside the other, and their difference is at most a seventh of their summed sizes.
@@ -196,7 +198,8 @@ def _compared(near: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
                                       names=["node", "shingles"])
 
     needed = near.select(F.col("a").alias("node")).union(near.select("b")).distinct()
-    keys = nodes.join(needed, "node").select("node", "first.*")
+    # The texts of most documents aren't needed; with few keys they are left out before any shuffle.
+    keys = sized_broadcast(stored(nodes.join(needed, "node").select("node", "first.*"), "keys"), KEY_BROADCAST_ROWS)
     texts = docs.select(*row_key(docs), "text").join(keys, ["key_id", "key_hash"]).select("node", "text")
     full = stored(texts.mapInArrow(sets, "node long, shingles binary").dropDuplicates(["node"]), "shingles")
 
