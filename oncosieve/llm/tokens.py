@@ -32,7 +32,7 @@ class WordIds(dict):
         self.tokenizer = Tokenizer.from_file(path)
 
     def __missing__(self, piece: str) -> bytes:
-        if piece[-1:] in (".", ",") and piece[-2:-1].isalpha():
+        if piece[-1:] in (".", ",") and piece[-2:-1].lower().isalpha():  # a lower-cased İ ends in an accent
             ids = self[piece[:-1]] + self[piece[-1]]
         elif piece.isascii() and "<|" not in piece and (small := piece.lower()) != piece:
             ids = self[small]

@@ -16,7 +16,7 @@ from oncosieve.llm import (
 )
 from oncosieve.llm.common import connected_components
 from oncosieve.llm.id_coding import decode, encode
-from oncosieve.llm.tokens import default_tokenizer
+from oncosieve.llm.tokens import default_tokenizer, word_ids
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, row string, node string"
 VOCABULARY = [f"w{i}" for i in range(300)] + ["é", "Ñandú", "x1"]
@@ -279,6 +279,17 @@ def test_written_ids_are_read_back_in_order(spark, docs, none, workdir):
     assert id_files.read_ids(spark, f"{workdir}/none").count() == 0
 
 
+def test_cached_words_have_the_tokenizers_own_ids():
+    """Made-up strings of letters that change when lower-cased or normalised, marks and blanks."""
+    rng = random.Random(1)
+    parts = [*"abcXYZ.,'!?-éİIıßŒÑ0123;:\t\n  ", "’", "日", "<|endoftext|>", "\u0307", "Σ", "ς", "ﬁ", "'s", "Ａ", "½", "İ,", "İ."]
+    words = word_ids(default_tokenizer())
+    for _ in range(20_000):
+        text = "".join(rng.choice(parts) for _ in range(rng.randint(1, 9)))
+        assert np.frombuffer(words.encode(text), "<u4").tolist() == words.tokenizer.encode(
+            text, add_special_tokens=False).ids, text
+
+
 def test_languages_of_held_out_documents(spark, sf001, docs):
     found = language.predicted_languages(spark, sf001).where("held_out").join(
         spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "lang"), "doc_id")
@@ -320,6 +331,14 @@ def test_texts_stay_unless_in_no_learned_language(spark, sf001):
         assert {r["doc_id"] for r in found.collect()} == {-1, -2, -3, -6}
 
 
+def test_language_stage_allows_for_any_other_columns(spark, sf001):
+    labelled = spark.read.parquet(f"{sf001}/documents.parquet").select(
+        "doc_id", "text", "lang", *[F.lit(1).alias(name) for name in ("score", "lang_pred", "__text", "document", "n", "place")])
+    found = language.in_learned_languages(labelled)
+    assert found.columns == labelled.columns
+    assert found.count() == language.in_learned_languages(labelled.select("doc_id", "text", "lang")).count() > 0
+
+
 def test_licence_notices(spark, none):
     rows = [(1, "text\nReleased under the MIT License."), (2, "LICENSED under the apache license version 2.0"),
             (3, "nothing of the kind"), (4, None), (5, ""), (6, "word " * 5000)]
