@@ -21,13 +21,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from oncosieve.llm.common import read_table
+from oncosieve.llm.common import read_table, row_key, stored
 from oncosieve.llm.hashing import lower, slices, text_bytes
+from oncosieve.session import sized_broadcast
 
 TRAINING_DOCS = 2_000  # labelled documents per language that the filters are fitted on, at most
 MEASURED_DOCS = 30  # labelled documents that a bound on a language's scores needs, at least
 FILTER_GRAMS = 20_000
 SLOT_BITS = 20
+KEY_BROADCAST_ROWS = 500_000
 UNDETERMINED = "und"
 
 
@@ -54,10 +56,18 @@ def _slots(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _labelled(docs: DataFrame) -> DataFrame:
-    """Up to ``TRAINING_DOCS`` documents per language, picked by a hash of their ids."""
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), F.xxhash64("text"))
-    return (docs.where((F.col("lang") != UNDETERMINED) & F.col("text").isNotNull()).select("doc_id", "text", "lang")
-            .withColumn("place", F.row_number().over(order)).where(F.col("place") <= TRAINING_DOCS))
+    """Up to ``TRAINING_DOCS`` documents per language, those with the lowest hashes, written once.
+
+    Hashes are spread evenly, so a bound that follows from a language's number of
+    documents leaves few more than wanted, and only their texts are ranked.
+    """
+    known = docs.where((F.col("lang") != UNDETERMINED) & F.col("text").isNotNull()).select("doc_id", "text", "lang")
+    per_lang = sized_broadcast(known.groupBy("lang").agg(F.count("*").alias("n")))
+    place = F.xxhash64("doc_id", "text")
+    near = (place / 2.0 ** 64 + 0.5) * F.col("n") <= 1.2 * TRAINING_DOCS + 100
+    order = Window.partitionBy("lang").orderBy(place, "doc_id")
+    return stored(known.join(per_lang, "lang").where(near).withColumn("place", F.row_number().over(order))
+                  .where(F.col("place") <= TRAINING_DOCS).select("doc_id", "text", "lang"), "labelled")
 
 
 def fit(docs: DataFrame) -> LanguageFilters:
@@ -79,8 +89,8 @@ def fit(docs: DataFrame) -> LanguageFilters:
                     yield pa.record_batch({"lang": pa.array([str(lang)] * len(found), pa.string()),
                                            "gram": found.astype(np.int64), "n": n.astype(np.int64)})
 
-    counts = sample.select("text", "lang").mapInArrow(count, "lang string, gram long, n long").groupBy(
-        "lang", "gram").agg(F.sum("n").alias("n"))
+    counts = stored(sample.select("text", "lang").mapInArrow(count, "lang string, gram long, n long").groupBy(
+        "lang", "gram").agg(F.sum("n").alias("n")), "language-grams")
     top = Window.partitionBy("lang").orderBy(F.desc("n"), "gram")
     kept = counts.withColumn("place", F.row_number().over(top)).where(F.col("place") <= FILTER_GRAMS).toArrow().to_pandas()
     totals = {r["lang"]: r["n"] for r in counts.groupBy("lang").agg(F.sum("n").alias("n")).collect()}
@@ -114,41 +124,39 @@ def identify(docs: DataFrame, filters: LanguageFilters, *keep: str | Column) ->
     holds, 0 to 1. A missing text, or one without a letter, is ``und`` with
     score 0. Without any filter hit the first language is named, with score 0.
     """
-    spark = docs.sparkSession
-    shared = spark.sparkContext.broadcast(filters)
-    columns = docs.select(*keep)
+    shared = docs.sparkSession.sparkContext.broadcast(filters)
 
-    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def predict(texts: pa.Array) -> pa.Array:
         known = shared.value
-        one = known.masks.dtype.type(1)
         names = np.array([*known.languages, UNDETERMINED], object)
-        for batch in batches:
-            for some in slices(batch, "__text"):
-                texts = some.column("__text")
-                data, rows = text_bytes(texts)
-                grams, start, end = _grams(data, rows)
-                first, second = _slots(grams)
-                n = np.maximum(end - start, 1)
-                shares = np.zeros((len(some), len(known.languages)))
-                for i in range(len(known.languages)):
-                    if i % 64 == 0:
-                        masks = known.masks[i // 64][first] & known.masks[i // 64][second]
-                    total = np.concatenate(([0], np.cumsum((masks >> masks.dtype.type(i % 64)) & one, dtype=np.int64)))
-                    rate = known.false_rate[i]
-                    shares[:, i] = np.clip(((total[end] - total[start]) / n - rate) / (1 - rate), 0, 1)
-                letters = _has_letter(data, rows, texts)
-                if known.languages:
-                    best = np.argmax(shares / np.maximum(known.cover, 1e-9), axis=1)
-                    score = shares[np.arange(len(some)), best] * letters
-                    best = np.where(letters, best, len(known.languages))
-                else:
-                    best, score = np.zeros(len(some), int), np.zeros(len(some))
-                yield pa.record_batch([*some.columns[:-1], pa.array(names[best], pa.string()), pa.array(score)],
-                                      names=[*some.schema.names[:-1], "lang_pred", "score"])
-
-    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in columns.schema),
-                        "lang_pred string", "score double"])
-    return docs.select(*keep, F.col("text").alias("__text")).mapInArrow(predict, schema)
+        found = [_best(some.column("text"), known) for some in slices(pa.record_batch({"text": texts}))]
+        best, score = (np.concatenate(c) for c in zip(*found)) if found else (np.zeros(0, int), np.zeros(0))
+        return pa.StructArray.from_arrays([pa.array(names[best], pa.string()), pa.array(score)], ["lang_pred", "score"])
+
+    # Only texts go to Python; the other columns wait in the JVM.
+    language = F.arrow_udf(predict, "lang_pred string, score double")
+    return docs.select(*keep, language("text").alias("__language")).select("*", "__language.*").drop("__language")
+
+
+def _best(texts: pa.Array, known: LanguageFilters) -> tuple[np.ndarray, np.ndarray]:
+    """Number of the language that covers each text best, and its share; one past the last without a letter."""
+    one = known.masks.dtype.type(1)
+    data, rows = text_bytes(texts)
+    grams, start, end = _grams(data, rows)
+    first, second = _slots(grams)
+    n = np.maximum(end - start, 1)
+    shares = np.zeros((len(texts), len(known.languages)))
+    for i in range(len(known.languages)):
+        if i % 64 == 0:
+            masks = known.masks[i // 64][first] & known.masks[i // 64][second]
+        total = np.concatenate(([0], np.cumsum((masks >> masks.dtype.type(i % 64)) & one, dtype=np.int64)))
+        rate = known.false_rate[i]
+        shares[:, i] = np.clip(((total[end] - total[start]) / n - rate) / (1 - rate), 0, 1)
+    if not known.languages:
+        return np.zeros(len(texts), int), np.zeros(len(texts))
+    letters = _has_letter(data, rows, texts)
+    best = np.argmax(shares / np.maximum(known.cover, 1e-9), axis=1)
+    return np.where(letters, best, len(known.languages)), shares[np.arange(len(texts)), best] * letters
 
 
 def held_out(folds: int, fold: int = 1) -> Column:
@@ -177,10 +185,15 @@ def in_learned_languages(docs: DataFrame) -> DataFrame:
     usual = trial.where("lang = lang_pred").groupBy("lang_pred").agg(
         F.count("*").alias("n"), F.percentile_approx(_reach(F.col("text")), 0.01).alias("usual"))
     usual = {r["lang_pred"]: r["usual"] for r in usual.where(F.col("n") >= MEASURED_DOCS).collect()}
-    found = identify(docs, filters, *docs.columns)
+    # Only the keys of texts that go are kept from the search; whole documents are read again, and never pass through it.
+    found = identify(docs, filters, *row_key(docs), "text")
     bounds = F.from_json(F.lit(json.dumps(usual)), "map<string, double>")
     lowest = F.coalesce(F.try_element_at(bounds, found["lang_pred"]) / 2, F.lit(0.0))
-    return found.where((found["lang_pred"] != UNDETERMINED) & (_reach(found["text"]) >= lowest)).select(*docs.columns)
+    gone = found.where((found["lang_pred"] == UNDETERMINED) | (_reach(found["text"]) < lowest))
+    gone = sized_broadcast(stored(gone.select("key_id", "key_hash").distinct(), "other-languages"), KEY_BROADCAST_ROWS)
+    # In a column of their own, the documents' columns may have any names.
+    return docs.select(F.struct("*").alias("document"), *row_key(docs)).join(
+        gone, ["key_id", "key_hash"], "left_anti").select("document.*")
 
 
 def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
