@@ -56,8 +56,7 @@ def slot_counts(docs: DataFrame) -> np.ndarray:
         for batch in batches:
             for some in slices(batch):
                 slots = np.concatenate([*shingle_sets(some.column("text")), np.zeros(0, np.uint64)])
-                total += np.bincount((slots & np.uint64(len(total) - 1)).astype(np.int64),
-                                     minlength=len(total)).astype(np.uint32)
+                np.add.at(total, slots & np.uint64(len(total) - 1), np.uint32(1))
         yield from blocks(dict(enumerate(total.reshape(-1, BLOCK_SLOTS))))
 
     def blocks(held: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
