@@ -105,10 +105,10 @@ def test_tsv_export_round_trip(spark, odd, workdir):
 
 def test_each_call_file_is_read_by_its_own_header(spark, tmp_path):
     """Made-up files: names that differ in case only, another column order, and a missing FILTER."""
-    write(str(tmp_path / "m" / "P_1.muts.maf"), "Hugo_Symbol\tStrand\tTumor_Sample_Barcode\tFILTER\tSTRAND\n"
+    write(str(tmp_path / "m" / "Proj_1.muts.maf"), "Hugo_Symbol\tStrand\tTumor_Sample_Barcode\tFILTER\tSTRAND\n"
           "G1\t+\tT1\tNA\t1\n")
-    write(str(tmp_path / "m" / "P_2.muts.maf"), "Tumor_Sample_Barcode\tHugo_Symbol\tFILTER\nT2\tG2\t\n")
-    rows = files.read_call_files(spark, str(tmp_path / "m")).orderBy("batch_id").collect()
+    write(str(tmp_path / "m" / "Proj_2.muts.maf"), "Tumor_Sample_Barcode\tHugo_Symbol\tFILTER\nT2\tG2\t\n")
+    rows = files.read_call_files(spark, str(tmp_path / "m"), required=("Tumor_Sample_Barcode",)).orderBy("batch_id").collect()
     assert [(r["Hugo_Symbol"], r["Tumor_Sample_Barcode"], r["FILTER"], r["Strand"]) for r in rows] == [
         ("G1", "T1", None, "+"), ("G2", "T2", "", None)]
 
@@ -122,3 +122,42 @@ def test_fillouts_with_delivered_names(spark, tmp_path):
     write(path, f"{head}\nT1.bam\t1\t5\tA\tC\n")
     with pytest.raises(ValueError, match="altcount"):
         files.read_fillouts(spark, path, "tumor")
+
+
+def test_rows_that_begin_with_a_hash_stay_and_incomplete_files_are_refused(spark, tmp_path):
+    """Made-up rows: a gene named like a comment, and a file that lost a column the filter needs."""
+    lines = MAF.replace("G2\t", "#G2\t")
+    write(str(tmp_path / "m" / "x_Proj_Proj_1.muts.maf"), "#one more\n" + lines)
+    rows = files.read_call_files(spark, str(tmp_path / "m")).orderBy("line_no").collect()
+    assert [r["Hugo_Symbol"] for r in rows] == ["G1", "#G2", "G3"]
+    assert {r["batch_id"] for r in rows} == {"Proj_Proj_1"}
+    write(str(tmp_path / "m" / "Proj_2.muts.maf"), lines.replace("FILTER", "Filtered"))
+    with pytest.raises(ValueError, match="FILTER missing: .*Proj_2"):
+        files.read_call_files(spark, str(tmp_path / "m"))
+
+
+def count_file(**moved):
+    """A made-up file of the counting tool: 42 columns, counts at their places under names of their own."""
+    names = [f"x{i}" for i in range(1, 43)]
+    names[:5] = ["Chromosome", "Tumor_Sample_Barcode", "Start_Position", "Reference_Allele", "Tumor_Seq_Allele1"]
+    names[33], names[41] = "t_alt_count", "t_alt_count_forward"
+    values = ["1", "T1.bam", "7", "NA", "", *map(str, range(6, 43))]
+    values[38] = "0.25"
+    drop = moved.get("without")
+    return "\n".join("\t".join(v for i, v in enumerate(row, 1) if i != drop) for row in (names, values)) + "\n"
+
+
+def test_counts_by_place(spark, tmp_path):
+    folder = tmp_path / "Proj_1" / "fillout"
+    for role in ("tumor", "normal"):
+        write(str(folder / f"T1.{role}.per_sample_output_fo.maf"), count_file())
+    rows = files.read_count_files(spark, str(folder)).orderBy("sample_role").collect()
+    assert [r["sample_role"] for r in rows] == ["normal", "tumor"]
+    assert [rows[0][c] for c in ("refcount", "altcount", "totcount", "VF", "totcountFor", "refcountFor", "altcountFor")] == [
+        33, 34, 38, 0.25, 40, 41, 42]
+    assert [rows[0][c] for c in ("batch_id", "Tumor_Sample_Barcode", "Start_Position", "Reference_Allele", "Tumor_Seq_Allele1")
+            ] == ["Proj_1", "T1.bam", 7, None, ""]
+    for lost in (33, 38, 42):
+        write(str(folder / "T2.tumor.per_sample_output_fo.maf"), count_file(without=lost))
+        with pytest.raises(ValueError, match="T2.tumor"):
+            files.read_count_files(spark, str(folder))
