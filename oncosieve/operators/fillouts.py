@@ -157,3 +157,12 @@ def allele_fillout_counts(site_lists: DataFrame, observations: DataFrame) -> Dat
     names = ("totcount", "refcount", "altcount", "totcountFor", "refcountFor", "altcountFor")
     out = out.withColumns({c: F.coalesce(F.col(c), F.lit(0).cast("bigint")) for c in names})
     return out.select(*SITE_KEY, *names, safe_ratio(F.col("altcount"), F.col("totcount")).alias("VF"))
+
+
+def counts_as_fillouts(counts: DataFrame) -> DataFrame:
+    """Allele counts in the shape of delivered fillouts; a sample's counts serve it as a tumor and as a normal."""
+    rows = counts.select(
+        "batch_id", F.col("sample").alias("Tumor_Sample_Barcode"), F.col("chr").alias("Chromosome"),
+        F.col("pos").alias("Start_Position"), F.col("ref").alias("Reference_Allele"), F.col("alt").alias("Tumor_Seq_Allele1"),
+        *COUNT_COLUMNS, F.lit("counted").alias("source_file"), F.lit(0).cast("bigint").alias("line_no"))
+    return rows.withColumn("sample_role", F.lit("tumor")).union(rows.withColumn("sample_role", F.lit("normal")))

@@ -68,13 +68,15 @@ def _call_sites(current: DataFrame, where=None, shift: int = 0) -> DataFrame:
     )
 
 
-def record_subsets(current: DataFrame, vcf: DataFrame, sample_as: str = "sample") -> DataFrame:
+def record_subsets(current: DataFrame, vcf: DataFrame, sample_as: str = "sample", rescue: bool = False) -> DataFrame:
     """Caller records at the tumor's own call positions, labelled by kind.
 
     * ``site``: first-caller records at a call's (sample, chrom, start);
     * ``deletion``: first-caller records at the anchor base (start - 1) of a
       deletion call, reported at start (POS + 1);
-    * ``second``: second-caller records at an SNP call's position.
+    * ``second``: second-caller records at an SNP call's position;
+    * ``rescue``, if asked for: second-caller records at any call's position,
+      which is what the rescue of calls goes by.
 
     Semi-joins: a record appears once per kind however many calls match.
     """
@@ -90,9 +92,19 @@ def record_subsets(current: DataFrame, vcf: DataFrame, sample_as: str = "sample"
     cols = ["batch_id", "sample_id", "kind", "source_file", "line_no", "CHROM", "POS",
             "REF", "ALT", "FILTER", "INFO", "FORMAT", "SAMPLE"]
     stacked = site.select(cols).unionByName(deletion.select(cols)).unionByName(snv.select(cols))
+    if rescue:
+        stacked = stacked.unionByName(
+            second.join(_call_sites(current), keys, "left_semi").withColumn("kind", F.lit("rescue")).select(cols))
     return stacked.select("batch_id", F.col("sample_id").alias(sample_as), *cols[2:])
 
 
+def records_of_subsets(subsets: DataFrame) -> DataFrame:
+    """The records behind ``record_subsets``, each once and at its own position."""
+    own = F.col("POS") - F.when(F.col("kind") == "deletion", 1).otherwise(0)
+    return subsets.withColumn("POS", own).select(
+        "batch_id", "source_file", "line_no", *RECORD_COLUMNS).dropDuplicates(["batch_id", "source_file", "line_no"])
+
+
 def rescue_sites(vcf: DataFrame) -> DataFrame:
     """Sites where the second caller passed a record, with the record count."""
     return (second_caller(vcf).where(F.col("FILTER") == "PASS")

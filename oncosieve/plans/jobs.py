@@ -10,8 +10,11 @@ the last written table.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from oncosieve.operators import calls as calls_ops
 from oncosieve.operators import copy_number as cn
@@ -20,11 +23,14 @@ from oncosieve.operators import gene_level as gl
 from oncosieve.operators import purity as pu
 from oncosieve.operators import records as rec_ops
 from oncosieve.operators import verdicts as verdict_ops
+from oncosieve.plans.sql_parts import (
+    COUNTED_FILLOUTS_CTE, CURRENT_CALLS_CTE, FIRST_VERDICT_CTE, FLAGS_CTE, SECOND_ONLY_CTE, TAGGED_CTE,
+)
 from oncosieve.session import scratch_path
 from oncosieve.settings import DEFAULTS, Thresholds
 from oncosieve.sources.sinks import (
-    batch_ids, finished_batches, mark_finished, pending_only, read_partitioned, read_written, write_partitioned,
-    write_tsv,
+    batch_ids, finished_batches, is_written, mark_finished, pending_only, read_partitioned, read_written,
+    write_partitioned, write_tsv, written_values,
 )
 from oncosieve.sources.tables import TableSet
 
@@ -64,15 +70,86 @@ def run_mutation_filter(spark: SparkSession, folder: str, out: str, t: Threshold
     return sorted(pending)
 
 
-def read_tagged(spark: SparkSession, out: str) -> DataFrame:
-    return read_partitioned(spark, f"{out}/{TAGGED}")
+def read_tagged(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """The tagged calls written below ``out``; without any calls, an empty table with the same columns."""
+    if is_written(spark, f"{out}/{TAGGED}") and written_values(spark, f"{out}/{TAGGED}"):
+        return read_partitioned(spark, f"{out}/{TAGGED}")
+    tables = TableSet(spark, folder)
+    current = calls_ops.current_calls(tables.mutation_calls)
+    like = verdict_ops.tag_calls(current, *[current.select("batch_id", verdict_ops.var_tag().alias("var_tag"), F.lit("ok")
+                                                           .alias("removefinal"))] * 2)
+    columns = [f for f in like.schema if f.name != "batch_id"]
+    return spark.createDataFrame([], StructType([*columns, like.schema["batch_id"]]))
+
+
+SITE_LISTS = "site_lists"
+ALLELE_COUNTS = "allele_counts"
+CALLER_RECORDS = "caller_records"
+
+
+def run_filter_from_reads(spark: SparkSession, folder: str, out: str, t: Thresholds = DEFAULTS) -> list[str]:
+    """Tag calls with alleles counted from reads; return the batches that had no tagged calls yet.
+
+    Six tables are written one after another, per batch: the sites to count at,
+    the counts (also per sample), the caller records at calls, the verdicts of
+    both callers' calls, and the tagged calls. Each table has its own record of
+    finished batches, so a stopped run goes on with the first table that a batch
+    lacks, and a half-written one is written again.
+    """
+    tables = TableSet(spark, folder)
+    todo = batch_ids(pending_only(tables.mutation_calls, finished_batches(spark, f"{out}/{TAGGED}")))
+    if not todo:
+        return []
+    every_call = calls_ops.current_calls(tables.mutation_calls)
+
+    def written(name: str, build: Callable[[Callable[[DataFrame], DataFrame]], DataFrame], *keys: str) -> DataFrame:
+        path = f"{out}/{name}"
+        finished = set(finished_batches(spark, path))
+        missing = [batch for batch in todo if batch not in finished]
+        table = build(lambda df: df.where(F.col("batch_id").isin(missing or todo)))
+        if missing:
+            write_partitioned(table, path, "batch_id", *keys)
+            mark_finished(spark, path, missing)
+        return read_written(spark, path, table).where(F.col("batch_id").isin(todo))
+
+    sites = written(SITE_LISTS, lambda of: fill_ops.patient_site_lists(of(every_call), t))
+    counts = written(ALLELE_COUNTS, lambda of: fill_ops.allele_fillout_counts(of(sites), of(tables.read_observations)), "sample")
+    subsets = written(CALLER_RECORDS, lambda of: rec_ops.record_subsets(
+        of(every_call), of(tables.vcf_records), sample_as="tumor", rescue=True), "kind")
+    fillouts, records = fill_ops.counts_as_fillouts(counts), rec_ops.records_of_subsets(subsets)
+    first = written(FIRST_VERDICTS, lambda of: verdict_ops.first_caller_verdict(of(every_call), of(records), of(fillouts), t))
+    second = written(SECOND_VERDICTS, lambda of: verdict_ops.second_caller_only_verdicts(of(every_call), of(fillouts), t))
+    written(TAGGED, lambda of: verdict_ops.tag_calls(
+        of(every_call).withColumn("FILTER_in", F.col("FILTER")), of(first), of(second), t))
+    return todo
+
+
+def tag_calls_from_reads(spark: SparkSession, folder: str, t: Thresholds = DEFAULTS) -> DataFrame:
+    """Run the mutation filter from reads into a fresh shared folder; every call with its FILTER before and after."""
+    out = scratch_path(spark, "filter-from-reads")
+    run_filter_from_reads(spark, folder, out, t)
+    tagged = read_tagged(spark, folder, out)
+    if "FILTER_in" not in tagged.columns:
+        tagged = tagged.withColumn("FILTER_in", F.col("FILTER"))
+    return tagged.select("batch_id", "var_tag", "FILTER_in", "FILTER", "removefinal").distinct()
+
+
+TAG_CALLS_FROM_READS_SQL = "WITH" + CURRENT_CALLS_CTE + "," + FLAGS_CTE + "," + COUNTED_FILLOUTS_CTE + "," + (
+    FIRST_VERDICT_CTE + "," + SECOND_ONLY_CTE + "," + TAGGED_CTE) + """
+SELECT DISTINCT b.batch_id, b.Tumor_Sample_Barcode || ':' || b.Chromosome || ':' || b.Start_Position || ':' ||
+       b.End_Position || ':' || b.Reference_Allele || ':' || b.Tumor_Seq_Allele2 AS var_tag, b."FILTER" AS FILTER_in,
+       CASE WHEN r.var_tag IS NOT NULL AND b."FILTER" = 'PASS' THEN 'ccs_filter'
+            WHEN r.var_tag IS NOT NULL THEN b."FILTER" || ',ccs_filter' ELSE b."FILTER" END AS "FILTER",
+       CASE WHEN r.var_tag IS NOT NULL THEN 'remove' ELSE 'ok' END AS removefinal
+FROM base b LEFT JOIN removed r ON r.batch_id = b.batch_id AND r.var_tag = b.Tumor_Sample_Barcode || ':' || b.Chromosome
+  || ':' || b.Start_Position || ':' || b.End_Position || ':' || b.Reference_Allele || ':' || b.Tumor_Seq_Allele2"""
 
 
 def mutation_post_filter(spark: SparkSession, folder: str, t: Thresholds = DEFAULTS) -> DataFrame:
     """Run the whole mutation filter into a fresh folder of the shared folder; the tagged calls."""
     out = scratch_path(spark, "mutation-filter")
     run_mutation_filter(spark, folder, out, t)
-    return read_tagged(spark, out)
+    return read_tagged(spark, folder, out)
 
 
 def mutation_filter_restart(spark: SparkSession, folder: str, t: Thresholds = DEFAULTS) -> DataFrame:
@@ -83,7 +160,7 @@ def mutation_filter_restart(spark: SparkSession, folder: str, t: Thresholds = DE
     again = run_mutation_filter(spark, folder, out, t)
     if again:
         raise RuntimeError(f"finished batches were processed again: {again}")
-    return read_tagged(spark, out)
+    return read_tagged(spark, folder, out)
 
 
 def write_patient_site_lists(spark: SparkSession, folder: str, out: str,
@@ -226,7 +303,7 @@ def gene_level_calls(spark: SparkSession, folder: str) -> DataFrame:
     return write_gene_level_calls(spark, folder, scratch_path(spark, "gene-level"))
 
 
-__all__ = ["run_mutation_filter", "read_tagged", "mutation_post_filter", "mutation_filter_restart",
+__all__ = ["run_mutation_filter", "run_filter_from_reads", "tag_calls_from_reads", "read_tagged", "mutation_post_filter", "mutation_filter_restart",
            "write_patient_site_lists", "write_allele_counts", "write_record_subsets",
            "write_second_caller_only", "write_gene_level_calls", "run_cna_filter", "export_tsv",
            "run_gene_filter_from_segments", "filter_genes_from_segments",

@@ -200,3 +200,22 @@ tagged AS (
   FROM base b
   LEFT JOIN removed r ON r.batch_id = b.batch_id AND r.var_tag = """ + _var_tag("b") + """
 )"""
+
+# Fillouts counted from the reads at every site of a patient. Needs CURRENT_CALLS_CTE; stands in for FIRST_FILLOUTS_CTE.
+COUNTED_FILLOUTS_CTE = """
+sites AS (SELECT DISTINCT batch_id, substr(Tumor_Sample_Barcode, 1, 10) AS patient, Chromosome,
+                 Start_Position, Reference_Allele, Tumor_Seq_Allele2 FROM cur),
+samples AS (
+  SELECT DISTINCT batch_id, substr(Tumor_Sample_Barcode, 1, 10) AS patient, Tumor_Sample_Barcode AS sample FROM cur
+  UNION
+  SELECT DISTINCT batch_id, substr(Tumor_Sample_Barcode, 1, 10), Matched_Norm_Sample_Barcode FROM cur),
+lists AS (SELECT * FROM sites JOIN (SELECT DISTINCT * FROM samples) USING (batch_id, patient)),
+ff AS (
+  SELECT l.batch_id, r.sample_role, l.sample AS barcode, l.Chromosome, l.Start_Position, l.Reference_Allele,
+         l.Tumor_Seq_Allele2 AS Tumor_Seq_Allele1, count(*) FILTER (WHERE o.alt_seen) AS altcount,
+         count(*) FILTER (WHERE o.alt_seen AND o.is_forward) AS altcountFor
+  FROM lists l CROSS JOIN (VALUES ('tumor'), ('normal')) AS r(sample_role)
+  LEFT JOIN read_observations o
+    ON o.batch_id = l.batch_id AND o.sample = l.sample AND o.chr = l.Chromosome AND o.pos = l.Start_Position
+   AND o.ref = l.Reference_Allele AND o.alt = l.Tumor_Seq_Allele2
+  GROUP BY ALL)"""

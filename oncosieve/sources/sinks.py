@@ -22,9 +22,17 @@ def write_partitioned(df: DataFrame, path: str, *partition_cols: str) -> None:
        .partitionBy(*partition_cols).parquet(path))
 
 
+def is_written(spark: SparkSession, path: str) -> bool:
+    """Whether anything was ever written to ``path``; a write without rows may leave no folder."""
+    fs, jpath = _hadoop_fs(spark, path)
+    return fs.exists(jpath)
+
+
 def read_written(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
     """Read back a table written by ``write_partitioned`` with the schema of ``like``
-    (an empty write leaves no data file to infer a schema from)."""
+    (an empty write leaves no data file to infer a schema from, or no folder at all)."""
+    if not is_written(spark, path):
+        return spark.createDataFrame([], like.schema)
     return spark.read.schema(like.schema).parquet(path).select(*like.columns)
 
 

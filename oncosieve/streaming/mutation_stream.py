@@ -56,7 +56,7 @@ def update_mutation_filter(spark: SparkSession, folder: str, stream: DataFrame,
             retag_batches(spark, folder, all_landed, touched, out, t)
 
     run_available(stream, handle, f"{out}/checkpoint")
-    return read_tagged(spark, out)
+    return read_tagged(spark, folder, out)
 
 
 def mutation_filter_stream(spark: SparkSession, folder: str, t: Thresholds = DEFAULTS) -> DataFrame:
