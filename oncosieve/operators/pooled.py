@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oncosieve.operators.purity import clean_pairs
+from oncosieve.session import sized_broadcast
 
 
 def _files(table: DataFrame) -> DataFrame:
@@ -39,4 +40,4 @@ def fit_file_batches(pairs: DataFrame, table: DataFrame, kind: str) -> DataFrame
 def in_batches(table: DataFrame, file_batches: DataFrame) -> DataFrame:
     """``table`` with the batches of its files; rows of a file in several batches are in each of them."""
     owned = file_batches.where("batch_id IS NOT NULL").select("source_file", "batch_id")
-    return table.drop("batch_id").join(owned, "source_file").select(*table.columns)
+    return table.drop("batch_id").join(sized_broadcast(owned), "source_file").select(*table.columns)

@@ -20,9 +20,11 @@ from oncosieve.operators import calls as calls_ops
 from oncosieve.operators import copy_number as cn
 from oncosieve.operators import fillouts as fill_ops
 from oncosieve.operators import gene_level as gl
+from oncosieve.operators import pooled
 from oncosieve.operators import purity as pu
 from oncosieve.operators import records as rec_ops
 from oncosieve.operators import verdicts as verdict_ops
+from oncosieve.operators.qc import missing_caller_files
 from oncosieve.plans.sql_parts import (
     COUNTED_FILLOUTS_CTE, CURRENT_CALLS_CTE, FIRST_VERDICT_CTE, FLAGS_CTE, SECOND_ONLY_CTE, TAGGED_CTE,
 )
@@ -39,15 +41,31 @@ FIRST_VERDICTS = "first_caller_verdicts"
 SECOND_VERDICTS = "second_caller_only"
 
 
+def pooled_tables(spark: SparkSession, folder: str) -> TableSet:
+    """The tables of ``folder`` where the caller and fit files of all batches lie together.
+
+    What these files' rows say of their batch is ignored: a caller file belongs
+    to the batches with calls of its tumor, a fit file to those that list its pair.
+    """
+    tables = TableSet(spark, folder)
+    current = calls_ops.current_calls(tables.mutation_calls)
+    tables.vcf_records = pooled.in_batches(tables.vcf_records, pooled.caller_file_batches(current, tables.vcf_records))
+    for name, kind in (("purity_reports", "purity"), ("cn_segments", "segments")):
+        table = getattr(tables, name)
+        setattr(tables, name, pooled.in_batches(table, pooled.fit_file_batches(tables.sample_pairs, table, kind)))
+    return tables
+
+
 def run_mutation_filter(spark: SparkSession, folder: str, out: str, t: Thresholds = DEFAULTS,
-                        calls: DataFrame | None = None) -> list[str]:
+                        calls: DataFrame | None = None, tables: TableSet | None = None) -> list[str]:
     """Tag the calls of every batch without finished output; return the batches processed.
 
     Finished batches (those recorded as such with the ``tagged_calls``) are
     left untouched, so a stopped run resumes where it stopped. ``calls``
-    overrides the call table (used by the streaming job).
+    overrides the call table (used by the streaming job), ``tables`` all of
+    them, as ``pooled_tables`` gives them.
     """
-    tables = TableSet(spark, folder)
+    tables = tables or TableSet(spark, folder)
     finished = finished_batches(spark, f"{out}/{TAGGED}")
     raw = pending_only(tables.mutation_calls if calls is None else calls, finished)
     pending = batch_ids(raw)
@@ -208,9 +226,9 @@ def write_second_caller_only(spark: SparkSession, folder: str, out: str,
     return read_written(spark, out, verdicts)
 
 
-def write_gene_level_calls(spark: SparkSession, folder: str, out: str) -> DataFrame:
+def write_gene_level_calls(spark: SparkSession, folder: str, out: str, tables: TableSet | None = None) -> DataFrame:
     """Gene-level table (best overlapping first-run segment per gene and pair) per batch."""
-    tables = TableSet(spark, folder)
+    tables = tables or TableSet(spark, folder)
     calls = gl.gene_level_calls(tables.cn_segments, tables.gene_targets, tables.sample_pairs)
     write_partitioned(calls, out, "batch_id")
     return read_written(spark, out, calls)
@@ -231,14 +249,15 @@ def run_cna_filter(spark: SparkSession, folder: str, out: str, t: Thresholds = D
     return read_written(spark, f"{out}/filtered_genes", final)
 
 
-def run_gene_filter_from_segments(spark: SparkSession, folder: str, out: str, t: Thresholds = DEFAULTS) -> DataFrame:
+def run_gene_filter_from_segments(spark: SparkSession, folder: str, out: str, t: Thresholds = DEFAULTS,
+                                  tables: TableSet | None = None) -> DataFrame:
     """The whole copy-number job, from fitted segments to filtered genes and the review list, written per batch.
 
     Each tumor/normal pair is filtered on its own: the pair stands in the
     tumor's place until the results are written.
     """
-    tables = TableSet(spark, folder)
-    genes = write_gene_level_calls(spark, folder, f"{out}/gene_level")
+    tables = tables or TableSet(spark, folder)
+    genes = write_gene_level_calls(spark, folder, f"{out}/gene_level", tables)
     pair = F.struct("Tumor_Sample_Barcode", "normal")
     cuts = pu.purity_by_pair(tables.purity_reports, t).withColumnsRenamed({"T": "Tumor_Sample_Barcode", "N": "normal"})
     filtered = cn.filter_gene_calls(
@@ -260,6 +279,38 @@ def filter_genes_from_segments(spark: SparkSession, folder: str, t: Thresholds =
         "batch_id", "Tumor_Sample_Barcode", "normal", "Hugo_Symbol", "FACETS_CALL", "FACETS_CNA")
 
 
+def run_pooled_cohort(spark: SparkSession, folder: str, out: str, t: Thresholds = DEFAULTS) -> DataFrame:
+    """Both filters for every batch, with the caller and fit files of all batches in one folder; one row per tumor.
+
+    Besides the filters' own tables, two reports are written: ``unclaimed_files``
+    that belong to no batch, and ``missing_caller_files`` of tumors with calls.
+    Tumors are those with calls and those that the pairing files list.
+    """
+    tables, plain = pooled_tables(spark, folder), TableSet(spark, folder)
+    current = calls_ops.current_calls(tables.mutation_calls)
+    run_mutation_filter(spark, folder, out, t, tables=tables)
+    genes = run_gene_filter_from_segments(spark, folder, out, t, tables)
+    files = (pooled.caller_file_batches(current, plain.vcf_records)
+             .union(pooled.fit_file_batches(plain.sample_pairs, plain.purity_reports, "purity"))
+             .union(pooled.fit_file_batches(plain.sample_pairs, plain.cn_segments, "segments")))
+    files.where("batch_id IS NULL").drop("batch_id").write.mode("overwrite").parquet(f"{out}/unclaimed_files")
+    missing_caller_files(current, tables.vcf_records).write.mode("overwrite").parquet(f"{out}/missing_caller_files")
+
+    key, none = ["batch_id", "Tumor_Sample_Barcode"], F.lit(0).cast("bigint")
+    removed = F.when(F.col("removefinal") == "remove", F.col("var_tag"))
+    calls = read_tagged(spark, folder, out).groupBy(*key).agg(
+        F.count_distinct("var_tag").alias("calls"), F.count_distinct(removed).alias("removed"))
+    genes = genes.groupBy(*key).agg(F.count("*").alias("genes"), F.count_if(F.col("FACETS_CALL") == t.filter_tag).alias("filtered"))
+    listed = pu.clean_pairs(tables.sample_pairs).select("batch_id", F.col("T").alias("Tumor_Sample_Barcode")).distinct()
+    return calls.join(listed, key, "full").join(genes, key, "left").select(
+        *key, *[F.coalesce(c, none).alias(c) for c in ("calls", "removed", "genes", "filtered")])
+
+
+def filter_pooled_cohort(spark: SparkSession, folder: str, t: Thresholds = DEFAULTS) -> DataFrame:
+    """Run both filters over pooled files into a fresh shared folder; what they removed of each tumor."""
+    return run_pooled_cohort(spark, folder, scratch_path(spark, "pooled-cohort"), t)
+
+
 def export_tsv(spark: SparkSession, table: str, out: str, partition_col: str = "batch_id") -> None:
     """Export a table written by one of the jobs as tab-separated text, one
     folder per batch, with the delivered files' column names."""
@@ -303,7 +354,7 @@ def gene_level_calls(spark: SparkSession, folder: str) -> DataFrame:
     return write_gene_level_calls(spark, folder, scratch_path(spark, "gene-level"))
 
 
-__all__ = ["run_mutation_filter", "run_filter_from_reads", "tag_calls_from_reads", "read_tagged", "mutation_post_filter", "mutation_filter_restart",
+__all__ = ["pooled_tables", "run_pooled_cohort", "filter_pooled_cohort", "run_mutation_filter", "run_filter_from_reads", "tag_calls_from_reads", "read_tagged", "mutation_post_filter", "mutation_filter_restart",
            "write_patient_site_lists", "write_allele_counts", "write_record_subsets",
            "write_second_caller_only", "write_gene_level_calls", "run_cna_filter", "export_tsv",
            "run_gene_filter_from_segments", "filter_genes_from_segments",

@@ -7,10 +7,10 @@ import os
 import pytest
 
 from helpers import assert_matches_sql
-from oncosieve.plans import copy_number, findings, jobs, mutation, reports
+from oncosieve.plans import copy_number, findings, jobs, mutation, releases, reports
 from oncosieve.streaming import allele_counts, call_counts
 
-MODULES = (mutation, copy_number, findings, reports, jobs, call_counts, allele_counts)
+MODULES = (mutation, copy_number, findings, reports, jobs, releases, call_counts, allele_counts)
 
 
 def _pairs():

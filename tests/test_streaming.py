@@ -1,12 +1,17 @@
 """Streaming jobs: arrival in several files, replacement of a delivery, and
 restart from saved progress without double counting (made-up rows)."""
 
+import re
+
+import pytest
 from builders import T0, T1, call, cohort, table, write_folder
 from oncosieve.plans import mutation
+from oncosieve.sources.sinks import finished_batches
+from oncosieve.streaming import allele_counts
 from oncosieve.streaming.allele_counts import stream_allele_counts, update_allele_counts
 from oncosieve.streaming.call_counts import update_call_counts
 from oncosieve.streaming.common import file_stream
-from oncosieve.streaming.mutation_stream import mutation_filter_stream, update_mutation_filter
+from oncosieve.streaming.mutation_stream import landed_calls, mutation_filter_stream, update_mutation_filter
 
 
 def land(spark, folder, name, table_name, rows):
@@ -51,6 +56,49 @@ def test_allele_counts_resume_without_double_counting(spark, workdir):
     assert (got["totcount"], got["altcount"], got["altcountFor"]) == (4, 3, 2)
 
 
+def test_compacted_counts_survive_a_stop(spark, workdir, monkeypatch):
+    """Compaction stops before it is recorded; then counts go on as before, and later ones replace what they add up."""
+    source, state = f"{workdir}/reads", f"{workdir}/state"
+    read = dict(sample="S1", chr="1", pos=10, ref="A", alt="C", ref_seen=False, alt_seen=True, is_forward=True,
+                mapq=60, batch_id="B1")
+
+    def update(turn):
+        land(spark, source, f"r{turn}", "read_observations", [read] * turn)
+        return update_allele_counts(spark, file_stream(spark, f"{source}/*", "read_observations"), state, compact_after=1)
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    assert update(1).first()["totcount"] == 1
+    with monkeypatch.context() as patch:
+        patch.setattr(allele_counts, "mark_finished", stop)
+        with pytest.raises(KeyboardInterrupt):
+            update(2)
+    assert finished_batches(spark, f"{state}/compacted") == []
+    assert allele_counts.merge_counts(allele_counts.counted_so_far(spark, state)[0]).first()["totcount"] == 3
+    total = 3
+    for turn in range(3, 7):
+        total += turn
+        assert update(turn).first()["totcount"] == total
+        partials, newer = allele_counts.counted_so_far(spark, state)
+        assert len(newer) <= 1 and len(partials.inputFiles()) <= 2
+
+
+def test_only_touched_batches_are_read_again(spark, workdir):
+    arrivals, out = f"{workdir}/arrivals", f"{workdir}/out"
+    folder = write_folder(spark, f"{workdir}/in", {})
+    rows = [call(i, i, batch_id=b, source_file=f"/m/{b}") for i, b in enumerate(["007", "B2", None], 1)]
+    land(spark, arrivals, "d1", "mutation_calls", rows)
+    schema = table(spark, "mutation_calls", []).schema
+    tagged = update_mutation_filter(spark, folder, file_stream(spark, f"{arrivals}/*", "mutation_calls"), out)
+    assert sorted(r["batch_id"] for r in tagged.collect()) == ["007", "B2"]
+    landed = landed_calls(spark, f"{out}/landed_calls", schema, ["007"])
+    assert [r["batch_id"] for r in landed.collect()] == ["007"] and landed.schema.names == schema.names
+    plan = landed._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^\]]*batch_id", plan)
+    assert landed.selectExpr("count(*)").first()[0] == 1
+
+
 def tagged_rows(df, columns):
     return sorted(tuple(r) for r in df.select(*columns).collect())
 
