@@ -39,7 +39,7 @@ def test_only_batches_with_new_deliveries_are_tagged_again(spark, workdir, monke
             update(first + later)
     before = {row[1]: row[2] for row in start if row[0] == "B1"}
     found = update(first + later)
-    assert [(b, pos, change) for b, pos, _, change in found] == [
+    assert sorted((b, pos, change) for b, pos, _, change in found) == [
         ("B1", "100", "added"), ("B1", "100", "withdrawn"), ("B1", "300", "withdrawn"), ("B1", "700", "added")]
     assert {pos: name for _, pos, name, change in found if change == "withdrawn"} == before
     assert set(spark.read.parquet(f"{out}/tagged_calls/batch_id=B2").inputFiles()) == untouched
