@@ -4,11 +4,10 @@ from __future__ import annotations
 
 import os
 from functools import lru_cache
-
-import numpy as np
+from struct import pack
 
 WORD_VOCABULARY = "word_bpe_49k.json"
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 300_000
 
 
 def default_tokenizer() -> str:
@@ -32,12 +31,13 @@ class WordIds(dict):
         self.tokenizer = Tokenizer.from_file(path)
 
     def __missing__(self, piece: str) -> bytes:
+        # Words with a mark or capitals aren't kept themselves: they follow from the plain word.
         if piece[-1:] in (".", ",") and piece[-2:-1].lower().isalpha():  # a lower-cased İ ends in an accent
-            ids = self[piece[:-1]] + self[piece[-1]]
-        elif piece.isascii() and "<|" not in piece and (small := piece.lower()) != piece:
-            ids = self[small]
-        else:
-            ids = np.array(self.tokenizer.encode(piece, add_special_tokens=False).ids, "<u4").tobytes()
+            return self[piece[:-1]] + self[piece[-1]]
+        if piece.isascii() and "<|" not in piece and (small := piece.lower()) != piece:
+            return self[small]
+        ids = self.tokenizer.encode(piece, add_special_tokens=False).ids
+        ids = pack(f"<{len(ids)}I", *ids)
         if len(self) < CACHED_WORDS and len(piece) < 64:
             self[piece] = ids
         return ids
