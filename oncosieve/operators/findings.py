@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from oncosieve.functions import is_member
+from oncosieve.functions import is_member, safe_ratio
 from oncosieve.operators.calls import ALLELE, var_tag
 from oncosieve.operators.copy_number import AMP_CALLS, HOMDEL, small_reference, tumor_suppressors
 from oncosieve.operators.fillouts import fillout_keep_first
+from oncosieve.operators.gene_level import first_fit_run
 from oncosieve.settings import DEFAULTS, Thresholds
 
 
@@ -96,3 +97,50 @@ def patient_shared_mutations(current: DataFrame, fillouts: DataFrame, t: Thresho
     return per_site.join(tumors, patient).select(
         *patient, *site, "tumors", "called", "seen", (F.col("tumors") - F.col("_counted")).alias("uncounted"),
         "normals_over3")
+
+
+def mutation_copies(kept: DataFrame, segments: DataFrame, purity: DataFrame) -> DataFrame:
+    """Kept calls with the copy number at their site and how many copies per tumor cell carry them.
+
+    A call's segments are those of its pair's first fit run. The number of
+    copies corrects the share of mutated reads for purity and for the site's
+    copies in tumor and normal cells; it is missing where any of them is.
+    """
+    pair = F.concat("Tumor_Sample_Barcode", F.lit("__"), "Matched_Norm_Sample_Barcode")
+    first = first_fit_run(segments).select("batch_id", "sample", "source_file")
+    spans = segments.join(first, ["batch_id", "sample", "source_file"], "left_semi").select(
+        "batch_id", "sample", F.col("chr").alias("Chromosome"), "seg_start", "seg_end", "tcn_em", "lcn_em").distinct()
+    calls = kept.select("batch_id", "var_tag", "Tumor_Sample_Barcode", "Matched_Norm_Sample_Barcode", "Chromosome",
+                        "Start_Position", "t_alt_count", "t_depth").distinct().withColumn("sample", pair)
+    on = ["batch_id", "sample", "Chromosome"]
+    within = F.col("Start_Position").between(F.col("s.seg_start"), F.col("s.seg_end"))
+    sited = calls.alias("c").join(spans.alias("s"), [F.col(f"c.{c}") == F.col(f"s.{c}") for c in on] + [within], "left").select(
+        "c.*", "tcn_em", "lcn_em")
+    purity = purity.select("batch_id", F.col("T").alias("Tumor_Sample_Barcode"), F.col("N").alias("Matched_Norm_Sample_Barcode"),
+                           "purity")
+    p = F.col("purity")
+    copies = safe_ratio(F.col("t_alt_count"), F.col("t_depth")) * safe_ratio(p * F.col("tcn_em") + 2 * (1 - p), p)
+    return sited.join(purity, ["batch_id", "Tumor_Sample_Barcode", "Matched_Norm_Sample_Barcode"], "left").select(
+        "batch_id", "var_tag", "Matched_Norm_Sample_Barcode", "t_alt_count", "t_depth", "tcn_em", "lcn_em", "purity",
+        copies.alias("mutation_copies")).distinct()
+
+
+def seen_in_other_normals(kept: DataFrame, fillouts: DataFrame, t: Thresholds = DEFAULTS) -> DataFrame:
+    """Kept calls outside the hotspots whose allele the normals of other patients show too.
+
+    ``counted`` patients had reads counted at the allele, ``shown`` of them in a
+    normal with more than ``normal_alt_reads`` alternate ones. Patients are
+    summed up per allele first and the call's own one is taken off, so an allele
+    called in many patients is never paired with all of them.
+    """
+    panel = fillout_keep_first(fillouts.where(F.col("sample_role") == "normal")).select(
+        "Chromosome", "Start_Position", "Reference_Allele", F.col("Tumor_Seq_Allele1").alias("Tumor_Seq_Allele2"),
+        F.substring("barcode", 1, t.patient_prefix).alias("patient"), (F.col("altcount") > t.normal_alt_reads).alias("shows"))
+    patients = panel.groupBy(*ALLELE, "patient").agg(F.max("shows").alias("own_shows"))
+    everyone = patients.groupBy(*ALLELE).agg(F.count("*").alias("all_counted"), F.count_if("own_shows").alias("all_shown"))
+    calls = kept.where(~F.col("hotspot_whitelist")).select(
+        "batch_id", "var_tag", *ALLELE, F.substring("Tumor_Sample_Barcode", 1, t.patient_prefix).alias("patient")).distinct()
+    own = F.col("own_shows")
+    return calls.join(everyone, list(ALLELE)).join(patients, [*ALLELE, "patient"], "left").select(
+        "batch_id", "var_tag", (F.col("all_counted") - own.isNotNull().cast("bigint")).alias("counted"),
+        (F.col("all_shown") - F.coalesce(own, F.lit(False)).cast("bigint")).alias("shown")).where("shown >= 1")

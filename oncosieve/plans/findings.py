@@ -9,7 +9,7 @@ from oncosieve.operators import findings, pooled
 from oncosieve.operators import purity as pu
 from oncosieve.operators import verdicts as verdict_ops
 from oncosieve.operators.calls import current_calls
-from oncosieve.plans.copy_number import FILTER_CTE
+from oncosieve.plans.copy_number import FILTER_CTE, PURITY_CTE
 from oncosieve.plans.sql_parts import (
     CURRENT_CALLS_CTE, FIRST_FILLOUTS_CTE, FIRST_VERDICT_CTE, FLAGS_CTE, SECOND_ONLY_CTE, TAGGED_CTE,
 )
@@ -140,3 +140,38 @@ FROM files f LEFT JOIN claims c ON c.batch_id IS NOT NULL AND c.owner =
   CASE WHEN f.kind IN ('first', 'second') THEN split_part(split_part(f.source_file, '/', -1), '.', 1)
        ELSE split_part(f.source_file, '/', -3) END
 WHERE f.kind IS NOT NULL AND f.source_file IS NOT NULL"""
+
+
+def mutation_copy_numbers(spark: SparkSession, folder: str, t: Thresholds = DEFAULTS) -> DataFrame:
+    """Copy number, purity and mutated copies per tumor cell of every mutation that survived the filter."""
+    tables = TableSet(spark, folder)
+    return findings.mutation_copies(findings.kept_calls(*_judged(tables, t)), tables.cn_segments,
+                                    pu.purity_by_pair(tables.purity_reports, t))
+
+
+MUTATION_COPY_NUMBERS_SQL = _KEPT + "," + PURITY_CTE + """,
+fr AS (SELECT batch_id, sample, min(source_file) AS first_file FROM cn_segments GROUP BY ALL),
+seg AS (SELECT c.* FROM cn_segments c JOIN fr ON c.batch_id = fr.batch_id AND c.sample = fr.sample AND c.source_file = fr.first_file)
+SELECT DISTINCT k.batch_id, k.var_tag, k.Matched_Norm_Sample_Barcode, k.t_alt_count, k.t_depth, s.tcn_em, s.lcn_em, pp.purity,
+       k.t_alt_count::DOUBLE / nullif(k.t_depth, 0) * ((pp.purity * s.tcn_em + 2 * (1 - pp.purity)) / nullif(pp.purity, 0))
+         AS mutation_copies
+FROM kept k
+LEFT JOIN seg s ON s.batch_id = k.batch_id AND s.sample = k.Tumor_Sample_Barcode || '__' || k.Matched_Norm_Sample_Barcode
+ AND s.chr = k.Chromosome AND k.Start_Position BETWEEN s.seg_start AND s.seg_end
+LEFT JOIN pp ON pp.batch_id = k.batch_id AND pp.T = k.Tumor_Sample_Barcode AND pp.N = k.Matched_Norm_Sample_Barcode"""
+
+
+def normal_panel_artifacts(spark: SparkSession, folder: str, t: Thresholds = DEFAULTS) -> DataFrame:
+    """Surviving calls whose allele also shows in the normals of other patients, as artifacts do."""
+    tables = TableSet(spark, folder)
+    return findings.seen_in_other_normals(findings.kept_calls(*_judged(tables, t)), tables.allele_fillouts, t)
+
+
+NORMAL_PANEL_ARTIFACTS_SQL = _KEPT + """
+SELECT k.batch_id, k.var_tag, count(DISTINCT substr(f.barcode, 1, 10))::BIGINT AS counted,
+       (count(DISTINCT substr(f.barcode, 1, 10)) FILTER (WHERE f.altcount > 3))::BIGINT AS shown
+FROM kept k JOIN ff f ON f.sample_role = 'normal' AND f.Chromosome = k.Chromosome AND f.Start_Position = k.Start_Position
+ AND f.Reference_Allele = k.Reference_Allele AND f.Tumor_Seq_Allele1 = k.Tumor_Seq_Allele2
+ AND substr(f.barcode, 1, 10) <> substr(k.Tumor_Sample_Barcode, 1, 10)
+WHERE NOT k.hotspot_whitelist GROUP BY ALL
+HAVING count(*) FILTER (WHERE f.altcount > 3) > 0"""
