@@ -168,7 +168,8 @@ def _links(single: DataFrame, cosine: float) -> DataFrame:
         "label", F.col("a.id").alias("id"), F.col("b.id").alias("other_id"))
     work = pairs.join(tiles.select("label", "id", "rows"), ["label", "id"]).join(
         tiles.select("label", F.col("id").alias("other_id"), F.col("rows").alias("other_rows")),
-        ["label", "other_id"]).select((F.col("id") == F.col("other_id")).alias("own"), "rows", "other_rows")
+        ["label", "other_id"]).select((F.col("id") == F.col("other_id")).alias("own"), "rows", "other_rows",
+                                      F.xxhash64("label", "id", "other_id").alias("dealt"))
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         def read(rows: list) -> tuple[np.ndarray, ...]:
@@ -189,7 +190,8 @@ def _links(single: DataFrame, cosine: float) -> DataFrame:
                     yield pd.DataFrame(links, columns=["low", "other"]).assign(same=None, n=None)[
                         ["same", "n", "low", "other"]]
 
-    return work.repartition(F.xxhash64(F.rand(1))).mapInPandas(compare, "same long, n long, low long, other long")
+    # Dealt by what they are, so that a task run again deals them as before.
+    return work.repartition("dealt").drop("dealt").mapInPandas(compare, "same long, n long, low long, other long")
 
 
 def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
