@@ -236,6 +236,16 @@ def filter_gene_calls(genes: DataFrame, lookup: DataFrame, cuts: DataFrame,
     return numeric_call(focal_filter(out, t), lookup, t, mark)
 
 
+def filter_pair_calls(genes: DataFrame, lookup: DataFrame, purity: DataFrame, t: Thresholds = DEFAULTS) -> DataFrame:
+    """``filter_gene_calls`` for gene rows that also carry a ``normal``: each tumor/normal pair counts as a tumor of its own."""
+    pair = F.struct("Tumor_Sample_Barcode", "normal")
+    cuts = purity.withColumnsRenamed({"T": "Tumor_Sample_Barcode", "N": "normal"}).select(
+        "batch_id", pair.alias("Tumor_Sample_Barcode"), "CFcut")
+    filtered = filter_gene_calls(genes.withColumn("Tumor_Sample_Barcode", pair).drop("normal"), lookup, cuts, t)
+    return filtered.withColumns({"normal": F.col("Tumor_Sample_Barcode.normal"),
+                                 "Tumor_Sample_Barcode": F.col("Tumor_Sample_Barcode.Tumor_Sample_Barcode")})
+
+
 def call_changes(numbered: DataFrame) -> DataFrame:
     """Per batch: genes by original call and new filtered call (NULL kept as its own value)."""
     return (numbered.groupBy("batch_id", F.col("FACETS_CALL").alias("FACETS_CALL_original"),

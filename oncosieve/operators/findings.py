@@ -144,3 +144,24 @@ def seen_in_other_normals(kept: DataFrame, fillouts: DataFrame, t: Thresholds =
     return calls.join(everyone, list(ALLELE)).join(patients, [*ALLELE, "patient"], "left").select(
         "batch_id", "var_tag", (F.col("all_counted") - own.isNotNull().cast("bigint")).alias("counted"),
         (F.col("all_shown") - F.coalesce(own, F.lit(False)).cast("bigint")).alias("shown")).where("shown >= 1")
+
+
+def call_agreement(first: DataFrame, second: DataFrame) -> DataFrame:
+    """Per tumor/normal pair: how far the filtered gene calls of two separate fits agree.
+
+    ``first`` has one call per tumor and gene, ``second`` one per pair and
+    gene, both as ``FACETS_CALL_em``. Only genes that both fits have are
+    compared. Amplifications and deep deletions are events; an event is shared
+    if both fits amplify or both delete the gene. Few shared events among many
+    tell of a fit that can't be trusted.
+    """
+    key = ["batch_id", "Tumor_Sample_Barcode", "Hugo_Symbol"]
+    genes = first.select(*key, F.col("FACETS_CALL_em").alias("one")).join(
+        second.select(*key, "normal", F.col("FACETS_CALL_em").alias("two")), key)
+    amplified = [is_member(F.col(c), AMP_CALLS) for c in ("one", "two")]
+    deleted = [is_member(F.col(c), (HOMDEL,)) for c in ("one", "two")]
+    return genes.groupBy("batch_id", "Tumor_Sample_Barcode", "normal").agg(
+        F.count("*").alias("genes"), F.count_if(F.col("one").eqNullSafe(F.col("two"))).alias("same"),
+        F.count_if(amplified[0] | deleted[0]).alias("events_first"),
+        F.count_if(amplified[1] | deleted[1]).alias("events_second"),
+        F.count_if((amplified[0] & amplified[1]) | (deleted[0] & deleted[1])).alias("events_both"))

@@ -320,3 +320,15 @@ r AS (SELECT *, row_number() OVER (PARTITION BY batch_id, T, N, Hugo_Symbol ORDE
 SELECT batch_id, T AS Tumor_Sample_Barcode, N AS normal, Hugo_Symbol, chr, seg_start, seg_end,
        tcn_em, lcn_em, cf_em
 FROM r WHERE rn = 1"""
+
+# The filter chain over gene-level calls. A pair takes the tumor's place: its barcodes, joined, stand for
+# the tumor in the gene rows, in the pairing lines and in the folder names of the fit reports.
+FILTERED_PAIRS_SQL = "WITH pair_genes AS (" + GENE_LEVEL_CALLS_SQL + """),
+gene_cna AS (SELECT * REPLACE (Tumor_Sample_Barcode || '||' || normal AS Tumor_Sample_Barcode) FROM pair_genes),
+sample_pairs AS (SELECT batch_id, N, T || '||' || N AS T FROM main.sample_pairs WHERE N <> 'na' AND T <> 'na'),
+purity_reports AS (
+  SELECT * REPLACE (regexp_replace(source_file, '([^/]+?)__([^/]+)(/[^/]+/[^/]+)$', '\\1||\\2__\\2\\3') AS source_file)
+  FROM main.purity_reports),""" + FILTER_CTE + """
+SELECT batch_id, split_part(Tumor_Sample_Barcode, '||', 1) AS Tumor_Sample_Barcode, normal, Hugo_Symbol,
+       call_filtered AS FACETS_CALL, FACETS_CNA_em AS FACETS_CNA
+FROM numbered"""

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from oncosieve.operators import copy_number as cn
-from oncosieve.operators import findings, pooled
+from oncosieve.operators import findings, gene_level, pooled
 from oncosieve.operators import purity as pu
 from oncosieve.operators import verdicts as verdict_ops
 from oncosieve.operators.calls import current_calls
-from oncosieve.plans.copy_number import FILTER_CTE, PURITY_CTE
+from oncosieve.plans.copy_number import FILTER_CTE, FILTERED_PAIRS_SQL, PURITY_CTE
 from oncosieve.plans.sql_parts import (
     CURRENT_CALLS_CTE, FIRST_FILLOUTS_CTE, FIRST_VERDICT_CTE, FLAGS_CTE, SECOND_ONLY_CTE, TAGGED_CTE,
 )
@@ -175,3 +175,26 @@ FROM kept k JOIN ff f ON f.sample_role = 'normal' AND f.Chromosome = k.Chromosom
  AND substr(f.barcode, 1, 10) <> substr(k.Tumor_Sample_Barcode, 1, 10)
 WHERE NOT k.hotspot_whitelist GROUP BY ALL
 HAVING count(*) FILTER (WHERE f.altcount > 3) > 0"""
+
+
+def copy_number_agreement(spark: SparkSession, folder: str, t: Thresholds = DEFAULTS) -> DataFrame:
+    """How far the given gene calls and those from fitted segments agree after the focal filter, pair by pair."""
+    tables = TableSet(spark, folder)
+    cuts = pu.fitted_cuts(tables.sample_pairs, tables.purity_reports, t)
+    first = cn.filter_gene_calls(tables.gene_cna, tables.cn_call_lookup, cuts, t)
+    genes = gene_level.gene_level_calls(tables.cn_segments, tables.gene_targets, tables.sample_pairs)
+    second = cn.filter_pair_calls(genes, tables.cn_call_lookup, pu.purity_by_pair(tables.purity_reports, t), t)
+    return findings.call_agreement(first, second)
+
+
+COPY_NUMBER_AGREEMENT_SQL = "WITH one AS (WITH" + FILTER_CTE + """ SELECT * FROM numbered),
+two AS (""" + FILTERED_PAIRS_SQL + """),
+compared AS (
+  SELECT two.batch_id, two.Tumor_Sample_Barcode, two.normal, one.call_filtered AS a, two.FACETS_CALL AS b,
+         CASE WHEN a IN ('AMP', 'AMP (LOH)', 'AMP (BALANCED)') THEN 'up' WHEN a = 'HOMDEL' THEN 'down' END AS event_a,
+         CASE WHEN b IN ('AMP', 'AMP (LOH)', 'AMP (BALANCED)') THEN 'up' WHEN b = 'HOMDEL' THEN 'down' END AS event_b
+  FROM one JOIN two ON one.batch_id = two.batch_id AND one.Tumor_Sample_Barcode = two.Tumor_Sample_Barcode
+   AND one.Hugo_Symbol = two.Hugo_Symbol)
+SELECT batch_id, Tumor_Sample_Barcode, normal, count(*) AS genes, count(*) FILTER (WHERE a IS NOT DISTINCT FROM b) AS same,
+       count(event_a) AS events_first, count(event_b) AS events_second, count(*) FILTER (WHERE event_a = event_b) AS events_both
+FROM compared GROUP BY ALL"""

@@ -25,6 +25,7 @@ from oncosieve.operators import purity as pu
 from oncosieve.operators import records as rec_ops
 from oncosieve.operators import verdicts as verdict_ops
 from oncosieve.operators.qc import missing_caller_files
+from oncosieve.plans.copy_number import FILTERED_PAIRS_SQL
 from oncosieve.plans.sql_parts import (
     COUNTED_FILLOUTS_CTE, CURRENT_CALLS_CTE, FIRST_VERDICT_CTE, FLAGS_CTE, SECOND_ONLY_CTE, TAGGED_CTE,
 )
@@ -253,18 +254,11 @@ def run_gene_filter_from_segments(spark: SparkSession, folder: str, out: str, t:
                                   tables: TableSet | None = None) -> DataFrame:
     """The whole copy-number job, from fitted segments to filtered genes and the review list, written per batch.
 
-    Each tumor/normal pair is filtered on its own: the pair stands in the
-    tumor's place until the results are written.
+    Each tumor/normal pair is filtered on its own.
     """
     tables = tables or TableSet(spark, folder)
     genes = write_gene_level_calls(spark, folder, f"{out}/gene_level", tables)
-    pair = F.struct("Tumor_Sample_Barcode", "normal")
-    cuts = pu.purity_by_pair(tables.purity_reports, t).withColumnsRenamed({"T": "Tumor_Sample_Barcode", "N": "normal"})
-    filtered = cn.filter_gene_calls(
-        genes.withColumn("Tumor_Sample_Barcode", pair).drop("normal"), tables.cn_call_lookup,
-        cuts.select("batch_id", pair.alias("Tumor_Sample_Barcode"), "CFcut"), t)
-    filtered = filtered.withColumns({"normal": F.col("Tumor_Sample_Barcode.normal"),
-                                     "Tumor_Sample_Barcode": F.col("Tumor_Sample_Barcode.Tumor_Sample_Barcode")})
+    filtered = cn.filter_pair_calls(genes, tables.cn_call_lookup, pu.purity_by_pair(tables.purity_reports, t), t)
     write_partitioned(filtered, f"{out}/working", "batch_id")
     working = read_written(spark, f"{out}/working", filtered)
     final = cn.final_gene_table(working, genes.columns)
@@ -279,6 +273,9 @@ def filter_genes_from_segments(spark: SparkSession, folder: str, t: Thresholds =
         "batch_id", "Tumor_Sample_Barcode", "normal", "Hugo_Symbol", "FACETS_CALL", "FACETS_CNA")
 
 
+FILTER_GENES_FROM_SEGMENTS_SQL = FILTERED_PAIRS_SQL
+
+
 def run_pooled_cohort(spark: SparkSession, folder: str, out: str, t: Thresholds = DEFAULTS) -> DataFrame:
     """Both filters for every batch, with the caller and fit files of all batches in one folder; one row per tumor.
 
