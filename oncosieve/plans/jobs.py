@@ -40,6 +40,8 @@ from oncosieve.sources.tables import TableSet
 TAGGED = "tagged_calls"
 FIRST_VERDICTS = "first_caller_verdicts"
 SECOND_VERDICTS = "second_caller_only"
+RUN_COUNTS = "run_counts"
+COUNTED = ("calls", "removed", "removed_only_here", "passing")
 
 
 def pooled_tables(spark: SparkSession, folder: str) -> TableSet:
@@ -64,7 +66,9 @@ def run_mutation_filter(spark: SparkSession, folder: str, out: str, t: Threshold
     Finished batches (those recorded as such with the ``tagged_calls``) are
     left untouched, so a stopped run resumes where it stopped. ``calls``
     overrides the call table (used by the streaming job), ``tables`` all of
-    them, as ``pooled_tables`` gives them.
+    them, as ``pooled_tables`` gives them. Each run adds a row to ``run_counts``:
+    its batches, their calls, those removed, those removed by this filter only, and
+    those that pass, all counted while the calls are written.
     """
     tables = tables or TableSet(spark, folder)
     finished = finished_batches(spark, f"{out}/{TAGGED}")
@@ -84,8 +88,13 @@ def run_mutation_filter(spark: SparkSession, folder: str, out: str, t: Threshold
     first_w = read_written(spark, f"{out}/{FIRST_VERDICTS}", first).where(F.col("batch_id").isin(pending))
     second_w = read_written(spark, f"{out}/{SECOND_VERDICTS}", second).where(F.col("batch_id").isin(pending))
     tagged = verdict_ops.tag_calls(current, first_w, second_w, t)
-    write_partitioned(tagged, f"{out}/{TAGGED}", "batch_id")
+    removed = F.col("removefinal") == "remove"
+    counts = write_partitioned(
+        tagged, f"{out}/{TAGGED}", "batch_id", calls=F.count("*"), removed=F.count_if(removed),
+        passing=F.count_if(F.col("FILTER") == "PASS"), removed_only_here=F.count_if(removed & (F.col("FILTER") == t.filter_tag)))
     mark_finished(spark, f"{out}/{TAGGED}", pending)
+    spark.createDataFrame([(sorted(pending), *(counts[c] for c in COUNTED))], "batches array<string>, " + ", ".join(
+        f"{c} long" for c in COUNTED)).write.mode("append").parquet(f"{out}/{RUN_COUNTS}")
     return sorted(pending)
 
 

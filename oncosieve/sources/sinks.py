@@ -10,16 +10,24 @@ its own, written after the whole write has returned.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 
-def write_partitioned(df: DataFrame, path: str, *partition_cols: str) -> None:
-    """Overwrite only the partitions present in ``df``."""
+def write_partitioned(df: DataFrame, path: str, *partition_cols: str, **counts: Column) -> dict[str, int]:
+    """Overwrite only the partitions present in ``df``.
+
+    ``counts`` are named aggregates over the written rows. They are gathered by
+    the tasks that write, so they cost no pass of their own, and returned.
+    """
     # Rows of a partition meet before the write, in files that follow its size; large ones are split.
-    (df.hint("rebalance", *partition_cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy(*partition_cols).parquet(path))
+    rows, seen = df.hint("rebalance", *partition_cols), Observation()
+    if counts:
+        rows = rows.observe(seen, *(value.alias(name) for name, value in counts.items()))
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(*partition_cols).parquet(path))
+    return seen.get if counts else {}
 
 
 def is_written(spark: SparkSession, path: str) -> bool:

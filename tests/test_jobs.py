@@ -121,3 +121,14 @@ def test_pooled_records_find_their_batches(spark, sf001):
     pooled_records = tables.vcf_records.withColumn("batch_id", lit("pool"))
     found = in_batches(pooled_records, caller_file_batches(current, pooled_records))
     same_rows(record_subsets(current, found, "tumor"), record_subsets(current, tables.vcf_records, "tumor"))
+
+
+def test_run_counts_are_those_of_the_tagged_calls(spark, small, workdir):
+    jobs.run_mutation_filter(spark, small, workdir)
+    tagged = jobs.read_tagged(spark, small, workdir)
+    assert jobs.run_mutation_filter(spark, small, workdir) == []
+    runs = spark.read.parquet(f"{workdir}/{jobs.RUN_COUNTS}").collect()
+    assert [tuple(r) for r in runs] == [(
+        batches_of(tagged), tagged.count(), tagged.where("removefinal = 'remove'").count(),
+        tagged.where("FILTER = 'ccs_filter'").count(), tagged.where("FILTER = 'PASS'").count())]
+    assert runs[0]["removed"] > 0

@@ -5,6 +5,7 @@ import pytest
 
 from builders import record, table
 from oncosieve.operators import copy_number as cn
+from oncosieve.operators import findings
 from oncosieve.operators.flags import with_record_flags
 from oncosieve.operators.records import caller_records
 from oncosieve.operators.verdicts import first_caller_decided_by, first_caller_removefinal, with_diagnostics
@@ -244,3 +245,15 @@ def test_diagnostic_lines(spark):
     got = [tuple(r) for r in with_diagnostics(df).select("remove", "strandfiltnew", "removenew", "strandtog")
            .collect()]
     assert got == [want for _, want in DIAGNOSTIC_LINES]
+
+
+def test_agreement_of_two_fits(spark):
+    """Genes missing in either fit don't count; missing calls equal each other and are no events."""
+    one = [("A", "AMP"), ("B", "HOMDEL"), ("C", None), ("D", "AMP (LOH)"), ("E", "HOMDEL"), ("F", "AMP")]
+    two = [("A", "AMP (LOH)"), ("B", "HOMDEL"), ("C", None), ("D", "HOMDEL"), ("E", None), ("G", "AMP")]
+    first = spark.createDataFrame([("b", "t", *r) for r in one], "batch_id string, Tumor_Sample_Barcode string, "
+                                  "Hugo_Symbol string, FACETS_CALL_em string")
+    second = spark.createDataFrame([("b", "t", n, *r) for n in ("n1", "n2") for r in two], "batch_id string, "
+                                   "Tumor_Sample_Barcode string, normal string, Hugo_Symbol string, FACETS_CALL_em string")
+    found = findings.call_agreement(first, second).orderBy("normal").collect()
+    assert [tuple(r) for r in found] == [("b", "t", n, 5, 2, 4, 3, 2) for n in ("n1", "n2")]
