@@ -85,7 +85,8 @@ def linked(one: np.ndarray, other: np.ndarray, cosine: float) -> tuple[np.ndarra
         bound = rest_one[a, end] * rest_other[b, end] if end < dims else 0
         keep = so_far + bound >= cosine - SLACK
         a, b, so_far = a[keep], b[keep], so_far[keep]
-    return a, b
+    reached = so_far >= cosine  # the slack only guards the bounds
+    return a[reached], b[reached]
 
 
 def near_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
