@@ -339,14 +339,21 @@ def allele_fillout_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def caller_record_subsets(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the caller-record subsets per batch and kind into a fresh shared folder; the records."""
+    """Write the caller-record subsets per batch and kind into a fresh shared folder; the records.
+
+    Their columns ``sample`` and ``SAMPLE`` differ in case only. Spark writes
+    such a table, and reads it again, only in a session that tells names apart
+    by case, so this session does from here on.
+    """
     out = scratch_path(spark, "record-subsets")
     write_record_subsets(spark, folder, out)
     tables = TableSet(spark, folder)
     current = calls_ops.current_calls(tables.mutation_calls)
     like = rec_ops.record_subsets(current, tables.vcf_records, sample_as="tumor")
     columns = rec_ops.record_subsets(current, tables.vcf_records).columns
-    return read_written(spark, out, like).select(*like.columns).toDF(*columns)
+    records = read_written(spark, out, like).toDF(*columns)
+    spark.conf.set("spark.sql.caseSensitive", "true")
+    return records
 
 
 def second_caller_only_verdicts(spark: SparkSession, folder: str) -> DataFrame:

@@ -132,3 +132,11 @@ def test_run_counts_are_those_of_the_tagged_calls(spark, small, workdir):
         batches_of(tagged), tagged.count(), tagged.where("removefinal = 'remove'").count(),
         tagged.where("FILTER = 'ccs_filter'").count(), tagged.where("FILTER = 'PASS'").count())]
     assert runs[0]["removed"] > 0
+
+
+def test_caller_record_subsets_can_be_written_and_read(spark, small, workdir):
+    records = jobs.caller_record_subsets(spark, small)
+    records.write.parquet(workdir)
+    written = spark.read.parquet(workdir)
+    assert written.columns == records.columns and {"sample", "SAMPLE"} <= set(written.columns)
+    assert written.exceptAll(records).count() == 0 and written.count() == records.count() > 0
