@@ -4,8 +4,9 @@ Frequent words have Huffman codes; all others share one code and are told apart
 by their counts. Each bit is predicted in three hashed contexts: its place in the
 code tree with the last very common word (which gives away the language), with
 the last word, and with the last two. The predictions are log odds, added up with
-weights that a gate picks by the bit's depth. Each document starts from fitted
-weights and refines them as it is read, block by block, from the errors made.
+weights that a gate picks by the bit's depth. Each document starts from weights
+fitted on all training documents and refines them as it is read, block by block,
+from the errors made.
 """
 
 from __future__ import annotations
@@ -47,7 +48,10 @@ class CodeBook:
     hashes: np.ndarray
     common: np.ndarray  # 1 .. COMMON_WORDS for the most frequent words, else 0
     lengths: np.ndarray
-    codes: np.ndarray
+    begins: np.ndarray  # where the bits of each code begin in the arrays below
+    bit: np.ndarray
+    gate: np.ndarray
+    node: np.ndarray  # hash of the place in the code tree that the bit is read at
 
     @classmethod
     def of(cls, hashes: np.ndarray, counts: np.ndarray, others: int) -> CodeBook:
@@ -63,7 +67,13 @@ class CodeBook:
         rank = np.arange(len(hashes))
         common = np.where(rank < COMMON_WORDS, rank + 1, 0)[order]
         order = np.append(order, len(hashes))
-        return cls(np.sort(hashes), np.append(common, 0), lengths[order], codes[order])
+        lengths, codes = lengths[order], codes[order]
+        begins = np.cumsum(lengths) - lengths
+        depth = np.arange(lengths.sum()) - np.repeat(begins, lengths)
+        left, path = np.repeat(lengths, lengths) - depth, np.repeat(codes, lengths)
+        node = ((np.int64(1) << depth) | (path >> left)).astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93)
+        return cls(np.sort(hashes), np.append(common, 0), lengths, begins, ((path >> (left - 1)) & 1).astype(np.int8),
+                   np.minimum(depth // 2, GATES - 1).astype(np.int8), node)
 
     def find(self, words: np.ndarray) -> np.ndarray:
         """Number of each word's code; the last for words without one of their own."""
@@ -101,23 +111,21 @@ def bits(book: CodeBook, words: np.ndarray, starts: np.ndarray) -> Bits:
 
     lengths = book.lengths[code]
     word = np.repeat(place, lengths)
-    depth = np.arange(len(word)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-    left = np.repeat(lengths, lengths) - depth
-    path = np.repeat(book.codes[code], lengths)
-    node = ((np.int64(1) << depth) | (path >> left)).astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93)
+    at = np.arange(len(word)) - np.repeat(np.cumsum(lengths) - lengths - book.begins[code], lengths)
+    node = book.node[at]
     down = np.uint64(64 - SLOT_BITS)
     slots = []
     for context in contexts:
         mixed = (np.repeat(context, lengths) ^ node) * np.uint64(0xFF51AFD7ED558CCD)
         slots.append((mixed >> down).astype(np.int32))
-    return Bits(word, ((path >> (left - 1)) & 1).astype(np.int8), np.minimum(depth // 2, GATES - 1), slots)
+    return Bits(word, book.bit[at], book.gate[at], slots)
 
 
-def count_bits(found: Bits, counts: np.ndarray) -> None:
-    """Add zeros and ones to ``counts[context, slot * 2 + bit]``."""
+def count_bits(found: Bits, half: np.ndarray, counts: np.ndarray) -> None:
+    """Add zeros and ones to ``counts[half, context, slot * 2 + bit]``; ``half`` is that of each bit's document."""
+    first = half.astype(np.int64) * counts[0].size + found.bit
     for context, slots in enumerate(found.slots):
-        counts[context] += np.bincount(slots.astype(np.int64) * 2 + found.bit, minlength=counts.shape[1]).astype(
-            counts.dtype)
+        np.add.at(counts.reshape(-1), first + (slots.astype(np.int64) * 2 + context * counts.shape[2]), np.uint32(1))
 
 
 def log_odds(counts: np.ndarray) -> np.ndarray:
@@ -130,6 +138,31 @@ def start_weights() -> np.ndarray:
     return np.tile(np.array([0.6, 0.3, 0.1, 0.0]), (GATES, 1))
 
 
+def weight_terms(found: Bits, half: np.ndarray, odds: np.ndarray) -> np.ndarray:
+    """Slope (first column) and curvature, by gate, of the log probability of all bits at the start weights.
+
+    ``odds[half]`` are those that each half of the documents has taught. A
+    document is predicted from the half that it does not belong to.
+    """
+    first = (1 - half.astype(np.int32)) * np.int32(odds[0].size)
+    terms = np.zeros((GATES, CONTEXTS + 1, CONTEXTS + 2))
+    for gate, weights in enumerate(start_weights().astype(np.float32)):
+        own = np.flatnonzero(found.gate == gate)
+        x = np.ones((CONTEXTS + 1, len(own)), np.float32)
+        for context, slots in enumerate(found.slots):
+            x[context] = odds.reshape(-1)[first[own] + slots[own] + np.int32(context * odds.shape[2])]
+        chance = 1 / (1 + np.exp(-(weights @ x)))
+        terms[gate, :, 0] = x @ (found.bit[own] - chance)
+        terms[gate, :, 1:] = (x * (chance * (1 - chance))) @ x.T
+    return terms
+
+
+def fitted_weights(terms: np.ndarray) -> np.ndarray:
+    """The start weights, moved by one Newton step on the summed ``weight_terms``; few bits move them little."""
+    steps = np.linalg.solve(terms[:, :, 1:] + 200 * np.eye(CONTEXTS + 1), terms[:, :, :1])
+    return (start_weights() + steps[:, :, 0]).round(6)
+
+
 def read(found: Bits, odds: np.ndarray, weights: np.ndarray, starts: np.ndarray, n_words: int
          ) -> tuple[np.ndarray, np.ndarray]:
     """Natural log probability of each document, and each document's weights after it.
@@ -139,11 +172,12 @@ def read(found: Bits, odds: np.ndarray, weights: np.ndarray, starts: np.ndarray,
     """
     doc_of = np.searchsorted(starts, np.arange(n_words), side="right") - 1
     block = (np.arange(n_words) - starts[doc_of]) // BLOCK_WORDS
+    block = block.astype(np.min_scalar_type(block.max(initial=0)))  # small numbers sort faster
     order = np.argsort(block[found.word], kind="stable")
     ends = np.cumsum(np.bincount(block[found.word])) if len(order) else np.zeros(0, np.int64)
     own = np.tile(weights, (len(starts), 1))
     row = (doc_of[found.word] * GATES + found.gate)[order]
-    inputs = [odds[c][s[order]] for c, s in enumerate(found.slots)]
+    inputs = [odds[c][s[order]].astype(np.float64) for c, s in enumerate(found.slots)]
     sign = found.bit[order] * 2.0 - 1
     total = np.zeros(len(starts))
     begin = 0
@@ -152,9 +186,10 @@ def read(found: Bits, odds: np.ndarray, weights: np.ndarray, starts: np.ndarray,
         x = [v[begin:end] for v in inputs]
         side = sign[begin:end]
         mixed = own[at, CONTEXTS] + sum(own[at, c] * v for c, v in enumerate(x))
-        cost = np.logaddexp(0, -side * mixed)
-        total -= np.bincount(at // GATES, cost, len(starts))
-        error = side * -np.expm1(-cost)  # the bit less its predicted probability
+        right = side * mixed
+        small = np.exp(-np.abs(right))
+        total -= np.bincount(at // GATES, np.log(1 + small) - np.minimum(right, 0), len(starts))
+        error = side * np.where(right > 0, small, 1) / (1 + small)  # the bit less its predicted probability
         for c, v in enumerate([*x, np.ones(end - begin)]):
             own[:, c] += 0.5 * np.bincount(at, error * v, len(own)) / (np.bincount(at, v * v, len(own)) + 200)
         begin = end

@@ -4,6 +4,8 @@ Words are counted over all training documents. The counts of the most frequent
 ones, a bounded number, go to every task; the few other words of a document meet
 their counts in a join. The bit statistics of the mixing model (``bit_model``)
 have a fixed size; each task gathers its own, and Spark adds them up in blocks.
+Every training document is counted, and every one also helps to fit the weights
+that the contexts are mixed with: each half is predicted from the other half.
 """
 
 from __future__ import annotations
@@ -12,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oncosieve.llm import bit_model
@@ -22,7 +24,6 @@ from oncosieve.llm.language import held_out
 
 HEAD_WORDS = 1 << 20
 CODED_WORDS = 1 << 14
-WEIGHT_DOCS = 400  # training documents that the first weights are fitted on, and the bit statistics leave out
 BLOCKS = 256
 
 
@@ -74,10 +75,22 @@ def frequent_words(counts: DataFrame, most: int = HEAD_WORDS) -> tuple[np.ndarra
     return words[order], n[order]
 
 
+def _halves() -> Column:
+    """0 or 1, the same for equal texts: a copy must not be predicted from its copies."""
+    return F.pmod(F.xxhash64("text"), F.lit(2)).cast("byte").alias("half")
+
+
+def _coded(some: pa.RecordBatch, book: bit_model.CodeBook) -> tuple[bit_model.Bits, np.ndarray]:
+    """Bits of the texts, and the half that each bit's document is in."""
+    words, starts = _words(some.column("text"))
+    found = bit_model.bits(book, words, starts)
+    return found, np.repeat(some.column("half").to_numpy(), np.diff(np.append(starts, len(words))))[found.word]
+
+
 def bit_counts(docs: DataFrame, book: bit_model.CodeBook) -> np.ndarray:
-    """Zeros and ones in every context slot over all texts."""
+    """Zeros and ones in every context slot over all texts, for each half of them."""
     shared = docs.sparkSession.sparkContext.broadcast(book)
-    shape = (bit_model.CONTEXTS, 2 << bit_model.SLOT_BITS)
+    shape = (2, bit_model.CONTEXTS, 2 << bit_model.SLOT_BITS)
 
     def blocks(held: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
         for block, counts in held.items():
@@ -88,7 +101,7 @@ def bit_counts(docs: DataFrame, book: bit_model.CodeBook) -> np.ndarray:
         total = np.zeros(shape, np.uint32)
         for batch in batches:
             for some in slices(batch, most=1 << 19):
-                bit_model.count_bits(bit_model.bits(shared.value, *_words(some.column("text"))), total)
+                bit_model.count_bits(*_coded(some, shared.value), total)
         yield from blocks(dict(enumerate(total.reshape(BLOCKS, -1))))
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -99,7 +112,7 @@ def bit_counts(docs: DataFrame, book: bit_model.CodeBook) -> np.ndarray:
                 held[block] = held[block] + counts if block in held else counts
         yield from blocks(held)
 
-    parts = docs.select("text").mapInArrow(count, "block int, counts binary").repartition("block").mapInArrow(
+    parts = docs.select("text", _halves()).mapInArrow(count, "block int, counts binary").repartition("block").mapInArrow(
         add, "block int, counts binary")
     total = np.zeros(shape, np.uint32)
     for row in parts.toLocalIterator():
@@ -107,14 +120,25 @@ def bit_counts(docs: DataFrame, book: bit_model.CodeBook) -> np.ndarray:
     return total
 
 
-def _fit_weights(texts: list[str], book: bit_model.CodeBook, odds: np.ndarray) -> np.ndarray:
-    """Weights that a few documents, read one after another, lead to."""
-    weights = bit_model.start_weights()
-    for start in range(0, len(texts), 20):
-        words, starts = _words(pa.array(texts[start:start + 20], pa.string()))
-        found = bit_model.bits(book, words, starts)
-        weights = bit_model.read(found, odds, weights, starts, len(words))[1].mean(0)
-    return weights
+def fit_weights(docs: DataFrame, book: bit_model.CodeBook, counts: np.ndarray) -> np.ndarray:
+    """Weights that suit all texts, each predicted from the counts of the half that it is not in."""
+    odds = np.stack([bit_model.log_odds(half).astype(np.float16) for half in counts])
+    shared = docs.sparkSession.sparkContext.broadcast((book, odds))
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        terms = np.zeros((bit_model.GATES, bit_model.CONTEXTS + 1, bit_model.CONTEXTS + 2))
+        for batch in batches:
+            for some in slices(batch, most=1 << 19):
+                found, half = _coded(some, shared.value[0])
+                terms += bit_model.weight_terms(found, half, shared.value[1])
+        yield pa.record_batch([pa.array(range(terms.size), pa.int32()), pa.array(terms.reshape(-1))], names=["place", "term"])
+
+    terms = np.zeros((bit_model.GATES, bit_model.CONTEXTS + 1, bit_model.CONTEXTS + 2))
+    for row in docs.select("text", _halves()).mapInArrow(add, "place int, term double").groupBy("place").agg(
+            F.sum("term").alias("term")).collect():
+        terms.reshape(-1)[row["place"]] = row["term"]
+    shared.unpersist()
+    return bit_model.fitted_weights(terms)
 
 
 def score(docs: DataFrame, training: DataFrame) -> DataFrame:
@@ -129,12 +153,9 @@ def score(docs: DataFrame, training: DataFrame) -> DataFrame:
     head, head_counts = frequent_words(counts)
     coded = min(CODED_WORDS, len(head))
     book = bit_model.CodeBook.of(head[:coded], head_counts[:coded], n_all - int(head_counts[:coded].sum()))
-    sample = [r[0] for r in training.where("text IS NOT NULL AND doc_id IS NOT NULL").select("doc_id").orderBy(
-        F.xxhash64("doc_id")).limit(WEIGHT_DOCS).collect()]
-    in_sample = F.coalesce(F.col("doc_id").isin(sample), F.lit(False))
-    odds = bit_model.log_odds(bit_counts(training.where(~in_sample), book))
-    texts = [r[0] for r in training.where(in_sample).select("text").limit(2 * WEIGHT_DOCS).toLocalIterator()]
-    weights = _fit_weights(texts, book, odds)
+    seen = bit_counts(training, book)
+    weights = fit_weights(training, book, seen)
+    odds = bit_model.log_odds(seen.sum(0))
 
     order = np.argsort(head)
     # What the words without a code of their own sum up to, each with half a count more, and one unseen word.

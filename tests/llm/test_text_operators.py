@@ -7,6 +7,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -406,3 +407,19 @@ def test_model_beats_word_counts_on_held_out_text(spark, sf001, docs, none):
     assert found[0] > found[1]
     assert scoring.score(docs, docs).count() == docs.count()
     assert scoring.score(none, none).count() == 0
+
+
+def test_every_training_text_teaches_the_word_model(spark):
+    """Made-up sentences, in an order that only the contexts know: the word counts are the same for any order."""
+    rng = random.Random(4)
+    rows = [(i, " ".join(f"a{n} b{n} c{n}" for n in rng.choices(range(9), k=30))) for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    counts = scoring.word_counts(docs)
+    hashes, n = scoring.frequent_words(counts)
+    book = bit_model.CodeBook.of(hashes, n, 0)
+    bits = sum(len(bit_model.bits(book, *scoring._words(pa.array([text]))).bit) for _, text in rows)
+    seen = scoring.bit_counts(docs, book)
+    assert seen.sum() == bits * bit_model.CONTEXTS and seen[0].any() and seen[1].any()
+    assert not np.allclose(scoring.fit_weights(docs, book, seen), bit_model.start_weights(), atol=0.01)
+    found = scoring.score(docs, docs).agg(F.sum("score"), F.sum("base_score")).first()
+    assert found[0] > 0.6 * found[1]
