@@ -25,9 +25,9 @@ from oncosieve.llm.common import read_table, row_key, stored
 from oncosieve.llm.hashing import lower, slices, text_bytes
 from oncosieve.session import sized_broadcast
 
-TRAINING_DOCS = 2_000  # labelled documents per language that the filters are fitted on, at most
 MEASURED_DOCS = 30  # labelled documents that a bound on a language's scores needs, at least
 FILTER_GRAMS = 20_000
+HELD_GRAMS = 1_000_000  # counted n-grams that a task gathers before it adds up those that are equal
 SLOT_BITS = 20
 KEY_BROADCAST_ROWS = 500_000
 UNDETERMINED = "und"
@@ -56,43 +56,76 @@ def _slots(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _labelled(docs: DataFrame) -> DataFrame:
-    """Up to ``TRAINING_DOCS`` documents per language, those with the lowest hashes, written once.
-
-    Hashes are spread evenly, so a bound that follows from a language's number of
-    documents leaves few more than wanted, and only their texts are ranked.
-    """
-    known = docs.where((F.col("lang") != UNDETERMINED) & F.col("text").isNotNull()).select("doc_id", "text", "lang")
-    per_lang = sized_broadcast(known.groupBy("lang").agg(F.count("*").alias("n")))
-    place = F.xxhash64("doc_id", "text")
-    near = (place / 2.0 ** 64 + 0.5) * F.col("n") <= 1.2 * TRAINING_DOCS + 100
-    order = Window.partitionBy("lang").orderBy(place, "doc_id")
-    return stored(known.join(per_lang, "lang").where(near).withColumn("place", F.row_number().over(order))
-                  .where(F.col("place") <= TRAINING_DOCS).select("doc_id", "text", "lang"), "labelled")
+    return docs.where((F.col("lang") != UNDETERMINED) & F.col("text").isNotNull())
 
 
-def fit(docs: DataFrame) -> LanguageFilters:
-    """Filters for all languages of ``docs(doc_id, text, lang)``.
+def _gram_counts(docs: DataFrame, part: Column) -> DataFrame:
+    """How often each n-gram occurs in all labelled texts of a language: lang, part, gram, n.
 
-    Fitted on up to ``TRAINING_DOCS`` documents per language. Rows without text
-    or language, or labelled ``und``, are not used.
+    ``part`` is a boolean that splits the documents; each part is counted on its own.
     """
-    sample = _labelled(docs)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict[tuple[str, bool], list[tuple[np.ndarray, np.ndarray]]] = {}
+
+        def add_up() -> int:
+            for key, found in held.items():
+                grams, n = (np.concatenate(x) for x in zip(*found))
+                order = np.argsort(grams)
+                grams = grams[order]
+                first = np.flatnonzero(np.concatenate(([True], grams[1:] != grams[:-1])))
+                held[key] = [(grams[first], np.add.reduceat(n[order], first))]
+            return sum(len(found[0][0]) for found in held.values())
+
+        def rows() -> Iterator[pa.RecordBatch]:
+            for (lang, part), [(grams, n)] in held.items():
+                yield pa.record_batch({"lang": pa.repeat(lang, len(n)), "part": pa.repeat(part, len(n)),
+                                       "gram": grams.astype(np.int64), "n": n})
+            held.clear()
+
+        size = 0
         for batch in batches:
             for some in slices(batch):
-                langs = np.array(some.column("lang").to_pylist())
+                keys = list(zip(some.column("lang").to_pylist(), some.column("part").to_pylist()))
                 grams, start, end = _grams(*text_bytes(some.column("text")))
-                for lang in np.unique(langs):
-                    own = [grams[a:b] for a, b, x in zip(start, end, langs) if x == lang]
-                    found, n = np.unique(np.concatenate(own), return_counts=True)
-                    yield pa.record_batch({"lang": pa.array([str(lang)] * len(found), pa.string()),
-                                           "gram": found.astype(np.int64), "n": n.astype(np.int64)})
-
-    counts = stored(sample.select("text", "lang").mapInArrow(count, "lang string, gram long, n long").groupBy(
-        "lang", "gram").agg(F.sum("n").alias("n")), "language-grams")
-    top = Window.partitionBy("lang").orderBy(F.desc("n"), "gram")
-    kept = counts.withColumn("place", F.row_number().over(top)).where(F.col("place") <= FILTER_GRAMS).toArrow().to_pandas()
+                own: dict[tuple[str, bool], list[np.ndarray]] = {}
+                for key, a, b in zip(keys, start.tolist(), end.tolist()):
+                    own.setdefault(key, []).append(grams[a:b])
+                for key, texts in own.items():
+                    found, n = np.unique(np.concatenate(texts), return_counts=True)
+                    if len(found):
+                        held.setdefault(key, []).append((found, n))
+                        size += len(found)
+                if size > HELD_GRAMS:
+                    size = add_up()
+                    if size > HELD_GRAMS // 2:
+                        yield from rows()
+                        size = 0
+        add_up()
+        yield from rows()
+
+    return stored(_labelled(docs).select("text", "lang", part.alias("part")).mapInArrow(
+        count, "lang string, part boolean, gram long, n long").groupBy("lang", "part", "gram").agg(
+        F.sum("n").alias("n")), "language-grams")
+
+
+def fit(docs: DataFrame) -> LanguageFilters:
+    """Filters for all languages of ``docs(text, lang)``, from all of its texts.
+
+    Rows without text or language, or labelled ``und``, are not used.
+    """
+    return _filters(_gram_counts(docs, F.lit(False)))
+
+
+def _most_frequent(counts: DataFrame, *by: str | Column) -> DataFrame:
+    order = Window.partitionBy(*by).orderBy(F.desc("n"), "gram")
+    return counts.withColumn("place", F.row_number().over(order)).where(F.col("place") <= FILTER_GRAMS)
+
+
+def _filters(counts: DataFrame) -> LanguageFilters:
+    """Filters from the n-grams of each language, each listed once."""
+    # Many tasks rank shares of a language's n-grams first, so that the last ranking is a bounded one.
+    kept = _most_frequent(_most_frequent(counts, "lang", F.col("gram") % 61), "lang").toArrow().to_pandas()
     totals = {r["lang"]: r["n"] for r in counts.groupBy("lang").agg(F.sum("n").alias("n")).collect()}
     languages = sorted(totals)
     number = {lang: i for i, lang in enumerate(languages)}
@@ -164,32 +197,34 @@ def held_out(folds: int, fold: int = 1) -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold, F.lit(False))
 
 
-def _reach(text: Column) -> Column:
-    """The score with what chance may have taken from it, which is more the shorter the text."""
-    return F.col("score") + 2 / F.sqrt(F.greatest(F.octet_length(text), F.lit(1)))
+def _reach(size: Column) -> Column:
+    """The score with what chance may have taken from it, which is more the fewer bytes the text has."""
+    return F.col("score") + 2 / F.sqrt(F.greatest(size, F.lit(1)))
 
 
 def in_learned_languages(docs: DataFrame) -> DataFrame:
     """Rows of ``docs`` whose text has letters and is in a language that the labels teach.
 
-    What a language's texts reach is measured on labelled documents that the
-    filters for it were not fitted on. A text goes when it reaches less than
-    half of what all but a hundredth of them do. Languages with fewer than
+    What a language's texts reach is measured on all labelled documents of one
+    fold, by filters fitted on all the others. A text goes when it reaches less
+    than half of what all but a hundredth of them do. Languages with fewer than
     ``MEASURED_DOCS`` such documents set no bound, and without any labels
     every text with a letter stays.
     """
-    filters = fit(docs)
+    counts = _gram_counts(docs, held_out(3))
+    filters = _filters(counts.groupBy("lang", "gram").agg(F.sum("n").alias("n")))
     if not filters.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    trial = identify(_labelled(docs.where(held_out(3))), fit(docs.where(~held_out(3))), "lang", "text")
+    size = F.octet_length("text").alias("size")
+    trial = identify(_labelled(docs.where(held_out(3))), _filters(counts.where("NOT part")), "lang", size)
     usual = trial.where("lang = lang_pred").groupBy("lang_pred").agg(
-        F.count("*").alias("n"), F.percentile_approx(_reach(F.col("text")), 0.01).alias("usual"))
+        F.count("*").alias("n"), F.percentile_approx(_reach(F.col("size")), 0.01).alias("usual"))
     usual = {r["lang_pred"]: r["usual"] for r in usual.where(F.col("n") >= MEASURED_DOCS).collect()}
     # Only the keys of texts that go are kept from the search; whole documents are read again, and never pass through it.
-    found = identify(docs, filters, *row_key(docs), "text")
+    found = identify(docs, filters, *row_key(docs), size)
     bounds = F.from_json(F.lit(json.dumps(usual)), "map<string, double>")
     lowest = F.coalesce(F.try_element_at(bounds, found["lang_pred"]) / 2, F.lit(0.0))
-    gone = found.where((found["lang_pred"] == UNDETERMINED) | (_reach(found["text"]) < lowest))
+    gone = found.where((found["lang_pred"] == UNDETERMINED) | (_reach(found["size"]) < lowest))
     gone = sized_broadcast(stored(gone.select("key_id", "key_hash").distinct(), "other-languages"), KEY_BROADCAST_ROWS)
     # In a column of their own, the documents' columns may have any names.
     return docs.select(F.struct("*").alias("document"), *row_key(docs)).join(

@@ -315,6 +315,19 @@ def test_more_languages_than_bits_in_a_mask_word(spark):
     assert found.where("lang = lang_pred").count() == 150
 
 
+def test_languages_are_learned_from_all_labelled_texts(spark, monkeypatch):
+    """Made-up texts of one word each, all different: each of them must be known afterwards."""
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    rows = [(i, letters[i // 676] + letters[i // 26 % 26] + letters[i % 26] + "q", "xx") for i in range(5000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    for most in (1000, language.HELD_GRAMS):
+        monkeypatch.setattr(language, "HELD_GRAMS", most)
+        counts = language._gram_counts(docs.union(docs), F.lit(False))
+        assert counts.count() == 5000 and counts.where("n = 2").count() == 5000
+    found = language.identify(docs, language.fit(docs), "doc_id")
+    assert found.where("lang_pred = 'xx' AND score > 0.99").count() == 5000
+
+
 def test_texts_stay_unless_in_no_learned_language(spark, sf001):
     finnish = ("Kaikki ihmiset syntyvät vapaina ja tasavertaisina arvoltaan ja oikeuksiltaan. Heille on annettu järki "
                "ja omatunto, ja heidän on toimittava toisiaan kohtaan veljeyden hengessä.")
