@@ -174,13 +174,15 @@ def tag_calls(current: DataFrame, first_verdict: DataFrame, second_verdict: Data
     """Distinct original calls with ``var_tag``, ``var_alli``, ``removefinal``
     and FILTER rewritten: 'PASS' becomes the tag, other values get ',<tag>'
     appended when removed; NULL FILTER stays NULL."""
-    base = current.select(content_columns(current)).distinct()
-    base = base.withColumns({"var_tag": var_tag(), "var_alli": var_alli()})
+    # Dealt by their tag, equal calls meet each other and their verdicts in one shuffle.
+    base = (current.select(content_columns(current)).withColumn("var_tag", var_tag())
+            .repartition("batch_id", "var_tag").distinct())
     gone = removed_tags(first_verdict, second_verdict).withColumn("_removed", F.lit(True))
     out = base.join(gone, ["batch_id", "var_tag"], "left")
     removed = F.coalesce(F.col("_removed"), F.lit(False))
     tag = t.filter_tag
     return (out.withColumns({
+        "var_alli": var_alli(),
         "removefinal": F.when(removed, "remove").otherwise("ok"),
         "FILTER": F.when(removed & (F.col("FILTER") == "PASS"), F.lit(tag))
                    .when(removed, F.concat(F.col("FILTER"), F.lit("," + tag)))
