@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from oncosieve.llm.common import read_table
 from oncosieve.llm.hashing import slices
 from oncosieve.llm.id_coding import decode, encode
-from oncosieve.llm.tokens import default_tokenizer, word_ids
+from oncosieve.llm.tokens import SLICE_BYTES, default_tokenizer, word_ids
 from oncosieve.session import scratch_path
 
 END_ID = 2
@@ -45,21 +45,22 @@ def write_ids(docs: DataFrame, path: str, tokenizer: str | None = None, end_id:
     tokenizer = tokenizer or default_tokenizer()
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, end = word_ids(tokenizer), np.array([end_id], "<u4").tobytes()
+        words = word_ids(tokenizer)
         part, number = TaskContext.get().partitionId(), 0
         doc_ids, texts, held = [], [], 0
 
         def segment() -> pa.RecordBatch:
-            ids = np.frombuffer(b"".join(texts), "<u4")
-            row = [part, number, len(ids), doc_ids, [len(x) // 4 for x in texts], *encode(ids)]
+            ids = np.concatenate(texts)
+            row = [part, number, len(ids), doc_ids, [len(x) for x in texts], *encode(ids)]
             return pa.record_batch([pa.array([x], t) for x, t in zip(row, _SEGMENTS.types)], schema=_SEGMENTS)
 
         for batch in batches:
-            for some in slices(batch):
-                for doc_id, text in zip(*(some.column(c).to_pylist() for c in ("doc_id", "text"))):
+            for some in slices(batch, most=SLICE_BYTES):
+                ids, starts = words.encode_column(some.column("text"), end_id)
+                for doc_id, text in zip(some.column("doc_id").to_pylist(), np.split(ids, starts[1:-1])):
                     doc_ids.append(doc_id)
-                    texts.append(words.encode(text) + end)
-                    held += len(texts[-1]) // 4
+                    texts.append(text)
+                    held += len(text)
                     if held >= SEGMENT:
                         yield segment()
                         number += 1

@@ -291,6 +291,19 @@ def test_cached_words_have_the_tokenizers_own_ids():
             text, add_special_tokens=False).ids, text
 
 
+def test_columns_of_texts_have_the_tokenizers_own_ids():
+    """Made-up texts: letters that combine or change when lower-cased, marks, blanks and missing texts."""
+    rng = random.Random(2)
+    parts = ["a", "The", "ɏ", "ß", "ẞ", "É", "J\u030c", "\u0301", "K", "İ", "'s", "'", "$$$", ".", ",", " ", " ", "\n", "12",
+             "<|", "<|endoftext|>", "</w>", "한", "ᄀ", "ᅡ"]
+    texts = ["".join(rng.choice(parts) for _ in range(rng.randrange(12))) for _ in range(5_000)] + [None, ""]
+    words = word_ids(default_tokenizer())
+    ids, starts = words.encode_column(pa.array(texts), 7)
+    for text, begin, end in zip(texts, starts[:-1], starts[1:]):
+        assert ids[begin:end].tolist() == words.tokenizer.encode(text or "", add_special_tokens=False).ids + [7], text
+    assert [x.tolist() for x in words.encode_column(pa.array([], pa.string()), 7)] == [[], [0]]
+
+
 def test_languages_of_held_out_documents(spark, sf001, docs):
     found = language.predicted_languages(spark, sf001).where("held_out").join(
         spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "lang"), "doc_id")
