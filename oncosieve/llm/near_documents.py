@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oncosieve.llm.common import connected_components, read_table, row_key, stored
+from oncosieve.llm.common import connected_components, read_table, row_key, stored, stored_result
 from oncosieve.llm.hashing import mix, shingle_sets, slices
 from oncosieve.session import sized_broadcast
 
@@ -340,7 +340,7 @@ def one_of_each(docs: DataFrame) -> DataFrame:
 
     Documents without words all stay. Of rows that repeat id and text, one stays.
     """
-    found = stored(similar_documents(docs), "similar")
+    found = stored_result(lambda: similar_documents(docs), "similar")
     first = found.where("group IS NOT NULL").groupBy("group").agg(
         F.min(F.struct("key_id", "key_hash")).alias("first")).select("first.*")
     keys = first.union(found.where("group IS NULL").select("key_id", "key_hash")).distinct()
@@ -350,7 +350,7 @@ def one_of_each(docs: DataFrame) -> DataFrame:
 
 def document_components(spark: SparkSession, folder: str) -> DataFrame:
     """Number of shingles and component of every document."""
-    found = stored(similar_documents(read_table(spark, folder, "documents")), "similar")
+    found = stored_result(lambda: similar_documents(read_table(spark, folder, "documents")), "similar")
     lowest = found.where("group IS NOT NULL").groupBy("group").agg(F.min("doc_id").alias("lowest"))
     return found.join(lowest, "group", "left").select(
         "doc_id", "n_shingles", F.coalesce("lowest", "doc_id").alias("component_id"))

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from oncosieve.llm.common import read_table, stored
 from oncosieve.llm.hashing import slices
-from oncosieve.llm.tokens import default_tokenizer, word_ids
+from oncosieve.llm.tokens import SLICE_BYTES, default_tokenizer, word_ids
 
 SEQUENCE_TOKENS = 4096
 END_ID = 1
@@ -34,24 +34,36 @@ _PIECES = pa.schema([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, end_id: int = END_ID, most: int = SEQUENCE_TOKENS) -> DataFrame:
-    """Each document's ids, with ``end_id`` last, in pieces of at most ``most`` ids."""
+    """Each document's ids, with ``end_id`` last, in pieces of at most ``most`` ids.
+
+    Ids take two bytes each where all of a run of documents fit, else four; ``length`` tells which.
+    """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, end = word_ids(tokenizer), np.array([end_id], "<u4").tobytes()
+        words = word_ids(tokenizer)
         for batch in batches:
-            for some in slices(batch):
+            for some in slices(batch, most=SLICE_BYTES):
+                ids, starts = words.encode_column(some.column("text"), end_id)
+                ids = ids.astype("<u2" if ids.max() < 1 << 16 else "<u4")
                 rows = []
-                for doc_id, text in zip(*(c.to_pylist() for c in some.columns)):
-                    ids = words.encode(text) + end
-                    for piece, start in enumerate(range(0, len(ids), 4 * most)):
-                        part = ids[start:start + 4 * most]
-                        rows.append((doc_id, piece, start // 4, len(part) // 4, part))
+                for doc_id, begin, end in zip(some.column("doc_id").to_pylist(), starts[:-1].tolist(), starts[1:].tolist()):
+                    for piece, start in enumerate(range(begin, end, most)):
+                        part = ids[start:min(start + most, end)]
+                        rows.append((doc_id, piece, start - begin, len(part), part.tobytes()))
                 yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), _PIECES.types)], schema=_PIECES)
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         cut, "doc_id long, piece int, start long, length long, ids binary")
 
 
+def four_byte_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches of pieces with four bytes for each of their ids."""
+    for batch in batches:
+        ids = [np.frombuffer(ids, f"<u{len(ids) // n}").astype("<u4").tobytes()
+               for ids, n in zip(batch.column("ids").to_pylist(), batch.column("length").to_pylist())]
+        yield batch.set_column(batch.schema.get_field_index("ids"), "ids", pa.array(ids, pa.binary()))
+
+
 def spread_fit(lengths: np.ndarray, most: int = SEQUENCE_TOKENS) -> tuple[np.ndarray, np.ndarray]:
     """Sequence number and offset for each length.
 
@@ -101,7 +113,8 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, end_id: int =
 
     places = (pieces.select("copy", "length", F.pmod(F.xxhash64("copy"), F.lit(groups)).alias("part"))
               .groupBy("part").applyInPandas(place, "copy long, sequence_id long, offset long"))
-    return pieces.join(places, "copy").select("doc_id", "piece", "start", "length", "ids", "sequence_id", "offset")
+    placed = pieces.join(places, "copy").select("doc_id", "piece", "start", "length", "ids", "sequence_id", "offset")
+    return placed.mapInArrow(four_byte_ids, placed.schema)
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:

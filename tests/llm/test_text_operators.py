@@ -5,6 +5,7 @@ import os
 import random
 import re
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,7 @@ from oncosieve.llm import (
 from oncosieve.llm.common import connected_components
 from oncosieve.llm.id_coding import decode, encode
 from oncosieve.llm.tokens import default_tokenizer, word_ids
+from oncosieve.session import shared_dir
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, row string, node string"
 VOCABULARY = [f"w{i}" for i in range(300)] + ["é", "Ñandú", "x1"]
@@ -304,6 +306,23 @@ def test_columns_of_texts_have_the_tokenizers_own_ids():
     assert [x.tolist() for x in words.encode_column(pa.array([], pa.string()), 7)] == [[], [0]]
 
 
+def test_ids_waiting_for_their_places_take_two_bytes(docs):
+    pieces = packing.token_pieces(docs, default_tokenizer())
+    assert pieces.where("octet_length(ids) <> 2 * length").count() == 0
+    large = packing.token_pieces(docs, default_tokenizer(), end_id=1 << 16)
+    assert large.where("octet_length(ids) = 4 * length").count() == large.count()
+    for end_id in (1, 1 << 16):
+        packed = packing.pack_documents(docs, end_id=end_id).where("octet_length(ids) = 4 * length")
+        assert packed.count() == pieces.count()
+
+
+def test_steps_of_near_copies_are_removed_once_the_groups_are_written(spark, docs):
+    root = Path(shared_dir(spark).removeprefix("file:"))
+    before = set(root.iterdir())
+    assert near_documents.one_of_each(docs).count()
+    assert [p.name.split("-")[0] for p in set(root.iterdir()) - before if p.name[0] != "."] == ["similar"]
+
+
 def test_languages_of_held_out_documents(spark, sf001, docs):
     found = language.predicted_languages(spark, sf001).where("held_out").join(
         spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "lang"), "doc_id")
