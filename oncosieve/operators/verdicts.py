@@ -130,8 +130,12 @@ def first_caller_decided_by(t: Thresholds = DEFAULTS):
 def first_caller_verdict(current: DataFrame, vcf: DataFrame, fillouts: DataFrame,
                          t: Thresholds = DEFAULTS) -> DataFrame:
     """Matched rows with diagnostics, ``removefinal``, ``var_tag`` and ``var_alli``."""
-    out = with_diagnostics(matched_evidence(current, vcf, fillouts, t), t)
-    return out.withColumns({
+    return with_first_verdict(matched_evidence(current, vcf, fillouts, t), t)
+
+
+def with_first_verdict(matched: DataFrame, t: Thresholds = DEFAULTS) -> DataFrame:
+    """What ``first_caller_verdict`` adds to each row of ``matched_evidence``."""
+    return with_diagnostics(matched, t).withColumns({
         "removefinal": first_caller_removefinal(t),
         "decided_by": first_caller_decided_by(t),
         "var_tag": var_tag(),
@@ -174,14 +178,24 @@ def tag_calls(current: DataFrame, first_verdict: DataFrame, second_verdict: Data
     """Distinct original calls with ``var_tag``, ``var_alli``, ``removefinal``
     and FILTER rewritten: 'PASS' becomes the tag, other values get ',<tag>'
     appended when removed; NULL FILTER stays NULL."""
+    return with_tags(calls_with_removal(current, first_verdict, second_verdict), t)
+
+
+def calls_with_removal(current: DataFrame, first_verdict: DataFrame, second_verdict: DataFrame) -> DataFrame:
+    """Distinct original calls; ``_removed`` is true where a verdict removes them, else null."""
     # Dealt by their tag, equal calls meet each other and their verdicts in one shuffle.
     base = (current.select(content_columns(current)).withColumn("var_tag", var_tag())
             .repartition("batch_id", "var_tag").distinct())
     gone = removed_tags(first_verdict, second_verdict).withColumn("_removed", F.lit(True))
-    out = base.join(gone, ["batch_id", "var_tag"], "left")
+    return base.join(gone, ["batch_id", "var_tag"], "left").drop("var_tag")
+
+
+def with_tags(calls: DataFrame, t: Thresholds = DEFAULTS) -> DataFrame:
+    """What ``tag_calls`` adds to each row of ``calls_with_removal``."""
     removed = F.coalesce(F.col("_removed"), F.lit(False))
     tag = t.filter_tag
-    return (out.withColumns({
+    first = ["batch_id", var_tag().alias("var_tag")]
+    return (calls.select(*first, *[c for c in calls.columns if c != "batch_id"]).withColumns({
         "var_alli": var_alli(),
         "removefinal": F.when(removed, "remove").otherwise("ok"),
         "FILTER": F.when(removed & (F.col("FILTER") == "PASS"), F.lit(tag))

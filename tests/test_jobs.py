@@ -1,6 +1,7 @@
 """Writing jobs: each written table, read back, equals the query it persists,
 and is laid out one folder per batch (and per sample or kind where asked)."""
 
+from pyspark.sql import functions as F
 from pyspark.sql.functions import lit
 
 from oncosieve.operators.calls import current_calls
@@ -9,7 +10,7 @@ from oncosieve.operators.pooled import caller_file_batches, in_batches
 from oncosieve.operators.purity import fitted_cuts
 from oncosieve.operators.records import record_subsets
 from oncosieve.plans import copy_number, jobs, mutation
-from oncosieve.sources.sinks import finished_batches, mark_finished, read_written, written_values
+from oncosieve.sources.sinks import finished_batches, mark_finished, read_written, written_values, write_partitioned
 from oncosieve.sources.tables import TableSet
 
 
@@ -140,3 +141,17 @@ def test_caller_record_subsets_can_be_written_and_read(spark, small, workdir):
     written = spark.read.parquet(workdir)
     assert written.columns == records.columns and {"sample", "SAMPLE"} <= set(written.columns)
     assert written.exceptAll(records).count() == 0 and written.count() == records.count() > 0
+
+
+def test_columns_that_follow_from_others_are_added_after_the_shuffle(spark, workdir):
+    rows = spark.range(20).select("id", (F.col("id") % 2).cast("string").alias("batch_id"))
+    dealt = []
+
+    def finish(df):
+        dealt.append(df.columns)
+        return df.withColumn("twice", 2 * F.col("id"))
+
+    counts = write_partitioned(rows, f"{workdir}/rows", "batch_id", finish=finish, large=F.count_if(F.col("twice") > 30))
+    assert counts == {"large": 4} and dealt == [["id", "batch_id"]]
+    written = spark.read.parquet(f"{workdir}/rows")
+    assert written.count() == written.where("twice = 2 * id AND batch_id = id % 2").count() == 20
