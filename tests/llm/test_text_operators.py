@@ -5,7 +5,6 @@ import os
 import random
 import re
 from collections import Counter
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -13,13 +12,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from oncosieve.llm import (
-    bit_model, contamination, embedding_dedup, id_files, language, licenses, line_dedup, near_documents, packing,
+    bit_model, common, contamination, embedding_dedup, id_files, language, licenses, line_dedup, near_documents, packing,
     repeats, run_index, scoring,
 )
 from oncosieve.llm.common import connected_components
 from oncosieve.llm.id_coding import decode, encode
 from oncosieve.llm.tokens import default_tokenizer, word_ids
-from oncosieve.session import shared_dir
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, row string, node string"
 VOCABULARY = [f"w{i}" for i in range(300)] + ["é", "Ñandú", "x1"]
@@ -316,11 +314,16 @@ def test_ids_waiting_for_their_places_take_two_bytes(docs):
         assert packed.count() == pieces.count()
 
 
-def test_steps_of_near_copies_are_removed_once_the_groups_are_written(spark, docs):
-    root = Path(shared_dir(spark).removeprefix("file:"))
-    before = set(root.iterdir())
+def test_steps_of_near_copies_are_removed_once_the_groups_are_written(docs, monkeypatch, tmp_path):
+    labels = []
+
+    def own_path(spark, label):
+        labels.append(label)
+        return f"{tmp_path}/{len(labels)}-{label}"
+
+    monkeypatch.setattr(common, "scratch_path", own_path)
     assert near_documents.one_of_each(docs).count()
-    assert [p.name.split("-")[0] for p in set(root.iterdir()) - before if p.name[0] != "."] == ["similar"]
+    assert len(labels) > 1 and [p.name for p in tmp_path.iterdir() if p.name[0] != "."] == [f"{len(labels)}-similar"]
 
 
 def test_languages_of_held_out_documents(spark, sf001, docs):
