@@ -21,10 +21,12 @@ def fillout_keep_first(fillouts: DataFrame) -> DataFrame:
     """One row per (batch, role, sample, site, allele): the earliest line wins.
 
     Written as a grouped ``min`` over a struct led by (source_file, line_no)
-    so the pick is a hash aggregate with map-side partial aggregation rather
-    than a sorted window over each key.
+    so the pick is an aggregate rather than a window over each key. The rows are
+    dealt without the role, as calls look them up by the role's own barcode:
+    one shuffle serves both.
     """
     first = (fillouts.withColumn("barcode", barcode_cut(F.col("Tumor_Sample_Barcode")))
+             .repartition(*[c for c in FILLOUT_KEY if c != "sample_role"])
              .groupBy(*FILLOUT_KEY)
              .agg(F.min(F.struct("source_file", "line_no", *COUNT_COLUMNS)).alias("_first")))
     return first.select(*FILLOUT_KEY, *[F.col(f"_first.{c}").alias(c)
@@ -95,6 +97,29 @@ def with_normal_fillout(current: DataFrame, first: DataFrame, t: Thresholds = DE
     return out.drop("_Nfill_matched", "Nfill_totcount", "Nfill_altcountFor")
 
 
+def with_site_fillouts(calls: DataFrame, current: DataFrame, first: DataFrame, t: Thresholds = DEFAULTS) -> DataFrame:
+    """``calls``, some or all rows of ``current``, with their tumor's and their normal's fillout.
+
+    The fillouts are looked up for the distinct called alleles, which are narrow
+    rows, and gathered per site of a tumor (a site has few alleles). Calls that
+    are dealt by their sites already are not shuffled again.
+    """
+    site = ["batch_id", "Tumor_Sample_Barcode", "Chromosome", "Start_Position"]
+    allele = ["Reference_Allele", "Tumor_Seq_Allele2"]
+    normal = "Matched_Norm_Sample_Barcode"
+    called = current.select(*site, *allele, normal).repartition(*site, *allele).distinct()
+    found = with_normal_fillout(with_tumor_fillout(called, first), first, t)
+    added = [c for c in found.columns if c not in called.columns]
+    sites = found.groupBy(*site).agg(F.collect_list(F.struct(*allele, normal, *added)).alias("_alleles"))
+
+    def same_call(found: Column) -> Column:
+        return (found[allele[0]].eqNullSafe(F.col(allele[0])) & found[allele[1]].eqNullSafe(F.col(allele[1]))
+                & found[normal].eqNullSafe(F.col(normal)))
+
+    out = calls.join(sites, site, "left").withColumn("_own", F.get(F.filter("_alleles", same_call), F.lit(0)))
+    return out.select(*calls.columns, *[F.col(f"_own.{c}").alias(c) for c in added])
+
+
 SAMPLE_LIST_BROADCAST_ROWS = 500_000
 
 

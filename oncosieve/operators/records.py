@@ -2,8 +2,9 @@
 position subsets, second-caller rescue sites and call-to-record matching.
 
 All position matching is an equi-join on typed (batch, sample, chrom, pos)
-columns. The one-base deletion shift is applied to the call side, so the
-record scan keeps ``POS`` bare and filters on it can be pushed down.
+columns. Subsets of the records shift the call side by the one base of a
+deletion anchor, so the record scan keeps ``POS`` bare and filters on it can be
+pushed down; matches shift the records, so the wider calls are shuffled once.
 """
 
 from __future__ import annotations
@@ -141,26 +142,19 @@ def match_calls_to_records(calls: DataFrame, first_records: DataFrame) -> DataFr
     Alleles are ignored, so calls fan out over several records and records
     over repeated calls. ``calls`` needs ``Variant_Type``; record columns
     other than the site keys are returned prefixed ``rec_`` (``rec_kind``
-    added). Both joins key the records by their own (batch, sample, chrom,
-    pos) with any shift applied to the call side, so the records are
-    shuffled once and both joins read that shuffle.
+    added). Calls carry many wide columns and records, here, few: so each
+    record takes part at both positions, and the calls are shuffled only once.
     """
     rec = first_records.select(
-        F.col("batch_id").alias("_rec_batch"), F.col("sample_id").alias("_rec_sample"),
-        F.col("CHROM").alias("_rec_chrom"), F.col("POS").alias("_rec_pos"),
+        F.col("batch_id"), F.col("sample_id").alias("Tumor_Sample_Barcode"), F.col("CHROM").alias("Chromosome"),
         *[F.col(c).alias(f"rec_{c}") for c in first_records.columns
-          if c not in ("batch_id", "sample_id", "CHROM")])
-
-    def joined(side: DataFrame, shift: int, kind: str) -> DataFrame:
-        on = ((F.col("batch_id") == F.col("_rec_batch")) & (F.col("Tumor_Sample_Barcode") == F.col("_rec_sample"))
-              & (F.col("Chromosome") == F.col("_rec_chrom"))
-              & ((F.col("Start_Position") + F.lit(shift)) == F.col("_rec_pos")))
-        return (side.join(rec, on).drop("_rec_batch", "_rec_sample", "_rec_chrom", "_rec_pos")
-                .withColumn("rec_kind", F.lit(kind)))
-
+          if c not in ("batch_id", "sample_id", "CHROM")],
+        F.explode(F.create_map(F.lit("site"), F.lit(0), F.lit("deletion"), F.lit(1))).alias("rec_kind", "_shift"))
+    rec = rec.withColumn("Start_Position", F.col("rec_POS") + F.col("_shift")).drop("_shift")
     deletion_sites = calls.where(F.col("Variant_Type") == "DEL").select(*CALL_SITE).distinct()
-    at_deletions = calls.join(deletion_sites, list(CALL_SITE), "left_semi")
-    return joined(calls, 0, "site").unionByName(joined(at_deletions, -1, "deletion"))
+    marked = calls.join(deletion_sites.withColumn("_deletion", F.lit(True)), list(CALL_SITE), "left")
+    return (marked.join(rec, list(CALL_SITE)).where((F.col("rec_kind") == "site") | F.col("_deletion"))
+            .drop("_deletion"))
 
 
 def calls_with_caller_records(current: DataFrame, vcf: DataFrame) -> DataFrame:

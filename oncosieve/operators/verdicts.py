@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from oncosieve.functions import r_ifelse, null_text
 from oncosieve.operators.calls import content_columns, var_alli, var_tag
-from oncosieve.operators.fillouts import fillout_keep_first, with_normal_fillout, with_tumor_fillout
+from oncosieve.operators.fillouts import fillout_keep_first, with_normal_fillout, with_site_fillouts
 from oncosieve.operators.flags import with_record_flags
 from oncosieve.operators.records import (
     first_caller, match_calls_to_records, with_rescue_flag,
@@ -38,12 +38,10 @@ def matched_evidence(current: DataFrame, vcf: DataFrame, fillouts: DataFrame,
                                  "INFO", "FORMAT", "SAMPLE"), t)
     records = records.select("batch_id", "sample_id", "CHROM", "POS", "source_file", "line_no",
                              *RECORD_FLAG_COLUMNS)
-    # The rescue mark and the record match are both keyed by the call's site
-    # (batch, tumor, chrom, pos), so they run back to back on one partitioning
-    # of the calls; the allele-keyed fillout joins follow on the matched rows.
-    first = fillout_keep_first(fillouts)
+    # The rescue mark, the record match and the fillouts all come by the call's
+    # site (batch, tumor, chrom, pos), so one shuffle of the calls serves them.
     matched = match_calls_to_records(with_rescue_flag(current, vcf), records)
-    matched = with_normal_fillout(with_tumor_fillout(matched, first), first, t)
+    matched = with_site_fillouts(matched, current, fillout_keep_first(fillouts), t)
     renames = {f"rec_{c}": c for c in RECORD_FLAG_COLUMNS}
     renames.update({"rec_source_file": "record_file", "rec_line_no": "record_line",
                     "rec_kind": "kind", "rec_POS": "record_pos"})
