@@ -14,7 +14,7 @@ Flow for one run over all batches:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from oncosieve.functions import r_ifelse, null_text
@@ -180,12 +180,18 @@ def tag_calls(current: DataFrame, first_verdict: DataFrame, second_verdict: Data
 
 
 def calls_with_removal(current: DataFrame, first_verdict: DataFrame, second_verdict: DataFrame) -> DataFrame:
-    """Distinct original calls; ``_removed`` is true where a verdict removes them, else null."""
-    # Dealt by their tag, equal calls meet each other and their verdicts in one shuffle.
-    base = (current.select(content_columns(current)).withColumn("var_tag", var_tag())
-            .repartition("batch_id", "var_tag").distinct())
-    gone = removed_tags(first_verdict, second_verdict).withColumn("_removed", F.lit(True))
-    return base.join(gone, ["batch_id", "var_tag"], "left").drop("var_tag")
+    """Distinct original calls; ``_removed`` is true where a verdict removes them, else null.
+
+    The rows come out in ranges of batch and tag, so few tasks hold rows of the
+    same batch and they can be written per batch as they are.
+    """
+    # Equal calls and the tags to remove meet in one shuffle of the calls.
+    base = current.select(content_columns(current)).withColumns({"var_tag": var_tag(), "_call": F.lit(True)})
+    gone = removed_tags(first_verdict, second_verdict).where("batch_id IS NOT NULL").withColumn("_removed", F.lit(True))
+    tag = ["batch_id", "var_tag"]
+    return (base.unionByName(gone, allowMissingColumns=True).repartitionByRange(*tag)
+            .withColumn("_removed", F.max("_removed").over(Window.partitionBy(*tag)))
+            .where("_call").drop("_call").distinct().drop("var_tag"))
 
 
 def with_tags(calls: DataFrame, t: Thresholds = DEFAULTS) -> DataFrame:

@@ -35,7 +35,7 @@ def retag_batches(spark: SparkSession, folder: str, landed: DataFrame, batches:
     fillouts = tables.allele_fillouts.where(F.col("batch_id").isin(batches))
     first, second = written_verdicts(spark, current, vcf, fillouts, batches, out, t)
     write_partitioned(verdict_ops.calls_with_removal(current, first, second), f"{out}/{TAGGED}", "batch_id",
-                      finish=lambda rows: verdict_ops.with_tags(rows, t))
+                      finish=lambda rows: verdict_ops.with_tags(rows, t), gathered=True)
 
 
 def landed_calls(spark: SparkSession, landing: str, schema: StructType, batches: list[str]) -> DataFrame:

@@ -7,7 +7,7 @@ widest column of a call, with broadcasting off as on data too large for it.
 import re
 
 from builders import call, fillout, record, table
-from oncosieve.operators.verdicts import matched_evidence
+from oncosieve.operators.verdicts import calls_with_removal, first_caller_verdict, matched_evidence
 from test_skew import no_broadcast
 
 
@@ -35,3 +35,14 @@ def test_evidence_shuffles_calls_once(spark):
         rows = {r["Start_Position"]: r for r in evidence.collect()}
     assert {pos: (r["kind"], r["Tfill_altcount"], r["Nfill_altcount"]) for pos, r in rows.items()} == {
         100: ("site", 5, 5), 200: ("deletion", 5, 5)}
+
+
+def test_tagging_shuffles_calls_once_until_they_are_written(spark, workdir):
+    calls, records, fillouts = inputs(spark)
+    first_caller_verdict(calls, records, fillouts).select("batch_id", "var_tag", "removefinal").write.parquet(workdir)
+    verdicts = spark.read.parquet(workdir)
+    with no_broadcast(spark):
+        tagged = calls_with_removal(calls, verdicts, verdicts)
+        assert wide_exchanges(tagged) == 1
+        assert "rangepartitioning(batch_id" in tagged._jdf.queryExecution().executedPlan().toString()
+        assert {r["Start_Position"]: r["_removed"] for r in tagged.collect()} == {100: True, 200: True}
