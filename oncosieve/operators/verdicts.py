@@ -40,8 +40,8 @@ def matched_evidence(current: DataFrame, vcf: DataFrame, fillouts: DataFrame,
                              *RECORD_FLAG_COLUMNS)
     # The rescue mark, the record match and the fillouts all come by the call's
     # site (batch, tumor, chrom, pos), so one shuffle of the calls serves them.
-    matched = match_calls_to_records(with_rescue_flag(current, vcf), records)
-    matched = with_site_fillouts(matched, current, fillout_keep_first(fillouts), t)
+    calls = with_site_fillouts(with_rescue_flag(current, vcf), current, fillout_keep_first(fillouts), t)
+    matched = match_calls_to_records(calls, records)
     renames = {f"rec_{c}": c for c in RECORD_FLAG_COLUMNS}
     renames.update({"rec_source_file": "record_file", "rec_line_no": "record_line",
                     "rec_kind": "kind", "rec_POS": "record_pos"})
