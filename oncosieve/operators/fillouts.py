@@ -23,13 +23,15 @@ def fillout_keep_first(fillouts: DataFrame) -> DataFrame:
     Written as a grouped ``min`` over a struct led by (source_file, line_no)
     so the pick is an aggregate rather than a window over each key. The rows are
     dealt without the role, as calls look them up by the role's own barcode:
-    one shuffle serves both.
+    one shuffle serves both. Fillouts without a role column serve either role.
     """
+    unrolled = [c for c in FILLOUT_KEY if c != "sample_role"]
+    key = FILLOUT_KEY if "sample_role" in fillouts.columns else unrolled
     first = (fillouts.withColumn("barcode", barcode_cut(F.col("Tumor_Sample_Barcode")))
-             .repartition(*[c for c in FILLOUT_KEY if c != "sample_role"])
-             .groupBy(*FILLOUT_KEY)
+             .repartition(*unrolled)
+             .groupBy(*key)
              .agg(F.min(F.struct("source_file", "line_no", *COUNT_COLUMNS)).alias("_first")))
-    return first.select(*FILLOUT_KEY, *[F.col(f"_first.{c}").alias(c)
+    return first.select(*key, *[F.col(f"_first.{c}").alias(c)
                                         for c in ("source_file", "line_no") + COUNT_COLUMNS])
 
 
@@ -57,7 +59,8 @@ def fillout_strand_metrics(fillouts: DataFrame) -> DataFrame:
 
 
 def _role_fillouts(first: DataFrame, role: str, barcode_as: str, prefix: str) -> DataFrame:
-    return first.where(F.col("sample_role") == role).select(
+    own = first.where(F.col("sample_role") == role) if "sample_role" in first.columns else first
+    return own.select(
         "batch_id",
         F.col("barcode").alias(barcode_as),
         "Chromosome", "Start_Position", "Reference_Allele",
@@ -185,9 +188,8 @@ def allele_fillout_counts(site_lists: DataFrame, observations: DataFrame) -> Dat
 
 
 def counts_as_fillouts(counts: DataFrame) -> DataFrame:
-    """Allele counts in the shape of delivered fillouts; a sample's counts serve it as a tumor and as a normal."""
-    rows = counts.select(
+    """Allele counts in the shape of delivered fillouts, without a role: they serve a sample as a tumor and as a normal."""
+    return counts.select(
         "batch_id", F.col("sample").alias("Tumor_Sample_Barcode"), F.col("chr").alias("Chromosome"),
         F.col("pos").alias("Start_Position"), F.col("ref").alias("Reference_Allele"), F.col("alt").alias("Tumor_Seq_Allele1"),
         *COUNT_COLUMNS, F.lit("counted").alias("source_file"), F.lit(0).cast("bigint").alias("line_no"))
-    return rows.withColumn("sample_role", F.lit("tumor")).union(rows.withColumn("sample_role", F.lit("normal")))

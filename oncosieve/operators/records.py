@@ -98,11 +98,14 @@ def record_subsets(current: DataFrame, vcf: DataFrame, sample_as: str = "sample"
     return stacked.select("batch_id", F.col("sample_id").alias(sample_as), *cols[2:])
 
 
-def records_of_subsets(subsets: DataFrame) -> DataFrame:
-    """The records behind ``record_subsets``, each once and at its own position."""
-    own = F.col("POS") - F.when(F.col("kind") == "deletion", 1).otherwise(0)
-    return subsets.withColumn("POS", own).select(
-        "batch_id", "source_file", "line_no", *RECORD_COLUMNS).dropDuplicates(["batch_id", "source_file", "line_no"])
+def records_of_subsets(subsets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """What ``record_subsets`` with ``rescue`` holds for the verdicts: the records that
+    may rescue a call, and the first caller's in the shape of ``records_by_site``."""
+    kind = F.col("kind")
+    records = subsets.select("batch_id", "source_file", "line_no", *RECORD_COLUMNS, "kind")
+    sited = (first_caller(records).where(kind.isin("site", "deletion")).withColumn("site_pos", F.col("POS"))
+             .withColumn("POS", F.col("POS") - F.when(kind == "deletion", 1).otherwise(0)))
+    return records.where(kind == "rescue").drop("kind"), sited
 
 
 def rescue_sites(vcf: DataFrame) -> DataFrame:
@@ -163,6 +166,22 @@ def match_calls_to_records(calls: DataFrame, first_records: DataFrame) -> DataFr
     return joined(calls, 0, "site").unionByName(joined(at_deletions, -1, "deletion"))
 
 
+def records_by_site(first_records: DataFrame, current: DataFrame) -> DataFrame:
+    """First-caller records by the start (``site_pos``) of the calls that they support, with the match's ``kind``.
+
+    The pairs are those of ``match_calls_to_records``. Here the records take the
+    shift, so calls with many columns are joined, and shuffled, only once.
+    """
+    deletions = current.where(F.col("Variant_Type") == "DEL").select(
+        "batch_id", F.col("Tumor_Sample_Barcode").alias("sample_id"), F.col("Chromosome").alias("CHROM"),
+        F.col("Start_Position").alias("site_pos")).distinct().withColumn("_deletion", F.lit(True))
+    shifts = F.explode(F.array(F.lit(0), F.lit(1))).alias("_shift")
+    return (first_records.select("*", shifts).withColumn("site_pos", F.col("POS") + F.col("_shift"))
+            .join(deletions, ["batch_id", "sample_id", "CHROM", "site_pos"], "left")
+            .where((F.col("_shift") == 0) | F.col("_deletion"))
+            .withColumn("kind", F.when(F.col("_shift") == 0, "site").otherwise("deletion")).drop("_shift", "_deletion"))
+
+
 def calls_with_caller_records(current: DataFrame, vcf: DataFrame) -> DataFrame:
     """(call, first-caller record, kind) pairs at the call's site or deletion anchor."""
     first = first_caller(vcf).select("batch_id", "sample_id", "CHROM", "POS", "source_file", "line_no")

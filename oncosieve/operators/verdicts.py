@@ -22,7 +22,7 @@ from oncosieve.operators.calls import content_columns, var_alli, var_tag
 from oncosieve.operators.fillouts import fillout_keep_first, with_normal_fillout, with_site_fillouts
 from oncosieve.operators.flags import with_record_flags
 from oncosieve.operators.records import (
-    first_caller, match_calls_to_records, with_rescue_flag,
+    first_caller, records_by_site, with_rescue_flag,
 )
 from oncosieve.settings import DEFAULTS, Thresholds
 
@@ -31,21 +31,27 @@ RECORD_FLAG_COLUMNS = ("info_TYPE", "NM", "MQ", "VD", "forA", "revA", "forR", "r
 
 
 def matched_evidence(current: DataFrame, vcf: DataFrame, fillouts: DataFrame,
-                     t: Thresholds = DEFAULTS) -> DataFrame:
-    """One row per (call, first-caller record, kind) with every evidence column."""
-    records = with_record_flags(
-        first_caller(vcf).select("batch_id", "sample_id", "CHROM", "POS", "source_file", "line_no",
-                                 "INFO", "FORMAT", "SAMPLE"), t)
-    records = records.select("batch_id", "sample_id", "CHROM", "POS", "source_file", "line_no",
-                             *RECORD_FLAG_COLUMNS)
-    # The rescue mark, the record match and the fillouts all come by the call's
-    # site (batch, tumor, chrom, pos), so one shuffle of the calls serves them.
+                     t: Thresholds = DEFAULTS, sited: DataFrame | None = None) -> DataFrame:
+    """One row per (call, first-caller record, kind) with every evidence column.
+
+    ``sited`` are the first caller's records as ``records_by_site`` gives them,
+    where they are known already; ``vcf`` then needs the second caller's only.
+    """
+    def flagged(records: DataFrame, *more: str) -> DataFrame:
+        place = ["batch_id", "sample_id", "CHROM", "POS", "source_file", "line_no", *more]
+        return with_record_flags(records.select(*place, "INFO", "FORMAT", "SAMPLE"), t).select(*place, *RECORD_FLAG_COLUMNS)
+
+    records = (records_by_site(flagged(first_caller(vcf)), current) if sited is None
+               else flagged(sited, "site_pos", "kind"))
+    # The rescue mark, the fillouts and the records all come by the call's site
+    # (batch, tumor, chrom, pos), so one shuffle of the calls serves them.
     calls = with_site_fillouts(with_rescue_flag(current, vcf), current, fillout_keep_first(fillouts), t)
-    matched = match_calls_to_records(calls, records)
-    renames = {f"rec_{c}": c for c in RECORD_FLAG_COLUMNS}
-    renames.update({"rec_source_file": "record_file", "rec_line_no": "record_line",
-                    "rec_kind": "kind", "rec_POS": "record_pos"})
-    return matched.withColumnsRenamed(renames)
+    site = {"batch_id": "batch_id", "sample_id": "Tumor_Sample_Barcode", "CHROM": "Chromosome", "site_pos": "Start_Position"}
+    found = records.select(
+        *[F.col(c).alias(as_name) for c, as_name in site.items()], F.col("POS").alias("record_pos"),
+        F.col("source_file").alias("record_file"), F.col("line_no").alias("record_line"), *RECORD_FLAG_COLUMNS, "kind")
+    added = [c for c in found.columns if c not in site.values()]
+    return calls.join(found, list(site.values())).select(*calls.columns, *added)
 
 
 def with_diagnostics(matched: DataFrame, t: Thresholds = DEFAULTS) -> DataFrame:
@@ -126,9 +132,9 @@ def first_caller_decided_by(t: Thresholds = DEFAULTS):
 
 
 def first_caller_verdict(current: DataFrame, vcf: DataFrame, fillouts: DataFrame,
-                         t: Thresholds = DEFAULTS) -> DataFrame:
-    """Matched rows with diagnostics, ``removefinal``, ``var_tag`` and ``var_alli``."""
-    return with_first_verdict(matched_evidence(current, vcf, fillouts, t), t)
+                         t: Thresholds = DEFAULTS, sited: DataFrame | None = None) -> DataFrame:
+    """Matched rows (see ``matched_evidence``) with diagnostics, ``removefinal``, ``var_tag`` and ``var_alli``."""
+    return with_first_verdict(matched_evidence(current, vcf, fillouts, t, sited), t)
 
 
 def with_first_verdict(matched: DataFrame, t: Thresholds = DEFAULTS) -> DataFrame:
