@@ -5,11 +5,11 @@ from oncosieve.functions.nullsafe import (
 )
 from oncosieve.functions.parse import (
     barcode_cut, file_name, format_map, format_value, info_map, info_value,
-    pair_part, record_caller, record_sample,
+    listed_value, pair_part, record_caller, record_sample,
 )
 
 __all__ = [
     "is_member", "null_text", "num", "paste_key", "r_ifelse", "safe_ratio", "str_c_key",
     "barcode_cut", "file_name", "format_map", "format_value", "info_map",
-    "info_value", "pair_part", "record_caller", "record_sample",
+    "info_value", "listed_value", "pair_part", "record_caller", "record_sample",
 ]

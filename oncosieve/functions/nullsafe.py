@@ -31,8 +31,7 @@ def is_member(col: Column, values: Iterable) -> Column:
 
 def num(col: Column) -> Column:
     """Read a number from text; unreadable text and NaN become NULL."""
-    value = col.try_cast("double")
-    return F.when(F.isnan(value), F.lit(None).cast("double")).otherwise(value)
+    return F.nanvl(col.try_cast("double"), F.lit(None).cast("double"))
 
 
 def safe_ratio(numerator: Column, denominator: Column) -> Column:

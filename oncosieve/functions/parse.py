@@ -52,8 +52,13 @@ def format_map(fmt: Column, sample: Column) -> Column:
 
 def format_value(fmt: Column, sample: Column, key: str) -> Column:
     """Value of one FORMAT key without building the whole map."""
-    position = F.array_position(F.split(fmt, ":"), F.lit(key)).cast("int")
-    return F.when(position > 0, F.get(F.split(sample, ":"), position - 1))
+    return listed_value(F.split(fmt, ":"), F.split(sample, ":"), key)
+
+
+def listed_value(keys: Column, values: Column, key: str) -> Column:
+    """The item of ``values`` at the place that ``key`` has among ``keys``; NULL when either is missing."""
+    position = F.array_position(keys, F.lit(key)).cast("int")
+    return F.when(position > 0, F.get(values, position - 1))
 
 
 def info_map(info: Column) -> Column:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from oncosieve.functions import format_value, info_value, num, pair_part, null_text
+from oncosieve.functions import info_value, listed_value, null_text, num, pair_part
 from oncosieve.settings import DEFAULTS, Thresholds
 
 
@@ -61,19 +61,20 @@ def with_record_flags(records: DataFrame, t: Thresholds = DEFAULTS) -> DataFrame
 
     Values come from FORMAT/SAMPLE (NM, MQ, VD, ALD, RD) and INFO (TYPE).
     """
-    fmt, sample = F.col("FORMAT"), F.col("SAMPLE")
-    ald = format_value(fmt, sample, "ALD")
-    rd = format_value(fmt, sample, "RD")
-    out = records.withColumns({
+    # Each text is split once, in a step of its own that all values read.
+    split = records.withColumns({"_keys": F.split("FORMAT", ":"), "_values": F.split("SAMPLE", ":")})
+    keys, values = F.col("_keys"), F.col("_values")
+    split = split.withColumns({"_ald": listed_value(keys, values, "ALD"), "_rd": listed_value(keys, values, "RD")})
+    out = split.withColumns({
         "info_TYPE": info_value(F.col("INFO"), "TYPE"),
-        "NM": num(format_value(fmt, sample, "NM")),
-        "MQ": num(format_value(fmt, sample, "MQ")),
-        "VD": num(format_value(fmt, sample, "VD")),
-        "forA": pair_part(ald, 0),
-        "revA": pair_part(ald, 1),
-        "forR": pair_part(rd, 0),
-        "revR": pair_part(rd, 1),
-    })
+        "NM": num(listed_value(keys, values, "NM")),
+        "MQ": num(listed_value(keys, values, "MQ")),
+        "VD": num(listed_value(keys, values, "VD")),
+        "forA": pair_part(F.col("_ald"), 0),
+        "revA": pair_part(F.col("_ald"), 1),
+        "forR": pair_part(F.col("_rd"), 0),
+        "revR": pair_part(F.col("_rd"), 1),
+    }).drop("_keys", "_values", "_ald", "_rd")
     out = out.withColumns({
         "fortot": F.col("forA") + F.col("forR"),
         "revtot": F.col("revA") + F.col("revR"),

@@ -38,6 +38,11 @@ def test_scan_reads_only_needed_columns(spark, small):
     assert "NORMAL" not in read_schema and "QUAL" not in read_schema
 
 
+def test_record_texts_are_split_once_for_all_values(spark, small):
+    text = plan_of(mutation.strand_flag(spark, small))
+    assert text.count("split(FORMAT") == text.count("split(SAMPLE") == 1
+
+
 @contextmanager
 def broadcast_off(spark):
     """Only explicit, size-checked broadcasts stay, as on tables too large for automatic ones."""
